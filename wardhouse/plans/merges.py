@@ -12,6 +12,7 @@ from wardhouse.functions.times import key_year
 from wardhouse.operators.frames import named
 from wardhouse.operators.joins import lookup, materialize_unless_small
 from wardhouse.schema import DIM_PATIENTS, ENCOUNTERS, FACT_ENCOUNTERS, PATIENTS, Feed, ddl
+from wardhouse.sources.extract import open_extract, read_updates
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.tables import KeyedTable, YearlyTable
 from wardhouse.star.rows import convert
@@ -114,6 +115,19 @@ class PatientTotals:
         return self.table.read().where(F.col("row_count") > 0).drop("row_count")
 
 
+def merge_daily_updates(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Bring the patients, visits and totals in `folder` up to the updates in `data_dir`.
+
+    The first call starts from the full extract there. Later ones need the update tables only.
+    """
+    patients, visits = PatientStore(spark, folder), VisitStore(spark, folder)
+    for store, feed in ((patients, PATIENTS), (visits, ENCOUNTERS)):
+        if not store.table.versions.current().number:
+            store.load(open_extract(spark, data_dir)[feed])
+        store.merge(read_updates(spark, data_dir, feed))
+    PatientTotals(spark, folder, visits).catch_up()
+
+
 def _never_updated(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {"extract_date": F.lit(None).cast("date"), "update_id": F.lit(None).cast("bigint")}

@@ -1,4 +1,4 @@
-"""Jobs run on the Parquet extract in `data_dir`, storing into a scratch folder.
+"""Jobs run on the extract in `data_dir`, storing into a scratch folder.
 
 Each returns what it stored. To keep the results, use the jobs' own classes or the command line.
 """
@@ -18,7 +18,7 @@ from wardhouse.risk.model import ModelStore
 from wardhouse.schema import DIM_PATIENTS, ENCOUNTERS, PATIENTS, TABLE_OF_FEED, Table
 from wardhouse.session import side_by_side
 from wardhouse.sources.database import URL_SETTING, Database
-from wardhouse.sources.extract import parquet_extract, read_updates
+from wardhouse.sources.extract import open_extract, read_updates
 from wardhouse.sources.scratch import materialize, scratch_folder
 from wardhouse.sources.staging import Staging
 from wardhouse.star.build import star_tables, with_surrogate_key
@@ -29,7 +29,7 @@ def score_patients(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, seed: int = LABEL_SEED
 ) -> DataFrame:
     """Stage patients and visits, train and save the model, and rewrite the patients with scores."""
-    extract, folder = parquet_extract(spark, data_dir), scratch_folder(spark, "scoring")
+    extract, folder = open_extract(spark, data_dir), scratch_folder(spark, "scoring")
     staging, models = Staging(spark, f"{folder}/staging"), ModelStore(spark, f"{folder}/model")
     feeds = (PATIENTS, ENCOUNTERS)
     staging.write({TABLE_OF_FEED[feed]: convert(extract[feed], feed) for feed in feeds})
@@ -41,7 +41,7 @@ def score_patients(
 def patient_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored patient dimension after merging the daily updates into it."""
     patients = PatientStore(spark, scratch_folder(spark, "patients"))
-    patients.load(parquet_extract(spark, data_dir).patients)
+    patients.load(open_extract(spark, data_dir).patients)
     patients.merge(read_updates(spark, data_dir, PATIENTS))
     return patients.read()
 
@@ -49,7 +49,7 @@ def patient_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def encounter_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored visit fact after merging new and corrected visits into it."""
     visits = VisitStore(spark, scratch_folder(spark, "visits"))
-    visits.load(parquet_extract(spark, data_dir).encounters)
+    visits.load(open_extract(spark, data_dir).encounters)
     visits.merge(read_updates(spark, data_dir, ENCOUNTERS))
     return visits.read()
 
@@ -59,7 +59,7 @@ def patient_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "totals")
     visits = VisitStore(spark, folder)
     totals = PatientTotals(spark, folder, visits)
-    visits.load(parquet_extract(spark, data_dir).encounters)
+    visits.load(open_extract(spark, data_dir).encounters)
     totals.catch_up()
 
     updates, extract_date = read_updates(spark, data_dir, ENCOUNTERS), F.col("extract_date")
@@ -81,13 +81,13 @@ def warehouse_database_load(
     configured = spark.conf.get(URL_SETTING, None)
     database = Database.from_settings(spark) if configured else Database.embedded(spark)
     quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
-    quarantine.screen(parquet_extract(spark, data_dir), as_of)
+    quarantine.screen(open_extract(spark, data_dir), as_of)
     staged = star_tables(quarantine.accepted(), cover_all_dates=True)
 
     def build(table: Table) -> DataFrame:
         return materialize(with_surrogate_key(table, staged[table]))
 
-    tables = dict(zip(staged, side_by_side(spark, build, staged)))
+    tables = {table.name: rows for table, rows in zip(staged, side_by_side(spark, build, staged))}
     for _ in range(loads):
         load_database(tables, database)
     return database_totals(database)

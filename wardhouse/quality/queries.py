@@ -1,4 +1,4 @@
-"""Quality reports on the Parquet extract in `data_dir`. They report failures and raise none."""
+"""Quality reports on the extract in `data_dir`. They report failures and raise none."""
 
 from datetime import date
 
@@ -11,7 +11,7 @@ from wardhouse.quality.quarantine import Quarantine
 from wardhouse.quality.ranges import plausible_ranges
 from wardhouse.quality.visit_match import match_visits
 from wardhouse.schema import PATIENTS
-from wardhouse.sources.extract import parquet_extract
+from wardhouse.sources.extract import open_extract
 from wardhouse.sources.scratch import scratch_folder
 from wardhouse.star.build import star_tables
 from wardhouse.star.rows import convert
@@ -20,78 +20,78 @@ from wardhouse.star.rows import convert
 def quality_gate(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Fatal anomalies per rule, and whether the load may go ahead.
 
-    `gate.enforce` and the `gate` command turn a failed report into an error.
+    `gate.enforce` and the `check` command turn a failed report into an error.
     """
-    return gate.quality_report(parquet_extract(spark, data_dir), as_of)
+    return gate.quality_report(open_extract(spark, data_dir), as_of)
 
 
 def quality_violation_rows(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The records and cells that fail the quality gate."""
-    return gate.violation_rows(parquet_extract(spark, data_dir), as_of)
+    return gate.violation_rows(open_extract(spark, data_dir), as_of)
 
 
 def governance_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated patient ids and facts without a patient, as a gate report.
 
-    `gate.enforce` and `gate --governance` turn a failed report into an error.
+    `gate.enforce` and `check --governance` turn a failed report into an error.
     """
-    return gate.governance_report(parquet_extract(spark, data_dir))
+    return gate.governance_report(open_extract(spark, data_dir))
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated ids that the warehouse would refuse."""
-    return constraints.key_violations(parquet_extract(spark, data_dir))
+    return constraints.key_violations(open_extract(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orphans of the twelve foreign keys, against the calendar that spans the visits."""
-    tables = star_tables(parquet_extract(spark, data_dir))
+    tables = star_tables(open_extract(spark, data_dir))
     return constraints.orphan_counts(tables, tables.__getitem__)
 
 
 def check_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that are too long, unreadable or too large for their warehouse column."""
-    return constraints.domain_violations(parquet_extract(spark, data_dir))
+    return constraints.domain_violations(open_extract(spark, data_dir))
 
 
 def check_date_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which time columns strict parsing would refuse, and what lenient parsing loses."""
-    return audits.date_text_report(parquet_extract(spark, data_dir))
+    return audits.date_text_report(open_extract(spark, data_dir))
 
 
 def check_lost_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation values that the split into number and text drops."""
-    return audits.lost_values(parquet_extract(spark, data_dir).observations)
+    return audits.lost_values(open_extract(spark, data_dir).observations)
 
 
 def check_fact_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnoses and measurements filed under another patient than their visit's."""
-    return audits.misfiled_facts(parquet_extract(spark, data_dir))
+    return audits.misfiled_facts(open_extract(spark, data_dir))
 
 
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, longest value and estimated distinct values of every raw column."""
-    return audits.feed_profile(parquet_extract(spark, data_dir))
+    return audits.feed_profile(open_extract(spark, data_dir))
 
 
 def quarantine_extract(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Screen the extract into a scratch folder and count the rows of each feed and outcome."""
     quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
-    quarantine.screen(parquet_extract(spark, data_dir), as_of)
+    quarantine.screen(open_extract(spark, data_dir), as_of)
     return quarantine.outcome_counts()
 
 
 def duplicate_patient_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind each patient id, following chains of re-registrations."""
-    return person_clusters(convert(parquet_extract(spark, data_dir).patients, PATIENTS))
+    return person_clusters(convert(open_extract(spark, data_dir).patients, PATIENTS))
 
 
 def observation_visit_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit during which each observation without a visit key was taken."""
-    extract = parquet_extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     return match_visits(extract.observations, extract.encounters)
 
 
 def observation_plausible_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measurement's range once no value lies more than four deviations from the mean."""
-    return plausible_ranges(parquet_extract(spark, data_dir).observations)
+    return plausible_ranges(open_extract(spark, data_dir).observations)

@@ -1,4 +1,4 @@
-"""Registries and their reports on the Parquet extract in `data_dir`."""
+"""Registries and their reports on the extract in `data_dir`."""
 
 from datetime import date
 
@@ -11,7 +11,7 @@ from wardhouse.registry.members import changes_between, diabetes_members, regist
 from wardhouse.registry.view import VIEW_NAME
 from wardhouse.risk.model import scored_patients
 from wardhouse.schema import CONDITIONS, PATIENTS
-from wardhouse.sources.extract import parquet_extract, read_cohort_rules, read_updates
+from wardhouse.sources.extract import open_extract, read_cohort_rules, read_updates
 from wardhouse.sources.scratch import scratch_folder
 from wardhouse.star.codes import clinical_codes
 from wardhouse.star.rows import convert
@@ -38,12 +38,12 @@ def registry_kpis(
 
 def registry_prevalence(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The share of patients in the registry, by state and ten-year age band."""
-    return population.prevalence(parquet_extract(spark, data_dir), as_of)
+    return population.prevalence(open_extract(spark, data_dir), as_of)
 
 
 def registry_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """New members per month, and the registry's running size."""
-    return population.incidence(diabetes_members(parquet_extract(spark, data_dir)))
+    return population.incidence(diabetes_members(open_extract(spark, data_dir)))
 
 
 def registry_risk_worklist(
@@ -54,37 +54,37 @@ def registry_risk_worklist(
     per_state: int = 25,
 ) -> DataFrame:
     """Each state's 25 members at highest risk, for outreach."""
-    extract = parquet_extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     scored = scored_patients(extract, as_of, seed)
     return population.risk_worklist(scored, diabetes_members(extract), per_state)
 
 
 def registry_latest_hba1c(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each member's latest HbA1c and how old it is, showing who is untested."""
-    extract = parquet_extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     tests = hba1c.hba1c_readings(extract.observations)
     return hba1c.latest_tests(diabetes_members(extract), tests, as_of)
 
 
 def registry_hba1c_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members' mean HbA1c in the years before and after their first diagnosis."""
-    extract = parquet_extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     return hba1c.course(diabetes_members(extract), hba1c.hba1c_readings(extract.observations))
 
 
 def registry_comorbidities(spark: SparkSession, data_dir: str) -> DataFrame:
     """How common each other diagnosis is inside and outside the registry."""
-    return population.comorbidities(parquet_extract(spark, data_dir))
+    return population.comorbidities(open_extract(spark, data_dir))
 
 
 def registry_cost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly visits and cost of members and of other patients, by setting of care."""
-    return population.cost_comparison(parquet_extract(spark, data_dir))
+    return population.cost_comparison(open_extract(spark, data_dir))
 
 
 def registry_changes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Who entered, left or changed in the registry through the daily updates."""
-    extract = parquet_extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     earlier = registry_of(convert(extract.patients, PATIENTS), extract.conditions, as_of)
     patients = after_updates(extract.patients, read_updates(spark, data_dir, PATIENTS), PATIENTS)
     new_conditions = read_updates(spark, data_dir, CONDITIONS).select(*CONDITIONS.columns)
@@ -94,7 +94,7 @@ def registry_changes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def cohort_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that each cohort's rules admit, to check before a registry is published."""
-    extract = parquet_extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     codes = clinical_codes(extract.conditions, extract.observations)
     return admitted_codes(codes, read_cohort_rules(spark, data_dir))
 
@@ -102,10 +102,10 @@ def cohort_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_registries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the registries of all cohorts to a scratch folder and return them as stored."""
     registries = CohortRegistries(spark, scratch_folder(spark, "cohorts"))
-    registries.publish(parquet_extract(spark, data_dir), read_cohort_rules(spark, data_dir))
+    registries.publish(open_extract(spark, data_dir), read_cohort_rules(spark, data_dir))
     return registries.read()
 
 
 def _scored_registry(spark: SparkSession, data_dir: str, as_of: date, seed: int) -> DataFrame:
-    extract = parquet_extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     return registry_of(scored_patients(extract, as_of, seed), extract.conditions, as_of)

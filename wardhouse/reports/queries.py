@@ -1,4 +1,4 @@
-"""BI reports on the Parquet extract in `data_dir`."""
+"""BI reports on the extract in `data_dir`."""
 
 from datetime import date
 
@@ -11,7 +11,7 @@ from wardhouse.reports.patients import patient_overview
 from wardhouse.risk.model import scored_patients
 from wardhouse.risk.readmissions import inpatient_stays, with_readmission
 from wardhouse.schema import ENCOUNTERS, PROVIDERS
-from wardhouse.sources.extract import parquet_extract
+from wardhouse.sources.extract import open_extract
 from wardhouse.sources.scratch import scratch_folder
 from wardhouse.star.calendar import visit_calendar
 from wardhouse.star.codes import clinical_codes
@@ -22,64 +22,64 @@ def encounters_enriched(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, seed: int = LABEL_SEED
 ) -> DataFrame:
     """Every visit with its duration in seconds and its patient's risk score."""
-    extract = parquet_extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     return visits.enriched_visits(extract.encounters, scored_patients(extract, as_of, seed))
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits and cost by month, quarter and year, with a grand total."""
-    encounters = parquet_extract(spark, data_dir).encounters
+    encounters = open_extract(spark, data_dir).encounters
     return visits.calendar_totals(convert(encounters, ENCOUNTERS), visit_calendar(encounters))
 
 
 def visit_reason_ranking(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ten costliest reasons for a visit, per year and setting of care."""
-    extract = parquet_extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     codes = clinical_codes(extract.conditions, extract.observations)
     return visits.costliest_reasons(extract.encounters, codes, top)
 
 
 def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of visit cost, per year and setting of care."""
-    return visits.cost_quantiles(parquet_extract(spark, data_dir).encounters)
+    return visits.cost_quantiles(open_extract(spark, data_dir).encounters)
 
 
 def provider_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, patients and cost per clinician, ranked within the specialty."""
-    extract = parquet_extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     clinicians = convert(extract.providers, PROVIDERS)
     return providers.workload(clinicians, convert(extract.encounters, ENCOUNTERS))
 
 
 def readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-day readmission rate per organization and year of discharge."""
-    extract = parquet_extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     stays = with_readmission(inpatient_stays(extract.encounters))
     return providers.readmission_rates_by_organization(convert(extract.providers, PROVIDERS), stays)
 
 
 def inpatient_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions, discharges and patients in hospital for every day."""
-    return daily_census(inpatient_stays(parquet_extract(spark, data_dir).encounters))
+    return daily_census(inpatient_stays(open_extract(spark, data_dir).encounters))
 
 
 def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's visits, cost, diagnoses and measurements in one row."""
-    return patient_overview(parquet_extract(spark, data_dir))
+    return patient_overview(open_extract(spark, data_dir))
 
 
 def observation_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly statistics of every lab test and vital sign, by unit."""
-    return measurements.yearly_statistics(parquet_extract(spark, data_dir).observations)
+    return measurements.yearly_statistics(open_extract(spark, data_dir).observations)
 
 
 def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's latest value of every measurement, and the one before it."""
-    return measurements.latest_two_readings(parquet_extract(spark, data_dir).observations)
+    return measurements.latest_two_readings(open_extract(spark, data_dir).observations)
 
 
 def approx_patient_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of patients who had each test, per year and (year null) overall."""
     reach = measurements.PatientReach(spark, scratch_folder(spark, "reach"))
-    reach.summarise(parquet_extract(spark, data_dir).observations)
+    reach.summarise(open_extract(spark, data_dir).observations)
     return reach.per_year().unionByName(reach.over_years(), allowMissingColumns=True)

@@ -71,10 +71,12 @@ def train_on_mock_label(features: DataFrame, seed: int) -> LogisticModel:
     return fit_model(with_mock_label(features, seed), FEATURES, "label")
 
 
-def readmission_cases(features: DataFrame, encounters: DataFrame) -> DataFrame:
-    """The feature rows that have an id, labelled by real readmissions in the raw visits."""
-    known = features.where(F.col("patient_id").isNotNull()).select("patient_id", *FEATURES)
-    return with_readmission_label(materialize(known), encounters)
+def train_on_readmissions(extract: Extract, as_of: date) -> tuple[LogisticModel, DataFrame]:
+    """The model of real readmissions, and its labelled cases: the patient rows that have an id."""
+    features = extract_features(extract, as_of).select("patient_id", *FEATURES)
+    known = materialize(features.where(F.col("patient_id").isNotNull()))
+    cases = materialize(with_readmission_label(known, extract.encounters))
+    return fit_model(cases, FEATURES, "label"), cases
 
 
 def with_scores(features: DataFrame, model: LogisticModel) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The risk model's steps and reports on the Parquet extract in `data_dir`."""
+"""The risk model's steps and reports on the extract in `data_dir`."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 
 from wardhouse.defaults import AS_OF, LABEL_SEED
 from wardhouse.functions.numbers import without_residue
-from wardhouse.operators.logistic import LogisticModel, Scaler, fit_model
+from wardhouse.operators.logistic import LogisticModel, Scaler
 from wardhouse.risk import evaluation
 from wardhouse.risk.features import FEATURES, extract_features, features_on, with_features
 from wardhouse.risk.labels import with_mock_label, with_readmission_label
 from wardhouse.risk.model import (
     ModelStore,
-    readmission_cases,
     scored_patients,
     train_on_mock_label,
+    train_on_readmissions,
     with_scores,
 )
 from wardhouse.schema import ENCOUNTERS, PATIENTS
-from wardhouse.sources.extract import parquet_extract, read_updates
+from wardhouse.sources.extract import open_extract, read_updates
 from wardhouse.sources.scratch import materialize, scratch_folder
 from wardhouse.star.rows import patient_ids
 from wardhouse.star.updates import after_updates
@@ -30,7 +30,7 @@ BACKTEST_CUTOFFS = (date(2019, 1, 1), date(2022, 1, 1))
 
 def patient_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Total cost, number of visits and age of every registration."""
-    return extract_features(parquet_extract(spark, data_dir), as_of).select("patient_id", *FEATURES)
+    return extract_features(open_extract(spark, data_dir), as_of).select("patient_id", *FEATURES)
 
 
 def risk_labels(
@@ -75,16 +75,15 @@ def feature_drift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
 
 def readmission_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's inpatient stays and real 30-day readmissions."""
-    extract = parquet_extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     return with_readmission_label(patient_ids(extract.patients), extract.encounters)
 
 
 def train_readmission_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Fit and save the model on real readmissions, and score the patients it was fitted to."""
-    encounters = parquet_extract(spark, data_dir).encounters
-    cases = materialize(readmission_cases(patient_features(spark, data_dir, as_of), encounters))
-    store = _saved(spark, fit_model(cases, FEATURES, "label"))
-    return with_scores(cases, store.load()).select("patient_id", "label", "risk_score")
+    model, cases = train_on_readmissions(open_extract(spark, data_dir), as_of)
+    scored = with_scores(cases, _saved(spark, model).load())
+    return scored.select("patient_id", "label", "risk_score")
 
 
 def risk_model_cross_validation(
@@ -104,14 +103,14 @@ def readmission_model_backtest(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = BACKTEST_CUTOFFS, years: int = 3
 ) -> DataFrame:
     """Whether the features predict future readmissions: train at one cutoff, score at the next."""
-    return evaluation.backtest(parquet_extract(spark, data_dir), cutoffs, years)
+    return evaluation.backtest(open_extract(spark, data_dir), cutoffs, years)
 
 
 def risk_strata(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, seed: int = LABEL_SEED
 ) -> DataFrame:
     """Ten equal groups by rising risk, each set against its real readmissions."""
-    extract = parquet_extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     scored = scored_patients(extract, as_of, seed).select("patient_id", "log_odds")
     labelled = with_readmission_label(scored, extract.encounters)
     return evaluation.risk_groups(labelled, scored.count()).withColumnRenamed("risk_group", "decile")
@@ -123,11 +122,11 @@ def risk_score_history(
     """Each patient's risk on the last ten New Year's Days, from the visits known by then."""
     model = train_on_mock_label(patient_features(spark, data_dir, as_of), seed)
     days = [date(as_of.year - back, 1, 1) for back in reversed(range(years))]
-    return with_scores(features_on(parquet_extract(spark, data_dir), days), model).drop("log_odds")
+    return with_scores(features_on(open_extract(spark, data_dir), days), model).drop("log_odds")
 
 
 def _later_features(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    extract = parquet_extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     patients, visits = (
         after_updates(extract[feed], read_updates(spark, data_dir, feed), feed)
         for feed in (PATIENTS, ENCOUNTERS)

@@ -53,18 +53,18 @@ class Database:
         getattr(spark._jvm, "java.lang.System").setProperty(*no_log_file)
         return cls(spark, {"url": "jdbc:derby:memory:wardhouse;create=true"})
 
-    def replace(self, table: Table, rows: DataFrame) -> int:
+    def replace(self, table_name: str, rows: DataFrame) -> int:
         """Empty the table but keep its definition, append `rows` by column name and count them.
 
         A table that is not there is created. A task that is lost just after its commit runs again
         and writes its rows twice, so the count is checked.
         """
-        writer = rows.select(*table.columns).write.format("jdbc").mode("overwrite")
-        writer.options(**_WRITE_DEFAULTS | self.options).save(dbtable=table.name, truncate=True)
+        writer = rows.write.format("jdbc").options(**_WRITE_DEFAULTS | self.options)
+        writer.mode("overwrite").save(dbtable=table_name, truncate=True)
         expected = rows.count()
-        stored = int(self.query(f"SELECT COUNT(*) AS row_count FROM {table.name}").first()[0])
+        stored = int(self.query(f"SELECT COUNT(*) AS row_count FROM {table_name}").first()[0])
         if stored != expected:
-            raise LoadError(f"{table.name} holds {stored} rows in place of {expected}")
+            raise LoadError(f"{table_name} holds {stored} rows in place of {expected}")
         return stored
 
     def control_totals(self, table: Table) -> tuple[int, int, int]:

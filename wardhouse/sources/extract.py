@@ -5,8 +5,10 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardhouse.errors import MissingInputError
 from wardhouse.schema import CONDITIONS, ENCOUNTERS, FEEDS, OBSERVATIONS, PATIENTS, PROVIDERS, Feed
 from wardhouse.session import side_by_side
+from wardhouse.sources import files
 from wardhouse.sources.csv_files import read_csv_feed
 
 UPDATE_TABLES = {
@@ -48,6 +50,12 @@ class Extract:
         return self[OBSERVATIONS]
 
 
+def open_extract(spark: SparkSession, folder: str) -> Extract:
+    """The feeds in a folder: as CSV if any of them is there as CSV, and otherwise as Parquet."""
+    is_csv = any(files.exists(spark, f"{folder}/{feed.file_name}") for feed in FEEDS)
+    return csv_extract(spark, folder) if is_csv else parquet_extract(spark, folder)
+
+
 def parquet_extract(spark: SparkSession, folder: str) -> Extract:
     """The feeds stored as `raw_patients.parquet` and so on."""
     return Extract(spark, lambda feed: _read_parquet(spark, folder, feed.name, feed.schema))
@@ -69,4 +77,7 @@ def read_cohort_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_parquet(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
+    path = f"{folder}/{name}.parquet"
+    if not files.exists(spark, path):
+        raise MissingInputError(f"{name}.parquet is missing from {folder}")
+    return spark.read.schema(schema).parquet(path)

@@ -1,9 +1,9 @@
-"""The star schema's tables, each built from the Parquet extract in `data_dir`."""
+"""The star schema's tables, each built from the extract in `data_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse import schema
-from wardhouse.sources.extract import parquet_extract
+from wardhouse.sources.extract import open_extract
 from wardhouse.star import calendar, codes
 from wardhouse.star.build import with_surrogate_key
 from wardhouse.star.icd import with_icd_codes
@@ -12,23 +12,23 @@ from wardhouse.star.rows import convert
 
 def dim_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations with a default marital status, a cleaned ZIP and no risk score yet."""
-    return convert(parquet_extract(spark, data_dir).patients, schema.PATIENTS)
+    return convert(open_extract(spark, data_dir).patients, schema.PATIENTS)
 
 
 def dim_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clinicians with their specialty, employer and workplace."""
-    return convert(parquet_extract(spark, data_dir).providers, schema.PROVIDERS)
+    return convert(open_extract(spark, data_dir).providers, schema.PROVIDERS)
 
 
 def dim_clinical_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every diagnosis and measurement code, with one description and vocabulary."""
-    extract = parquet_extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     return codes.clinical_codes(extract.conditions, extract.observations)
 
 
 def dim_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diagnosis codes in use, and how many rows and patients have each."""
-    return codes.diagnosis_usage(parquet_extract(spark, data_dir).conditions)
+    return codes.diagnosis_usage(open_extract(spark, data_dir).conditions)
 
 
 def dim_conditions_icd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,33 +38,33 @@ def dim_conditions_icd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes with competing descriptions or vocabularies, and the entry that the dimension keeps."""
-    extract = parquet_extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     return codes.description_conflicts(extract.conditions, extract.observations)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar from the earliest visit start to the latest visit stop."""
-    return calendar.visit_calendar(parquet_extract(spark, data_dir).encounters)
+    return calendar.visit_calendar(open_extract(spark, data_dir).encounters)
 
 
 def dim_date_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar that holds every date key of all three facts."""
-    extract = parquet_extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     return calendar.complete_calendar(extract.encounters, extract.conditions, extract.observations)
 
 
 def fact_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits with date keys and costs in cents."""
-    return convert(parquet_extract(spark, data_dir).encounters, schema.ENCOUNTERS)
+    return convert(open_extract(spark, data_dir).encounters, schema.ENCOUNTERS)
 
 
 def fact_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered diagnoses with the date key of their onset."""
-    rows = convert(parquet_extract(spark, data_dir).conditions, schema.CONDITIONS)
+    rows = convert(open_extract(spark, data_dir).conditions, schema.CONDITIONS)
     return with_surrogate_key(schema.FACT_CONDITIONS, rows)
 
 
 def fact_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered measurements, each value filed as a number or a text by its type."""
-    rows = convert(parquet_extract(spark, data_dir).observations, schema.OBSERVATIONS)
+    rows = convert(open_extract(spark, data_dir).observations, schema.OBSERVATIONS)
     return with_surrogate_key(schema.FACT_OBSERVATIONS, rows)
