@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 from tests.odd_extract import write_odd_extract
 from tests.support import Crosscheck
+from wardhouse.schema import FEEDS
+from wardhouse.sources.csv_files import write_csv_feed
+from wardhouse.sources.extract import open_extract
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +41,14 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def odd_csv_dir(spark, odd_dir, tmp_path_factory):
+    folder, extract = str(tmp_path_factory.mktemp("odd_csv")), open_extract(spark, odd_dir)
+    for feed in FEEDS:
+        write_csv_feed(extract[feed], folder, feed)
+    return folder
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")

@@ -28,6 +28,7 @@ ODD_NUMBERS = (
     *(None, None, "", "<5", "7,2", "$8", "1d", "NaN", "Infinity", "1e999", "7\n", "٣"),
     *("7.", ".5", " 1.25e3 ", "+3", "1.005", "-0.004", "-0.00", "-12.345", "0e99", "1e-30"),
 )
+ODD_ZIPS = ("01.0", "1.0.0", "1.05", "9" * 50 + ".0")
 HUGE_COSTS = ("99999999.995", "100000000", "-1e12")
 DIAGNOSES = {
     "44054006": ("Type 2 DM", "Adult diabetes", None),
@@ -100,7 +101,7 @@ class _Generator:
             "marital": self.text("M", "S", None),
             "gender": self.text("F", "M"),
             "state": self.text("North", "North", "North", "north", "South"),
-            "zip": self.text(*(f"0{n}" for n in range(7)), "01.0", "1.0.0", "1.05", "9" * 50 + ".0"),
+            "zip": self.text(*(f"0{n}" for n in range(7)), *ODD_ZIPS),
             **{name: self.text("a", "b") for name in ("race", "ethnicity", "address", "city")},
         }
 

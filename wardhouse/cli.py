@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ from wardhouse.registry.members import diabetes_codes
 from wardhouse.risk.model import ModelStore, train_on_readmissions
 from wardhouse.schema import CONDITIONS, ENCOUNTERS, OBSERVATIONS, PATIENTS
 from wardhouse.session import open_session
+from wardhouse.sources import files
 from wardhouse.sources.database import Database
 from wardhouse.sources.extract import UPDATE_TABLES, open_extract, read_cohort_rules
 from wardhouse.sources.scratch import materialize
@@ -173,19 +174,21 @@ def stream(spark, job, inbox, folder, interval, as_of, extract, saved_model) ->
 def report(spark, query, raw, as_of, seed, output) -> None:
     """Run a named query on the feeds, and print its first rows or write it as Parquet."""
     function = named_queries()[query]
-    accepted = inspect.signature(function).parameters
-    options = {name: value for name, value in (("as_of", as_of), ("seed", seed)) if name in accepted}
-    result = function(spark, raw, **options)
+    options, accepted = {"as_of": as_of, "seed": seed}, inspect.signature(function).parameters
+    result = function(spark, raw, **{name: options[name] for name in options if name in accepted})
     if output:
         result.write.parquet(output)
     else:
         _show(result)
 
 
-def unused_folders(spark, folder, keep) -> None:
-    """List the data folders of a warehouse or table that retention may delete."""
-    for path in Versions(spark, folder).unused_folders(keep):
-        print(path)
+def unused_folders(spark, folder, keep, older_than) -> None:
+    """List the old data folders of a warehouse or job that retention may delete."""
+    for root in (folder, *(f"{folder}/{name}" for name in files.names_in(spark, folder))):
+        versions = Versions(spark, root)
+        if versions.current().number:
+            for path in versions.unused_folders(keep, timedelta(hours=older_than)):
+                print(path)
 
 
 _COMMANDS = (
@@ -233,6 +236,7 @@ def _arguments() -> dict[str, dict]:
         "--saved-model": {"help": "folder of the saved model"},
         "--output": {"help": "a new folder for the whole result"},
         "--keep": {"type": int, "default": 2, "help": "versions that readers may still be using"},
+        "--older-than": {"type": float, "default": 24, "help": "in hours"},
     }
 
 

@@ -1,4 +1,4 @@
-"""Default arguments of the queries. No result depends on the clock unless the caller asks for it."""
+"""Default arguments of the queries. They are fixed so that no result depends on the clock."""
 
 from datetime import date
 

@@ -10,7 +10,8 @@ WITH texts AS (
 ), parts AS (
     SELECT text, unnest(regexp_extract(
         text,
-        '^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.\d+)?(?:Z|([+-])(\d{2}):(\d{2}))?)?$',
+        '^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.\d+)?'
+            || '(?:Z|([+-])(\d{2}):(\d{2}))?)?$',
         ['written', 'h', 'm', 's', 'sign', 'zone_h', 'zone_m']
     ))
     FROM texts

@@ -37,9 +37,9 @@ def instant(column: str) -> Column:
     has_clock = F.octet_length(text) > 10
     clock = digits(12) * 3600 + digits(15) * 60 + digits(18)
     sign, offset = text.substr(-6, 1), digits(-5) * 3600 + digits(-2) * 60
-    to_utc = F.when(sign == "+", -offset).when(sign == "-", offset).otherwise(0)
+    to_utc = F.when(text.endswith("Z"), 0).when(sign == "+", -offset).when(sign == "-", offset)
     midnight = F.unix_date(day(column)).cast("bigint") * SECONDS_PER_DAY
-    return midnight + F.when(has_clock, clock + to_utc).otherwise(0)
+    return midnight + F.when(has_clock, clock + to_utc.otherwise(0)).otherwise(0)
 
 
 def utc_day(seconds: Column) -> Column:

@@ -67,7 +67,7 @@ class LogisticModel:
 
 
 def fit_model(cases: DataFrame, features: Sequence[str], label: str) -> LogisticModel:
-    """Minimise the summed log loss plus half the squared weights; the intercept is not penalised."""
+    """Minimise the summed log loss plus half the squared weights, leaving the intercept free."""
     fits = fit_models(cases.withColumn("_group", F.lit(0)), features, label, "_group")
     fit = fits.get(0, TrainingError("There are no rows to train on"))
     if isinstance(fit, TrainingError):
@@ -162,7 +162,7 @@ def _loss_sums(
         return f"map({', '.join(arrays)})[{group}]"
 
     terms = range(len(features) + 1)
-    scaled = [f"({name} - means[{i}]) / spreads[{i}] AS x{i + 1}" for i, name in enumerate(features)]
+    scaled = [f"({x} - means[{i}]) / spreads[{i}] AS x{i + 1}" for i, x in enumerate(features)]
     gradient = ", ".join(f"sum((p - y) * x{i})" for i in terms)
     pairs = combinations_with_replacement(terms, 2)
     curvature = ", ".join(f"sum(p * (1 - p) * x{i} * x{j})" for i, j in pairs)

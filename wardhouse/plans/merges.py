@@ -19,6 +19,9 @@ from wardhouse.star.rows import convert
 from wardhouse.star.updates import latest_updates, newer_than_stored
 
 _RECENCY_SCHEMA = "extract_date date, update_id bigint"
+_TOTALS_SCHEMA = (
+    f"patient_id string, row_count bigint, encounter_count bigint, total_cost {COST_SUM}"
+)
 
 
 class PatientStore:
@@ -60,7 +63,7 @@ class VisitStore:
     def merge(self, updates: DataFrame) -> list[int]:
         """Like `PatientStore.merge`. Returns the years that were rewritten; the rest are not.
 
-        A correction may move a visit, so the years that lose a row count as well as those that gain.
+        A correction may move a visit, so a year that only loses a row is rewritten too.
         """
         _set_aside(updates, self.set_aside)
         version, key = self.table.versions.current(), FACT_ENCOUNTERS.key
@@ -87,8 +90,7 @@ class PatientTotals:
     """Each patient's visit count and cost, following the changes of a `VisitStore`."""
 
     def __init__(self, spark: SparkSession, folder: str, visits: VisitStore):
-        schema = f"patient_id string, row_count bigint, encounter_count bigint, total_cost {COST_SUM}"
-        self.table = KeyedTable(spark, f"{folder}/patient_totals", schema, ["patient_id"])
+        self.table = KeyedTable(spark, f"{folder}/patient_totals", _TOTALS_SCHEMA, ["patient_id"])
         self._visits = visits.table
 
     def catch_up(self) -> None:
@@ -106,8 +108,9 @@ class PatientTotals:
             everything = self._visits.read(version=visits).withColumn("sign", F.lit(1))
             self.table.replace(_summed(_contributions(everything)), visits_version=visits.number)
             return
-        differences = _summed(_contributions(changes))
-        earlier = lookup(self.table.read(), differences.select("patient_id"), "patient_id", "left_semi")
+        differences = materialize_unless_small(_summed(_contributions(changes)))
+        affected = differences.select("patient_id")
+        earlier = lookup(self.table.read(), affected, "patient_id", "left_semi")
         self.table.merge(_summed(earlier.unionByName(differences)), visits_version=visits.number)
 
     def read(self) -> DataFrame:

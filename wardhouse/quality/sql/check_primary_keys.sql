@@ -1,5 +1,6 @@
 WITH keys AS (
-    SELECT 'dim_patients' AS table_name, id, count(*) AS row_count, count(DISTINCT r) AS distinct_rows
+    SELECT 'dim_patients' AS table_name, id, count(*) AS row_count,
+           count(DISTINCT r) AS distinct_rows
     FROM raw_patients r GROUP BY id
     UNION ALL
     SELECT 'dim_providers', id, count(*), count(DISTINCT r) FROM raw_providers r GROUP BY id

@@ -45,7 +45,7 @@ def _closed_visits(encounters: DataFrame) -> DataFrame:
 def _near_a_point(visits: DataFrame, points: DataFrame) -> DataFrame:
     """Leave out the great majority of visits, which cannot enclose any point.
 
-    A visit within one day needs a point of its patient on that day, a longer one any point of theirs.
+    A visit within one day needs a point of its patient on that day, a longer one on any day.
     """
 
     def near(a_day: Column) -> Column:

@@ -49,20 +49,19 @@ def prevalence(extract: Extract, as_of: date) -> DataFrame:
 
 def incidence(members: DataFrame) -> DataFrame:
     """New members per month of first onset, with no month left out, and the running total."""
-    entry = F.col("entry_month")
-    # The window holds one row per month, so 7,000 at most.
+    onset, entry, month = F.col("first_onset"), F.col("entry"), F.col("month")
+    # Months are counted from the year 0. The window holds one row for each, so 7,000 at most.
     in_order = Window.orderBy(entry)
-    until_next = F.coalesce(F.add_months(F.lead(entry).over(in_order), -1), entry)
-    months = F.sequence(entry, F.col("until_next"), F.expr("INTERVAL 1 MONTH"))
+    until_next = F.coalesce(F.lead(entry).over(in_order) - 1, entry)
     return (
-        members.where(F.col("first_onset").isNotNull())
-        .groupBy(F.trunc("first_onset", "month").alias("entry_month"))
+        members.where(onset.isNotNull())
+        .groupBy((F.year(onset) * 12 + F.month(onset) - 1).alias("entry"))
         .count()
         .withColumns({"until_next": until_next, "total_members": F.sum("count").over(in_order)})
-        .withColumn("month_start", F.explode(months))
+        .withColumn("month", F.explode(F.sequence(entry, "until_next")))
         .select(
-            "month_start",
-            F.when(F.col("month_start") == entry, F.col("count")).otherwise(0).alias("new_members"),
+            F.make_date((month / 12).cast("int"), month % 12 + 1, F.lit(1)).alias("month_start"),
+            F.when(month == entry, F.col("count")).otherwise(0).alias("new_members"),
             "total_members",
         )
     )

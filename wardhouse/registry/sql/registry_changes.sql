@@ -29,6 +29,7 @@ SELECT patient_id, CASE
     WHEN patient_id NOT IN (SELECT patient_id FROM was) THEN 'entered'
     WHEN patient_id NOT IN (SELECT patient_id FROM now) THEN 'left'
     ELSE 'changed'
-END AS change_kind, count(*) FILTER (added) AS rows_added, count(*) FILTER (NOT added) AS rows_removed
+END AS change_kind,
+       count(*) FILTER (added) AS rows_added, count(*) FILTER (NOT added) AS rows_removed
 FROM differences
 GROUP BY patient_id

@@ -2,7 +2,8 @@
 WITH entries AS (
     SELECT date_trunc('month', first_onset)::DATE AS entered FROM diabetes_members
 ), months AS (
-    SELECT unnest(generate_series(min(entered), max(entered), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT unnest(generate_series(min(entered), max(entered), INTERVAL 1 MONTH))::DATE
+               AS month_start
     FROM entries
 )
 SELECT month_start,

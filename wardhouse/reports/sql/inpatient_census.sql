@@ -4,7 +4,8 @@ WITH stays AS (
     FROM inpatient_stays
     WHERE stop_at >= start_at
 ), days AS (
-    SELECT unnest(generate_series(min(first_day), max(last_day), INTERVAL 1 DAY))::DATE AS census_day
+    SELECT unnest(generate_series(min(first_day), max(last_day), INTERVAL 1 DAY))::DATE
+               AS census_day
     FROM stays
 )
 SELECT census_day, count(*) FILTER (first_day = census_day) AS admissions,

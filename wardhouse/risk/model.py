@@ -38,8 +38,8 @@ class ModelStore:
 
     def save_scaler(self, scaler: Scaler) -> None:
         """Save a scaler that has no model yet."""
-        means = scaler.means.items()
-        self._replace([(name, None, mean, scaler.deviations[name], None, None) for name, mean in means])
+        means, deviations = scaler.means, scaler.deviations
+        self._replace([(name, None, means[name], deviations[name], None, None) for name in means])
 
     def terms(self) -> DataFrame:
         """One row per feature, and one for the intercept."""

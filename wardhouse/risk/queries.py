@@ -113,7 +113,8 @@ def risk_strata(
     extract = open_extract(spark, data_dir)
     scored = scored_patients(extract, as_of, seed).select("patient_id", "log_odds")
     labelled = with_readmission_label(scored, extract.encounters)
-    return evaluation.risk_groups(labelled, scored.count()).withColumnRenamed("risk_group", "decile")
+    groups = evaluation.risk_groups(labelled, scored.count())
+    return groups.withColumnRenamed("risk_group", "decile")
 
 
 def risk_score_history(

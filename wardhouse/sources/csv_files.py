@@ -66,10 +66,11 @@ def read_csv_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     )
 
 
-def write_csv_feed(rows: DataFrame, folder: str, feed: Feed) -> None:
+def write_csv_feed(rows: DataFrame, folder: str, feed: Feed, rows_per_file: int = 500_000) -> None:
     """Write raw rows in the source system's layout, for instance to hand rejected rows back."""
     cells = rows.select(*feed.columns).toDF(*feed.headers.values())
-    cells.write.options(**WRITE_OPTIONS).csv(f"{folder}/{feed.file_name}")
+    writer = cells.write.options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file)
+    writer.csv(f"{folder}/{feed.file_name}")
 
 
 def delivery_fingerprint(spark: SparkSession, folder: str) -> int:

@@ -77,7 +77,8 @@ class Database:
             key = f"CAST({key} || '.' AS VARCHAR(1024))"
         counts = ["COUNT(*)", f"COUNT(DISTINCT {key})", *nulls]
         columns = ", ".join(f"{count} AS n{number}" for number, count in enumerate(counts))
-        rows, keys, *null_counts = map(int, self.query(f"SELECT {columns} FROM {table.name}").first())
+        totals = self.query(f"SELECT {columns} FROM {table.name}").first()
+        rows, keys, *null_counts = map(int, totals)
         return rows, keys, sum(null_counts)
 
     def query(self, sql: str) -> DataFrame:

@@ -10,6 +10,7 @@ from wardhouse.schema import CONDITIONS, ENCOUNTERS, FEEDS, OBSERVATIONS, PATIEN
 from wardhouse.session import side_by_side
 from wardhouse.sources import files
 from wardhouse.sources.csv_files import read_csv_feed
+from wardhouse.sources.versions import Versions
 
 UPDATE_TABLES = {
     PATIENTS: "patient_updates",
@@ -67,6 +68,27 @@ def csv_extract(spark: SparkSession, folder: str) -> Extract:
     return Extract(spark, dict(zip(FEEDS, frames)).__getitem__)
 
 
+class Landing:
+    """A Parquet copy of a delivery, so that its CSV is parsed once however often it is read."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._versions = Versions(spark, folder)
+
+    def write(self, extract: Extract) -> None:
+        previous, folder = self._versions.current(), self._versions.new_folder("feeds")
+
+        def land(feed: Feed) -> None:
+            extract[feed].write.parquet(self._versions.path(f"{folder}/{feed.name}.parquet"))
+
+        side_by_side(self._spark, land, FEEDS)
+        self._versions.commit(previous, {"feeds": folder})
+
+    def read(self) -> Extract:
+        folder = self._versions.current().folders["feeds"]
+        return parquet_extract(self._spark, self._versions.path(folder))
+
+
 def read_updates(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The rows that the daily extracts after the full one brought for a feed."""
     return _read_parquet(spark, folder, UPDATE_TABLES[feed], feed.update_schema)

@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def modified_at(spark: SparkSession, path: str) -> float:
+    """The time of the last change, in seconds since 1970."""
+    file_system, target = resolve(spark, path)
+    return file_system.getFileStatus(target).getModificationTime() / 1000
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if there is no such folder."""
     file_system, target = resolve(spark, folder)

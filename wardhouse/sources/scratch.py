@@ -4,6 +4,9 @@ Intermediate results are written there and not kept on executors, so losing an e
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +17,37 @@ from wardhouse.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder that every executor can reach. It goes when the application ends."""
+    """Make a new, empty folder that every executor can reach.
+
+    It is deleted when the enclosing `scratch_scope` ends, or else with the application.
+    """
     folder = f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}"
     file_system, path = files.resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch folders made inside the block, so that a long job doesn't pile them up."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            file_system, path = files.resolve(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a scratch table, and return that table.
 

@@ -9,7 +9,9 @@ numbered record then says which folders are current:
 """
 
 import json
+import time
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from typing import Any
 from uuid import uuid4
 
@@ -73,24 +75,28 @@ class Versions:
     def path(self, folder: str) -> str:
         return f"{self.root}/{folder}"
 
-    def unused_folders(self, keep: int = 2) -> list[str]:
+    def unused_folders(self, keep: int = 2, older_than: timedelta = timedelta(days=1)) -> list[str]:
         """The data folders that none of the last `keep` versions needs, for a retention job.
 
-        Ask while no writer is running: what it has not committed yet counts as unused too.
+        Younger folders are spared, since a running job may be about to commit them.
         """
-        last = self.current().number
-        kept = [self.get(number) for number in range(max(last - keep, 0) + 1, last + 1)]
-        used = {folder.split("/")[1] for version in kept for folder in version.folders.values()}
-        names = files.names_in(self._spark, self.path("data"))
-        return [self.path(f"data/{name}") for name in names if name not in used]
+        used, made_before = self._used(keep), time.time() - older_than.total_seconds()
+        folders = (f"data/{name}" for name in files.names_in(self._spark, self.path("data")))
+        paths = (self.path(folder) for folder in folders if folder not in used)
+        return [path for path in paths if files.modified_at(self._spark, path) <= made_before]
 
     def discard_own_unused(self) -> None:
         """Delete the folders that this very object made and that are no longer in force."""
-        unused = set(self.unused_folders(keep=1))
-        for folder in map(self.path, self._own_folders):
-            if folder in unused:
-                file_system, path = files.resolve(self._spark, folder)
-                file_system.delete(path, True)
+        for folder in set(self._own_folders) - self._used(keep=1):
+            file_system, path = files.resolve(self._spark, self.path(folder))
+            file_system.delete(path, True)
+
+    def _used(self, keep: int) -> set[str]:
+        """The data folders of which the last versions use the whole or a subfolder."""
+        last = self.current().number
+        kept = (self.get(number) for number in range(max(last - keep, 0) + 1, last + 1))
+        parts = (folder for version in kept for folder in version.folders.values())
+        return {"/".join(part.split("/")[:2]) for part in parts}
 
     def _record(self, number: int) -> str:
         return f"{self.root}/versions/{number:010d}.json"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardhouse.sources.scratch import scratch_scope
 from wardhouse.sources.tables import SnapshotTable
 
 
@@ -13,21 +14,27 @@ def arrivals(
     spark: SparkSession, inbox: str, schema: str, files_per_batch: int = 1_000
 ) -> DataFrame:
     """The rows of the Parquet files that appear under `inbox`. A backlog is taken in portions."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(inbox)
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(schema).options(**options).parquet(inbox)
 
 
 def resumable(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
     """A writer that saves its progress in `folder` and runs every `interval`, or else once."""
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
 
 
 def for_each_batch(
     stream: DataFrame, folder: str, interval: str | None, apply: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
     """Call `apply` with each batch's new or changed rows. After a stop it may get one again."""
-    return resumable(stream, folder, interval).outputMode("update").foreachBatch(apply).start()
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply(batch, batch_id)
+
+    writer = resumable(stream, folder, interval).outputMode("update")
+    return writer.foreachBatch(apply_and_tidy).start()
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
