@@ -96,6 +96,7 @@ class _Generator:
         return {
             "id": self.new_id("p"),
             "birthdate": self.mostly(born, ODD_TIMES, 0.2),
+            "deathdate": self.mostly(None, ("2020-01-01", "2022-01-02", "deceased"), 0.3),
             "first_name": self.text("Ada", " ADA ", "Bo", "Cy", "Di"),
             "last_name": self.text(*(f"Name{n}" for n in range(7)), "NAME1"),
             "marital": self.text("M", "S", None),

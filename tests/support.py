@@ -16,6 +16,8 @@ from wardhouse.schema import FEEDS, Feed
 from wardhouse.sources.csv_files import MISSING_VALUE_WORDS
 from wardhouse.sources.extract import UPDATE_TABLES, Extract
 
+Result = DataFrame | pa.Table
+
 INPUT_TABLES = (*(feed.name for feed in FEEDS), *UPDATE_TABLES.values(), "cohort_rules")
 
 # With nothing small enough to broadcast, tiny inputs take the paths that huge ones would.
@@ -51,16 +53,16 @@ def extract_of(spark: SparkSession, records: dict[Feed, list[dict]]) -> Extract:
     return Extract(spark, lambda feed: raw(spark, feed, *records.get(feed, ())))
 
 
-def rows(result: DataFrame | pa.Table) -> list[tuple]:
+def rows(result: Result) -> list[tuple]:
     """A result's rows in a fixed order, with timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return _in_order(zip(*(map(_plain, column.to_pylist()) for column in table.columns)))
 
 
-def assert_same(result: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_same(result: Result, expected: Result | Iterable[tuple]) -> None:
     """The same rows in any order. Doubles may differ in their last few digits."""
-    if isinstance(expected, DataFrame | pa.Table):
-        assert result.columns == list(expected.schema.names)
+    if isinstance(expected, Result):
+        assert result.schema.names == expected.schema.names
         expected = rows(expected)
     actual, expected = rows(result), _in_order(expected)
     for got, wanted in zip(actual, expected):

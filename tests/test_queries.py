@@ -1,6 +1,7 @@
 """Every query that has a SQL statement returns what that statement does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,38 +20,62 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+class Runs:
+    """The selected queries on one extract. They run side by side to use the idle cores."""
+
+    def __init__(self, request, spark, data_dir):
+        def run(name):
+            result = QUERIES[name](spark, data_dir)
+            return plan_of(result), result.toArrow()
+
+        tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+        names = [test.callspec.params["name"] for test in tests]
+        with ThreadPoolExecutor(4) as pool:
+            self._runs = {name: pool.submit(run, name) for name in names}
+        self.sql = Crosscheck(data_dir)
+
+    def plan(self, name):
+        return self._runs[name].result()[0]
+
+    def result(self, name):
+        return self._runs[name].result()[1]
+
+
 @pytest.fixture(scope="module")
-def sample_sql(sample_dir):
-    return Crosscheck(sample_dir)
+def sample(request, spark, sample_dir):
+    return Runs(request, spark, sample_dir)
 
 
 @pytest.fixture(scope="module")
-def empty_sql(empty_dir):
-    return Crosscheck(empty_dir)
+def odd(request, spark, odd_dir):
+    with settings(spark, AS_IF_HUGE):
+        return Runs(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty(request, spark, empty_dir):
+    return Runs(request, spark, empty_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_extract(spark, sample_dir, sample_sql, name):
-    assert_same(QUERIES[name](spark, sample_dir), sample_sql.result(name))
+def test_on_the_sample_extract(sample, name):
+    assert_same(sample.result(name), sample.sql.result(name))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_the_plans_of_a_huge_extract(spark, odd_dir, odd_sql, name):
-    expected = odd_sql.result(name)
-    assert len(expected) > 0
-    with settings(spark, AS_IF_HUGE):
-        result = QUERIES[name](spark, odd_dir)
-        assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", plan_of(result))
-        assert_same(result, expected)
+def test_on_odd_rows_with_the_plans_of_a_huge_extract(odd, name):
+    assert len(odd.result(name)) > 0
+    assert_same(odd.result(name), odd.sql.result(name))
+    assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", odd.plan(name))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_feeds(spark, empty_dir, empty_sql, name):
+def test_on_empty_feeds(empty, name):
     if "fitted_models" in statement(name) and name not in TOLERATE_NO_MODEL:
         with pytest.raises(TrainingError, match="no rows"):
-            QUERIES[name](spark, empty_dir)
+            empty.result(name)
     else:
-        assert_same(QUERIES[name](spark, empty_dir), empty_sql.result(name))
+        assert_same(empty.result(name), empty.sql.result(name))
 
 
 def test_features_read_only_the_columns_they_need(spark, sample_dir):

@@ -9,7 +9,8 @@ from tests.support import assert_same, raw, rows, settings
 from wardhouse.errors import ConcurrentWriteError, MissingInputError
 from wardhouse.operators.frames import small_frame
 from wardhouse.schema import CONDITIONS, DIM_PROVIDERS, PROVIDERS, TABLES
-from wardhouse.sources import scratch
+from wardhouse.session import side_by_side
+from wardhouse.sources import files, scratch
 from wardhouse.sources.csv_files import MISSING_VALUE_WORDS, read_csv_feed, write_csv_feed
 from wardhouse.sources.extract import csv_extract, open_extract
 from wardhouse.sources.staging import FORMATS, Staging
@@ -141,3 +142,11 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, tmp_path):
             table = scratch.materialize(spark.range(3))
     assert rows(table) == [(0,), (1,), (2,)]
     assert all(str(tmp_path) in path for path in table.inputFiles())
+
+
+def test_a_scope_deletes_its_own_scratch_folders_only(spark):
+    outside = scratch.scratch_folder(spark, "outside")
+    with scratch.scratch_scope(spark):
+        inside = side_by_side(spark, lambda label: scratch.scratch_folder(spark, label), "ab")
+        assert all(files.exists(spark, folder) for folder in inside)
+    assert [files.exists(spark, folder) for folder in (outside, *inside)] == [True, False, False]

@@ -1,6 +1,6 @@
 -- Every readable time in the extract, with its day as written and its instant in seconds.
 WITH texts AS (
-    SELECT birthdate AS text FROM raw_patients
+    SELECT unnest([birthdate, deathdate]) AS text FROM raw_patients
     UNION SELECT birthdate FROM patient_updates
     UNION SELECT unnest([start_time, stop_time]) FROM raw_encounters
     UNION SELECT unnest([start_time, stop_time]) FROM encounter_updates

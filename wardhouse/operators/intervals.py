@@ -5,17 +5,17 @@ key's rows. This operator uses the idea of a centred interval tree instead. Cut
 aligned blocks of 1, 2, 4, ... units. Split at the coarsest border that it crosses, an interval is
 the tail of one block plus the head of the next. Among the tails of a block, those that enclose a
 point are the ones that begin at or before it, so a running aggregate finds them; heads mirror this.
-Each interval makes two rows, and each point one row per block size.
+Each interval makes two rows, and each point one row per block size that its key's intervals use.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.operators.frames import named
+from wardhouse.operators.joins import lookup, materialize_unless_small
 
-# Positions are shifted by `_ORIGIN` into 0 .. 2**_LEVELS. In seconds that is 1970 ± 544 years.
-_LEVELS = 35
-_ORIGIN = 2 ** (_LEVELS - 1)
+# Added to positions to make them positive. In seconds that reaches back to the year 1426.
+_ORIGIN = 2**34
 
 
 def enclosing(points: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -27,14 +27,14 @@ def enclosing(points: DataFrame, intervals: DataFrame) -> DataFrame:
     """
     cell = ["key", "level", "block"]
     # One row per edge bounds a cell's window by the block's width, however many intervals pile up.
-    halves = (
+    halves = materialize_unless_small(
         _halves(intervals)
         .groupBy(*cell, "edge")
         .agg(F.sum("weight").alias("weight"), F.min("label").alias("label"))
     )
     so_far = Window.partitionBy(*cell).orderBy("edge")
     return (
-        halves.unionByName(_probes(points), allowMissingColumns=True)
+        halves.unionByName(_probes(points, halves), allowMissingColumns=True)
         .select(
             "key",
             "at",
@@ -60,9 +60,11 @@ def _halves(intervals: DataFrame) -> DataFrame:
     return ends.select("key", "level", *_place(F.col("position")), "weight", "label")
 
 
-def _probes(points: DataFrame) -> DataFrame:
-    levels = points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))))
-    return levels.select("key", "level", *_place(F.col("at") + _ORIGIN), "at")
+def _probes(points: DataFrame, halves: DataFrame) -> DataFrame:
+    # A set of levels has at most one element per bit.
+    levels = halves.groupBy("key").agg(F.collect_set("level").alias("levels"))
+    probes = lookup(points, levels, "key", "inner").withColumn("level", F.explode("levels"))
+    return probes.select("key", "level", *_place(F.col("at") + _ORIGIN), "at")
 
 
 def _place(position: Column) -> list[Column]:

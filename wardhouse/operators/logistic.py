@@ -58,9 +58,12 @@ class LogisticModel:
     training_rows: int
     positive_rows: int
 
+    def effect(self, feature: str) -> Column:
+        """What the feature adds to the log-odds, compared with a row that has its mean."""
+        return self.scaler.scaled(feature) * self.weights[feature]
+
     def log_odds(self) -> Column:
-        terms = (self.scaler.scaled(name) * weight for name, weight in self.weights.items())
-        return sum(terms, F.lit(self.intercept))
+        return sum(map(self.effect, self.weights), F.lit(self.intercept))
 
     def probability(self) -> Column:
         return logistic(self.log_odds())

@@ -70,15 +70,16 @@ class VisitStore:
         stored = self.table.read(version=version)
         winners = materialize_unless_small(latest_updates(updates, ENCOUNTERS))
         added = materialize(newer_than_stored(winners, stored, key))
-        removed = lookup(stored, added.select(key), key, "left_semi")
-        changes_folder, changes = self.table.write_changes(
-            added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
-        )
-        changed_years = changes.select(key_year(self.table.date_key)).distinct()
-        years = sorted(year for (year,) in changed_years.collect())
+        ids = added.select(key)
+
+        year = key_year(self.table.date_key).alias("year")
+        losing = lookup(stored.select(key, year), ids, key, "left_semi")
+        changed = losing.select("year").union(added.select(year)).distinct()
+        years = sorted(row.year for row in changed.collect())
         if years:
-            kept = lookup(self.table.read(years, version), added.select(key), key, "left_anti")
-            self.table.replace_years(version, years, kept.unionByName(added), changes_folder)
+            old = lookup(self.table.read(years, version), ids.withColumn("sign", F.lit(-1)), key)
+            signed = old.fillna(0, ["sign"]).unionByName(added.withColumn("sign", F.lit(1)))
+            self.table.replace_years(version, years, signed)
         return years
 
     def read(self) -> DataFrame:

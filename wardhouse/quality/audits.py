@@ -9,9 +9,10 @@ from wardhouse.errors import QualityGateError
 from wardhouse.functions.text import distinct_sketch
 from wardhouse.functions.times import day
 from wardhouse.operators.frames import column_summaries, named, summary_rows, union_all
-from wardhouse.operators.joins import lookup, materialize_unless_small
+from wardhouse.operators.joins import lookup
 from wardhouse.schema import CONDITIONS, ENCOUNTERS, FEEDS, OBSERVATIONS, PATIENTS, Feed
 from wardhouse.sources.extract import Extract
+from wardhouse.sources.scratch import materialize
 from wardhouse.star.rows import convert
 
 TIME_COLUMNS = {
@@ -79,23 +80,62 @@ def misfiled_facts(extract: Extract) -> DataFrame:
 
     Both of their foreign keys hold, so no constraint notices them.
     """
-    pair = ["encounter_id", "patient_id"]
-    visits = extract.encounters.select("id", "patient").toDF(*pair).dropna()
-    filed = union_all(
-        extract[feed].select(F.lit(feed.name), "encounter", "patient").toDF("feed", *pair)
-        for feed in (CONDITIONS, OBSERVATIONS)
+    pair, feed = ["encounter_id", "patient_id"], F.col("feed")
+
+    def pairs(source: Feed, visit_column: str) -> DataFrame:
+        rows = extract[source].select(F.lit(source.name), visit_column, "patient")
+        return rows.toDF("feed", *pair).dropna()
+
+    visits, facts = pairs(ENCOUNTERS, "id"), (CONDITIONS, OBSERVATIONS)
+    counts = (
+        F.struct(*named(feed=F.lit(fact.name), row_count=F.count_if(feed == fact.name)))
+        for fact in facts
     )
-    unmatched = (
-        filed.dropna()
-        .groupBy("feed", *pair)
-        .agg(F.count("*").alias("row_count"))
-        .join(visits.distinct(), pair, "left_anti")
+    unmatched = materialize(
+        union_all([visits, *(pairs(fact, "encounter") for fact in facts)])
+        .groupBy(*pair)
+        .agg(*named(is_visit=F.bool_or(feed == ENCOUNTERS.name), counts=F.array(*counts)))
+        .where(~F.col("is_visit"))
+        .select(*pair, F.inline("counts"))
+        .where(F.col("row_count") > 0)
     )
-    owners = visits.groupBy("encounter_id").agg(F.min("patient_id").alias("visit_patient_id"))
-    misfiled = lookup(materialize_unless_small(unmatched), owners, "encounter_id", "inner")
+    owners = (
+        lookup(visits, unmatched.select("encounter_id").distinct(), "encounter_id", "left_semi")
+        .groupBy("encounter_id")
+        .agg(F.min("patient_id").alias("visit_patient_id"))
+    )
+    misfiled = lookup(unmatched, owners, "encounter_id", "inner")
     return misfiled.select("feed", *pair, "visit_patient_id", "row_count")
 
 
+def impossible_dates(extract: Extract) -> DataFrame:
+    """Per feed, the rows and patients with a fact dated before their birth or after their death.
+
+    An id with several registrations gets the benefit of the doubt: its earliest birth, and no death
+    unless every registration has one.
+    """
+    died = day("deathdate")
+    lives = extract.patients.groupBy(F.col("id").alias("patient")).agg(
+        F.min(day("birthdate")).alias("born"),
+        F.when(F.count(died) == F.count("*"), F.max(died)).alias("died"),
+    )
+    dated = union_all(
+        extract[feed].select("patient", *named(feed=F.lit(feed.name), day=day(columns[0])))
+        for feed, columns in TIME_COLUMNS.items()
+        if feed is not PATIENTS
+    )
+    too_early, too_late = F.col("day") < F.col("born"), F.col("day") > F.col("died")
+    problem = F.when(too_early, "before_birth").otherwise("after_death")
+    return (
+        dated.groupBy("feed", "patient", "day")
+        .count()
+        .join(lives, "patient")
+        .where(too_early | too_late)
+        .groupBy("feed", problem.alias("problem"))
+        .agg(*named(row_count=F.sum("count"), patients=F.count_distinct("patient")))
+    )
+
+
 def feed_profile(extract: Extract) -> DataFrame:
     """Per raw column, the nulls, the longest value and an estimate of the distinct values.
 

@@ -8,7 +8,7 @@ from wardhouse.defaults import AS_OF
 from wardhouse.quality import audits, constraints, gate
 from wardhouse.quality.duplicates import person_clusters
 from wardhouse.quality.quarantine import Quarantine
-from wardhouse.quality.ranges import plausible_ranges
+from wardhouse.quality.ranges import plausible_ranges, readings_outside
 from wardhouse.quality.visit_match import match_visits
 from wardhouse.schema import PATIENTS
 from wardhouse.sources.extract import open_extract
@@ -69,6 +69,11 @@ def check_fact_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.misfiled_facts(open_extract(spark, data_dir))
 
 
+def check_life_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, diagnoses and measurements dated before the patient's birth or after their death."""
+    return audits.impossible_dates(open_extract(spark, data_dir))
+
+
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, longest value and estimated distinct values of every raw column."""
     return audits.feed_profile(open_extract(spark, data_dir))
@@ -95,3 +100,9 @@ def observation_visit_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def observation_plausible_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measurement's range once no value lies more than four deviations from the mean."""
     return plausible_ranges(open_extract(spark, data_dir).observations)
+
+
+def observation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings outside their plausible range, with a fix if a decimal point has slipped."""
+    observations = open_extract(spark, data_dir).observations
+    return readings_outside(observations, plausible_ranges(observations))

@@ -56,6 +56,25 @@ def plausible_ranges(observations: DataFrame, deviations: float = 4.0) -> DataFr
     )
 
 
+def readings_outside(observations: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The readings outside their series' `plausible_ranges`, which may be those of earlier data.
+
+    `suggested_value` is the reading with its decimal point moved by the fewest places, two at most,
+    that bring it into the range.
+    """
+    series = F.struct("code", "units").alias("series")
+    value, low, high = F.col("value"), F.col("low_value"), F.col("high_value")
+    limits = materialize_unless_small(ranges.select(series, low, high))
+    shifted = (value / 10, value * 10, value / 100, value * 100)
+    suggestion = F.coalesce(*(F.when(other.between(low, high), other) for other in shifted))
+    return (
+        lookup(readings(observations).select("*", series), limits, "series", "inner")
+        .where(~value.between(low, high))
+        .withColumn("suggested_value", suggestion)
+        .drop("series")
+    )
+
+
 def _summarise(histogram: DataFrame, deviations: float) -> DataFrame:
     """Per series: size, extremes and mean, and the `floor` and `ceiling` of the next pass.
 

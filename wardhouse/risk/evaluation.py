@@ -10,7 +10,7 @@ from wardhouse.errors import TrainingError
 from wardhouse.functions.numbers import deviation, logistic, without_residue
 from wardhouse.functions.text import draw
 from wardhouse.functions.times import utc_day
-from wardhouse.operators.frames import named, summary_rows
+from wardhouse.operators.frames import named, small_frame, summary_rows
 from wardhouse.operators.logistic import LogisticModel, fit_models
 from wardhouse.operators.running import sum_before_in_order
 from wardhouse.risk.features import FEATURES, features_on
@@ -81,7 +81,9 @@ def backtest(extract: Extract, cutoffs: Sequence[date], years: int) -> DataFrame
     )
     training = cases.where(cutoff == cutoffs[0]).withColumn("model", F.lit(0))
     fit = fit_models(training, FEATURES, "label", "model").get(0)
-    return prediction_quality(cases.withColumn("log_odds", _log_odds(fit)), "cutoff")
+    quality = prediction_quality(cases.withColumn("log_odds", _log_odds(fit)), "cutoff")
+    every_cutoff = small_frame(extract.spark, zip(cutoffs), "cutoff date")
+    return every_cutoff.join(quality, "cutoff", "left").fillna(0, ["cases", "positives"])
 
 
 def risk_groups(scored: DataFrame, row_count: int, groups: int = 10) -> DataFrame:

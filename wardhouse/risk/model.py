@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.errors import MissingInputError
+from wardhouse.functions.numbers import without_residue
 from wardhouse.operators.frames import small_frame
 from wardhouse.operators.logistic import LogisticModel, Scaler, fit_model
 from wardhouse.risk.features import FEATURES, extract_features
@@ -84,6 +85,22 @@ def with_scores(features: DataFrame, model: LogisticModel) -> DataFrame:
     return features.withColumns({"risk_score": model.probability(), "log_odds": model.log_odds()})
 
 
+def explained_scores(features: DataFrame, model: LogisticModel) -> DataFrame:
+    """Each row's score, each feature's effect on its log-odds, and the one that raises them most.
+
+    `main_factor` is null if no feature puts the patient above the average one.
+    """
+    effects = {feature: without_residue(model.effect(feature)) for feature in FEATURES}
+    largest = F.greatest(*effects.values())
+    factors = (F.when((effect == largest) & (effect > 0), name) for name, effect in effects.items())
+    return features.select(
+        "patient_id",
+        model.probability().alias("risk_score"),
+        *(effect.alias(f"{feature}_effect") for feature, effect in effects.items()),
+        F.coalesce(*factors).alias("main_factor"),
+    )
+
+
 def scored_patients(extract: Extract, as_of: date, seed: int) -> DataFrame:
     """The patient dimension with its features, scored by a model trained on this same extract."""
     features = materialize(extract_features(extract, as_of))

@@ -14,6 +14,7 @@ from wardhouse.risk.features import FEATURES, extract_features, features_on, wit
 from wardhouse.risk.labels import with_mock_label, with_readmission_label
 from wardhouse.risk.model import (
     ModelStore,
+    explained_scores,
     scored_patients,
     train_on_mock_label,
     train_on_readmissions,
@@ -58,6 +59,14 @@ def train_risk_model(
     return _saved(spark, model).terms()
 
 
+def risk_score_factors(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, seed: int = LABEL_SEED
+) -> DataFrame:
+    """Why each patient has their score: the effect of cost, visits and age, and the largest."""
+    features = materialize(patient_features(spark, data_dir, as_of))
+    return explained_scores(features, train_on_mock_label(features, seed))
+
+
 def score_later_batch(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, seed: int = LABEL_SEED
 ) -> DataFrame:

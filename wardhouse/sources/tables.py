@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,12 +16,6 @@ from wardhouse.sources.versions import Version, Versions
 YEAR_COLUMN = "stored_year"
 
 
-def write_by_year(rows: DataFrame, date_key: str, path: str) -> None:
-    """Append rows to a folder with one subfolder per year of `date_key`."""
-    by_year = rows.withColumn(YEAR_COLUMN, key_year(date_key))
-    by_year.write.mode("append").partitionBy(YEAR_COLUMN).parquet(path)
-
-
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
     """The Parquet rows under any number of folders, none included."""
     if not paths:
@@ -41,8 +35,8 @@ class StoredTable:
     def _read(self, folders: Iterable[str]) -> DataFrame:
         return read_folders(self.spark, list(map(self.versions.path, folders)), self.schema)
 
-    def _write(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> str:
-        folder = self.versions.new_folder(label)
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        folder = self.versions.new_folder("rows")
         rows.write.mode("append").partitionBy(*partition_by).parquet(self.versions.path(folder))
         return folder
 
@@ -55,7 +49,7 @@ class SnapshotTable(StoredTable):
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> None:
         previous = self.versions.current()
-        folder = self._write(rows.select(*self.columns), "rows", partition_by)
+        folder = self._write(rows.select(*self.columns), partition_by)
         self.versions.commit(previous, {"rows": folder}, **notes)
 
 
@@ -93,7 +87,7 @@ class KeyedTable(StoredTable):
             self._commit(current, {}, self._rows(current), {})
 
     def _commit(self, previous: Version, kept: dict, rows: DataFrame, notes: dict) -> None:
-        folder = self._write(rows.select(*self.columns), "rows")
+        folder = self._write(rows.select(*self.columns))
         self.versions.commit(previous, kept | {str(len(kept)): folder}, **notes)
 
     def _rows(self, version: Version) -> DataFrame:
@@ -130,36 +124,34 @@ class YearlyTable(StoredTable):
 
     def replace(self, rows: DataFrame) -> None:
         previous = self.versions.current()
-        self.versions.commit(previous, self._write_years(rows))
-
-    def write_changes(self, changes: DataFrame) -> tuple[str, DataFrame]:
-        """Store the rows that a replacement will add (`sign` 1) and remove (`sign` -1)."""
-        folder = self._write(changes.select(*self.columns, "sign"), self._CHANGES)
-        return folder, self._read_changes([folder])
-
-    def replace_years(
-        self, previous: Version, years: Iterable[int], rows: DataFrame, changes_folder: str
-    ) -> None:
-        """Let `rows` be all that `years` hold. The files of other years are left as they are."""
-        replaced = set(map(str, years))
-        kept = {part: folder for part, folder in previous.folders.items() if part not in replaced}
-        folders = kept | self._write_years(rows) | {self._CHANGES: changes_folder}
-        self.versions.commit(previous, folders)
+        parts = self._write_parts(rows.select(*self.columns), key_year(self.date_key))
+        self.versions.commit(previous, parts)
+
+    def replace_years(self, previous: Version, years: Iterable[int], rows: DataFrame) -> None:
+        """Rewrite `years` and leave the files of all other years as they are.
+
+        Each of `rows` has a `sign`: 0 if it stays, 1 if it is added and -1 if it is removed.
+        """
+        sign, year = F.col("sign"), key_year(self.date_key).cast("string")
+        changes = F.lit(self._CHANGES)
+        targets = F.when(sign == 0, F.array(year)).when(sign > 0, F.array(year, changes))
+        part = F.explode(targets.otherwise(F.array(changes)))
+        written = self._write_parts(rows.select(*self.columns, sign), part)
+        replaced = {*map(str, years), self._CHANGES}
+        kept = {name: folder for name, folder in previous.folders.items() if name not in replaced}
+        self.versions.commit(previous, kept | written)
 
     def changes(self, after: int, until: int) -> DataFrame | None:
         """The signed rows that lead from one version to a later one; None if they are not known."""
         versions = map(self.versions.get, range(after + 1, until + 1))
-        folders = [version.folders.get(self._CHANGES) for version in versions]
-        known = all(f and files.exists(self.spark, self.versions.path(f)) for f in folders)
-        return self._read_changes(folders) if known else None
-
-    def _read_changes(self, folders: list[str]) -> DataFrame:
-        paths = list(map(self.versions.path, folders))
+        folders = (version.folders.get(self._CHANGES) for version in versions)
+        paths = [folder and self.versions.path(folder) for folder in folders]
+        if not all(path and files.exists(self.spark, path) for path in paths):
+            return None
         return read_folders(self.spark, paths, f"{self.schema}, sign int")
 
-    def _write_years(self, rows: DataFrame) -> dict[str, str]:
-        folder = self.versions.new_folder("rows")
-        write_by_year(rows.select(*self.columns), self.date_key, self.versions.path(folder))
+    def _write_parts(self, rows: DataFrame, part: Column) -> dict[str, str]:
+        folder = self._write(rows.withColumn(YEAR_COLUMN, part), [YEAR_COLUMN])
         names = files.names_in(self.spark, self.versions.path(folder))
         prefix = f"{YEAR_COLUMN}="
         return {n.removeprefix(prefix): f"{folder}/{n}" for n in names if n.startswith(prefix)}

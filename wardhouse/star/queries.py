@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse import schema
-from wardhouse.sources.extract import open_extract
+from wardhouse.sources.extract import open_extract, read_updates
 from wardhouse.star import calendar, codes
 from wardhouse.star.build import with_surrogate_key
 from wardhouse.star.icd import with_icd_codes
 from wardhouse.star.rows import convert
+from wardhouse.star.updates import row_history
 
 
 def dim_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +16,13 @@ def dim_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return convert(open_extract(spark, data_dir).patients, schema.PATIENTS)
 
 
+def dim_patients_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of each registration with the days it was valid, to see who lived where when."""
+    updates = read_updates(spark, data_dir, schema.PATIENTS)
+    patients = open_extract(spark, data_dir).patients
+    return row_history(patients, updates, schema.PATIENTS).drop("risk_score")
+
+
 def dim_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clinicians with their specialty, employer and workplace."""
     return convert(open_extract(spark, data_dir).providers, schema.PROVIDERS)

@@ -4,7 +4,7 @@ An update is the whole new row of an id. Updates come late and twice, so the ord
 nothing: the latest `extract_date` wins, and within it the highest `update_id`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import lookup
@@ -14,11 +14,14 @@ from wardhouse.star.rows import convert
 RECENCY = ("extract_date", "update_id")
 
 
-def latest_updates(updates: DataFrame, feed: Feed) -> DataFrame:
-    """Each id's winning update as a row of the feed's table, followed by its `RECENCY`."""
+def latest_updates(updates: DataFrame, feed: Feed, *per: str) -> DataFrame:
+    """Each id's winning update as a row of the feed's table, followed by its `RECENCY`.
+
+    With further columns `per`, an id has one winner for each of their values.
+    """
     winners = (
         updates.where(F.col("id").isNotNull())
-        .groupBy("id")
+        .groupBy("id", *per)
         .agg(F.max_by(F.struct(*updates.columns), F.struct(*RECENCY)).alias("winner"))
     )
     return convert(winners.select("winner.*"), feed, *RECENCY)
@@ -41,3 +44,23 @@ def after_updates(raw: DataFrame, updates: DataFrame, feed: Feed) -> DataFrame:
     updated_ids = updates.select(F.col("id").alias(key)).distinct()
     untouched = lookup(convert(raw, feed), updated_ids, key, "left_anti")
     return untouched.unionByName(latest_updates(updates, feed).drop(*RECENCY))
+
+
+def row_history(raw: DataFrame, updates: DataFrame, feed: Feed) -> DataFrame:
+    """Every state of the feed's table rows, valid from `valid_from` until before `valid_to`.
+
+    Rows of the full extract have no start and current rows no end. Within one daily extract only an
+    id's last update counts, so an id has at most one state per day.
+    """
+    key = TABLE_OF_FEED[feed].key
+    first_updates = updates.groupBy(F.col("id").alias(key)).agg(
+        F.min("extract_date").alias("valid_to")
+    )
+    originals = convert(raw, feed).withColumn("valid_from", F.lit(None).cast("date"))
+    next_update = F.lead("extract_date").over(Window.partitionBy(key).orderBy("extract_date"))
+    later_states = (
+        latest_updates(updates, feed, "extract_date")
+        .withColumns({"valid_from": F.col("extract_date"), "valid_to": next_update})
+        .drop(*RECENCY)
+    )
+    return lookup(originals, first_updates, key).unionByName(later_states)
