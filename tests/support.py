@@ -53,6 +53,10 @@ def extract_of(spark: SparkSession, records: dict[Feed, list[dict]]) -> Extract:
     return Extract(spark, lambda feed: raw(spark, feed, *records.get(feed, ())))
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def rows(result: Result) -> list[tuple]:
     """A result's rows in a fixed order, with timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

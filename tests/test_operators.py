@@ -13,6 +13,7 @@ from wardhouse.operators.joins import lookup
 from wardhouse.operators.numbering import number_rows, repeat_rows
 from wardhouse.operators.running import max_before, min_before, sum_before, sum_before_in_order
 from wardhouse.operators.substrings import join_contained
+from wardhouse.sources.scratch import materialize
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -45,6 +46,20 @@ def test_a_lookup_spreads_hot_and_null_keys(spark, skewed):
         assert largest_task_share(lookup(skewed, table, "key")) < 1 / 8
 
 
+def test_a_lookup_spreads_copies_that_lie_in_one_file(spark, skewed):
+    table = spark.range(3000).withColumnRenamed("id", "key")
+    one_file = materialize(skewed.select("key").coalesce(1))
+    with settings(spark, AS_IF_HUGE | UNCOALESCED | {"spark.sql.shuffle.partitions": "32"}):
+        assert largest_task_share(lookup(one_file, table, "key")) < 1 / 8
+
+
+def test_shuffled_rows_are_not_salted_by_their_order_which_a_retry_may_change(spark, skewed):
+    with settings(spark, AS_IF_HUGE):
+        result = lookup(materialize(skewed).distinct(), skewed.select("key").distinct(), "key")
+    plan = result._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "spark_partition_id" in plan and "monotonically_increasing_id" not in plan
+
+
 @pytest.mark.parametrize(
     ("operator", "aggregate"), [(sum_before, F.sum), (min_before, F.min), (max_before, F.max)]
 )

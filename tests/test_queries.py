@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import AS_IF_HUGE, Crosscheck, assert_same, settings
+from tests.support import AS_IF_HUGE, Crosscheck, assert_same, plan_of, settings
 from wardhouse.cli import named_queries
 from wardhouse.crosscheck import statement, statement_files
 from wardhouse.errors import TrainingError
@@ -16,10 +16,6 @@ STATED = sorted(QUERIES.keys() & statement_files().keys())
 TOLERATE_NO_MODEL = ("risk_model_cross_validation", "readmission_model_backtest")
 
 
-def plan_of(result):
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 class Runs:
     """The selected queries on one extract. They run side by side to use the idle cores."""
 

@@ -5,6 +5,8 @@ an optional exponent, and is finite. Outer spaces are allowed. Spark's own cast
 takes `1d`, `NaN` and `Infinity`, which in a lab result are not numbers.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,15 +14,16 @@ COST = "decimal(10,2)"
 COST_SUM = "decimal(20,2)"
 
 _READABLE_NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+# What nearly all numbers look like. These are safe to cast as they are.
+_PLAIN_NUMBER = r"^-?\d{1,15}+(?:\.\d++)?\z"
 
 
 def number(column: Column | str) -> Column:
     """The text as a double, or null if it is not a readable number. Never NaN or infinite."""
     text = F.col(column) if isinstance(column, str) else column
-    value = F.when(text.rlike(_READABLE_NUMBER), text.try_cast("double"))
-    # The subtraction turns an overflow such as 1e999 into NaN and leaves every other value as it
-    # is. Unlike a second `when`, it lets Spark parse the text only once.
-    return F.nanvl(value - (value - value), F.lit(None).cast("double"))
+    value = text.try_cast("double")
+    is_finite = text.rlike(_READABLE_NUMBER) & (F.abs(value) < math.inf)
+    return F.when(text.rlike(_PLAIN_NUMBER) | is_finite, value)
 
 
 def cost(column: str) -> Column:
@@ -30,9 +33,12 @@ def cost(column: str) -> Column:
     keeps extreme exponents away from the decimal parser, which would try to write them out.
     """
     text = F.col(column)
-    size = F.abs(text.try_cast("double"))
-    cents = F.when(size < 0.001, F.lit(0).cast(COST)).when(size < 1e9, text.try_cast(COST))
-    return F.when(text.rlike(_READABLE_NUMBER), cents)
+    cents, size = text.try_cast(COST), F.abs(number(text))
+    return (
+        F.when(text.rlike(_PLAIN_NUMBER), cents)
+        .when(size < 0.001, F.lit(0).cast(COST))
+        .when(size < 1e9, cents)
+    )
 
 
 def cost_sum(costs: Column | str) -> Column:

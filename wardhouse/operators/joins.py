@@ -4,7 +4,10 @@ Adaptive execution splits skewed joins only when both sides come straight from a
 side that was just aggregated on the key does not. So hot keys are found and salted here.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.session import shuffle_partitions
@@ -13,12 +16,13 @@ from wardhouse.sources.scratch import materialize
 # Bounds both the number of salted keys and the copies made of each one's partner row.
 _MAX_SPREAD = 1_000
 _SALT = "_salt"
+_SCAN_STEPS = {"LogicalRelation", "LocalRelation", "Project", "Filter", "Generate", "Union"}
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the planner's size for `rows` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return int(_plan(rows).stats().sizeInBytes()) <= threshold
 
 
 def materialize_unless_small(rows: DataFrame) -> DataFrame:
@@ -34,28 +38,61 @@ def materialize_unless_small(rows: DataFrame) -> DataFrame:
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     how: str = "left",
+    *,
+    nulls_match: bool = False,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, where any key may be hot, to `table`, where none is.
 
     `how` is left, inner, left_semi or left_anti. If a side is small this is a plain join. Otherwise
-    one pass over the key column finds the keys that hold more than a task's share. Their rows are
-    spread over many tasks, and only their partners in `table` are copied to each.
+    one pass over the key columns finds the keys that would fill a task by themselves. Their rows
+    are spread over many tasks, and only their partners in `table` are copied to each.
 
     That pass reads `keys_from` if given: a cheaper frame with the same keys as `rows`.
     """
-    if is_small(table) or is_small(rows):
-        joined = rows.join(table, key, how)
-    else:
-        spread = max(2, min(shuffle_partitions(rows.sparkSession), _MAX_SPREAD))
-        hashes = (rows if keys_from is None else keys_from).select(F.xxhash64(key).alias("hash"))
-        is_hot = F.xxhash64(key).isin(hashes.freqItems(["hash"], 1 / spread).first()[0])
-        # The input partition spreads even exact copies, and a retried task repeats it.
-        salt = F.when(is_hot, F.spark_partition_id() % spread).otherwise(0)
-        salts = F.sequence(F.lit(0), F.when(is_hot, spread - 1).otherwise(0))
-        partners = table.withColumn(_SALT, F.explode(salts))
-        joined = rows.withColumn(_SALT, salt).join(partners, [key, _SALT], how).drop(_SALT)
-    own = rows.columns
-    return joined.select(*own, *(column for column in joined.columns if column not in own))
+    keys = [key] if isinstance(key, str) else list(key)
+    if not (is_small(table) or is_small(rows)):
+        rows, table = _salted(rows, table, keys, rows if keys_from is None else keys_from)
+        keys = [_SALT, *keys]
+    renamed = {name: f"_partner_{name}" for name in keys}
+    equals = "<=>" if nulls_match else "="
+    condition = " AND ".join(f"{name} {equals} {partner}" for name, partner in renamed.items())
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined.drop(_SALT, *renamed.values())
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: list[str], keys_from: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    spread = min(4 * shuffle_partitions(rows.sparkSession), _MAX_SPREAD)
+    key_hash = F.xxhash64(*keys)
+    hot_hashes = keys_from.select(key_hash.alias("hash")).freqItems(["hash"], 1 / spread).first()[0]
+    copies = F.when(key_hash.isin(hot_hashes), spread).otherwise(1)
+    partners = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
+    # With the hash mixed into the salt, the join sorts on a number and seldom compares keys.
+    return (
+        rows.withColumn(_SALT, key_hash.bitwiseXOR(_origin(rows) % copies)),
+        partners.withColumn(_SALT, key_hash.bitwiseXOR(F.col(_SALT))),
+    )
+
+
+def _origin(rows: DataFrame) -> Column:
+    """A number that tells even exact copies apart, and that a retried task gives the same rows.
+
+    Straight from files that is the row's position: copies compress so well that one partition may
+    hold them all. After a shuffle the order can change, so it is the partition.
+    """
+    if _is_plain_scan(_plan(rows)):
+        return F.monotonically_increasing_id()
+    return F.spark_partition_id().cast("bigint")
+
+
+def _is_plain_scan(plan: JavaObject) -> bool:
+    inputs = map(plan.children().apply, range(plan.children().size()))
+    return plan.nodeName() in _SCAN_STEPS and all(map(_is_plain_scan, inputs))
+
+
+def _plan(rows: DataFrame) -> JavaObject:
+    return rows._jdf.queryExecution().optimizedPlan()

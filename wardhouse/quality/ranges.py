@@ -62,16 +62,15 @@ def readings_outside(observations: DataFrame, ranges: DataFrame) -> DataFrame:
     `suggested_value` is the reading with its decimal point moved by the fewest places, two at most,
     that bring it into the range.
     """
-    series = F.struct("code", "units").alias("series")
+    series = ["code", "units"]
     value, low, high = F.col("value"), F.col("low_value"), F.col("high_value")
-    limits = materialize_unless_small(ranges.select(series, low, high))
+    limits = materialize_unless_small(ranges.select(*series, low, high))
     shifted = (value / 10, value * 10, value / 100, value * 100)
     suggestion = F.coalesce(*(F.when(other.between(low, high), other) for other in shifted))
     return (
-        lookup(readings(observations).select("*", series), limits, "series", "inner")
+        lookup(readings(observations), limits, series, "inner", nulls_match=True)
         .where(~value.between(low, high))
         .withColumn("suggested_value", suggestion)
-        .drop("series")
     )
 
 

@@ -24,14 +24,11 @@ def workload(providers: DataFrame, visits: DataFrame) -> DataFrame:
     )
     # Ranking the distinct visit counts, not the clinicians, keeps a large specialty's window small:
     # n different counts take n * (n - 1) / 2 visits.
-    level, peers = F.struct("specialty", "visits").alias("level"), F.col("count")
+    level, peers = ["specialty", "visits"], F.col("count")
     busier = F.sum(peers).over(Window.partitionBy("specialty").orderBy(F.desc("visits"))) - peers
-    ranks = (
-        workloads.groupBy("specialty", "visits")
-        .count()
-        .select(level, (busier + 1).cast("int").alias("specialty_rank"))
-    )
-    return lookup(workloads.select("*", level), ranks, "level").drop("level")
+    rank = (busier + 1).cast("int").alias("specialty_rank")
+    ranks = workloads.groupBy(*level).count().select(*level, rank)
+    return lookup(workloads, ranks, level, nulls_match=True)
 
 
 def readmission_rates_by_organization(providers: DataFrame, stays: DataFrame) -> DataFrame:

@@ -94,11 +94,11 @@ class KeyedTable(StoredTable):
         if len(version.folders) <= 1:
             return self._read(version.folders.values())
         base, *merges = (
-            self._read([folder]).withColumns({"_key": F.struct(*self.key), "_merge": F.lit(int(n))})
-            for n, folder in version.folders.items()
+            self._read([folder]).withColumn("_merge", F.lit(int(number)))
+            for number, folder in version.folders.items()
         )
-        latest = union_all(merges).groupBy("_key").agg(F.max("_merge").alias("_latest"))
-        rows = lookup(union_all([base, *merges]), latest, "_key")
+        latest = union_all(merges).groupBy(*self.key).agg(F.max("_merge").alias("_latest"))
+        rows = lookup(union_all([base, *merges]), latest, self.key, nulls_match=True)
         return rows.where(F.col("_merge") == F.zeroifnull("_latest")).select(*self.columns)
 
 
