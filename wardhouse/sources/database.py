@@ -16,6 +16,12 @@ PASSWORD_VARIABLE = "WARDHOUSE_JDBC_PASSWORD"
 
 # `numPartitions` is the number of connections, which the database limits, not the cluster.
 _WRITE_DEFAULTS = {"numPartitions": "8", "batchsize": "10000"}
+# No log file in the working folder, and table locks, with which bulk inserts run faster.
+_DERBY_SETTINGS = {
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "-1",
+}
 _PASSWORD_IN_URL = re.compile(r"(?i)(?:password|pwd)=([^;&\s]+)|//[^/:@\s]+:([^@\s]+)@")
 
 
@@ -49,8 +55,8 @@ class Database:
         """
         if not is_local(spark):
             raise MissingInputError(f"On a cluster, set {URL_SETTING} to a database's JDBC URL")
-        no_log_file = ("derby.stream.error.method", "java.io.Writer.nullWriter")
-        getattr(spark._jvm, "java.lang.System").setProperty(*no_log_file)
+        for setting in _DERBY_SETTINGS.items():
+            getattr(spark._jvm, "java.lang.System").setProperty(*setting)
         return cls(spark, {"url": "jdbc:derby:memory:wardhouse;create=true"})
 
     def replace(self, table_name: str, rows: DataFrame) -> int:
@@ -62,7 +68,7 @@ class Database:
         writer = rows.write.format("jdbc").options(**_WRITE_DEFAULTS | self.options)
         writer.mode("overwrite").save(dbtable=table_name, truncate=True)
         expected = rows.count()
-        stored = int(self.query(f"SELECT COUNT(*) AS row_count FROM {table_name}").first()[0])
+        [stored] = self._counts(table_name, ["*"])
         if stored != expected:
             raise LoadError(f"{table_name} holds {stored} rows in place of {expected}")
         return stored
@@ -71,14 +77,12 @@ class Database:
         """A table's rows, distinct keys and null cells."""
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         key, *others = map(dialects.get(self.options["url"]).quoteIdentifier, table.columns)
-        nulls = (f"COUNT(CASE WHEN {column} IS NULL THEN 1 END)" for column in (key, *others))
+        nulls = (f"CASE WHEN {column} IS NULL THEN 1 END" for column in (key, *others))
+        rows, *null_counts = self._counts(table.name, ["*", *nulls])
         if self.options["url"].startswith("jdbc:derby") and table.fields[0].data_type == "string":
             # Derby keeps Spark's text in a type that it cannot compare, and ignores final spaces.
             key = f"CAST({key} || '.' AS VARCHAR(1024))"
-        counts = ["COUNT(*)", f"COUNT(DISTINCT {key})", *nulls]
-        columns = ", ".join(f"{count} AS n{number}" for number, count in enumerate(counts))
-        totals = self.query(f"SELECT {columns} FROM {table.name}").first()
-        rows, keys, *null_counts = map(int, totals)
+        [keys] = self._counts(table.name, [f"DISTINCT {key}"])
         return rows, keys, sum(null_counts)
 
     def query(self, sql: str) -> DataFrame:
@@ -91,3 +95,7 @@ class Database:
         for password in filter(None, [self.options.get("password"), *in_url]):
             message = message.replace(password, "***")
         return message
+
+    def _counts(self, table_name: str, expressions: list[str]) -> list[int]:
+        counts = ", ".join(f"COUNT({what}) AS n{n}" for n, what in enumerate(expressions))
+        return list(map(int, self.query(f"SELECT {counts} FROM {table_name}").first()))
