@@ -134,6 +134,8 @@ def test_merges_replace_all_rows_of_their_keys_before_and_after_compaction(spark
         expected = [row for row in expected if row[0] not in dict(change)] + change
         assert_same(table.read(), expected)
     assert len(table.versions.current().folders) == 2
+    some_keys = small_frame(spark, [("a",), (None,), ("absent",)], "key string")
+    assert_same(table.read(among=some_keys), [("a", 1), ("a", 1), (None, 5)])
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark, tmp_path):

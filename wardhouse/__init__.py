@@ -1 +1 @@
-"""Wardhouse: a clinical data warehouse, risk model and disease registry on Apache Spark."""
+"""A health-record warehouse with risk scores and cohort registries, on Apache Spark."""

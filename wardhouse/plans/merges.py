@@ -16,7 +16,7 @@ from wardhouse.sources.extract import open_extract, read_updates
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.tables import KeyedTable, YearlyTable
 from wardhouse.star.rows import convert
-from wardhouse.star.updates import latest_updates, newer_than_stored
+from wardhouse.star.updates import RECENCY, latest_updates, newer_than_stored
 
 _RECENCY_SCHEMA = "extract_date date, update_id bigint"
 _TOTALS_SCHEMA = (
@@ -41,7 +41,8 @@ class PatientStore:
         """Let each id's latest update replace all its rows. Updates without an id are set aside."""
         _set_aside(updates, self.set_aside)
         winners = materialize_unless_small(latest_updates(updates, PATIENTS))
-        self.table.merge(newer_than_stored(winners, self.table.read(), "patient_id"))
+        stored = self.table.read(among=winners.select("patient_id"))
+        self.table.merge(newer_than_stored(winners, stored, "patient_id"))
 
     def read(self) -> DataFrame:
         """The dimension with each row's `update_id`, which is null if it was never updated."""
@@ -67,17 +68,17 @@ class VisitStore:
         """
         _set_aside(updates, self.set_aside)
         version, key = self.table.versions.current(), FACT_ENCOUNTERS.key
-        stored = self.table.read(version=version)
-        winners = materialize_unless_small(latest_updates(updates, ENCOUNTERS))
+        year = key_year(self.table.date_key).alias("year")
+        winners = materialize(latest_updates(updates, ENCOUNTERS))
+        index = self.table.read(version=version).select(key, year, *RECENCY)
+        stored = materialize(lookup(index, winners.select(key), key, "left_semi").distinct())
         added = materialize(newer_than_stored(winners, stored, key))
-        ids = added.select(key)
 
-        year = key_year(self.table.date_key).alias("year")
-        losing = lookup(stored.select(key, year), ids, key, "left_semi")
-        changed = losing.select("year").union(added.select(year)).distinct()
-        years = sorted(row.year for row in changed.collect())
+        losing = stored.join(added, key, "left_semi").select("year")
+        years = sorted(row.year for row in losing.union(added.select(year)).distinct().collect())
         if years:
-            old = lookup(self.table.read(years, version), ids.withColumn("sign", F.lit(-1)), key)
+            replaced_ids = added.select(key, F.lit(-1).alias("sign"))
+            old = lookup(self.table.read(years, version), replaced_ids, key)
             signed = old.fillna(0, ["sign"]).unionByName(added.withColumn("sign", F.lit(1)))
             self.table.replace_years(version, years, signed)
         return years
@@ -110,8 +111,7 @@ class PatientTotals:
             self.table.replace(_summed(_contributions(everything)), visits_version=visits.number)
             return
         differences = materialize_unless_small(_summed(_contributions(changes)))
-        affected = differences.select("patient_id")
-        earlier = lookup(self.table.read(), affected, "patient_id", "left_semi")
+        earlier = self.table.read(among=differences.select("patient_id"))
         self.table.merge(_summed(earlier.unionByName(differences)), visits_version=visits.number)
 
     def read(self) -> DataFrame:

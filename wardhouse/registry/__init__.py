@@ -1 +1 @@
-"""Disease registries: the diabetes registry, its reports, and cohorts defined by rules."""
+"""The diabetes registry, its reports, and cohorts defined by rules."""

@@ -11,15 +11,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These only affect speed. The library gives the same results on any session.
+# Streams remember keys for good, so their state belongs on disk and not on the heap. The library
+# gives the same results without these settings.
 TUNING = {
-    # Streams remember keys for good, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Tables are split into a few dozen folders at most, which tasks can fill without sorting.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wardhouse.functions.times import key_year
 from wardhouse.operators.frames import small_frame, union_all
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import lookup, materialize_unless_small
 from wardhouse.sources import files
 from wardhouse.sources.versions import Version, Versions
 
@@ -67,8 +67,12 @@ class KeyedTable(StoredTable):
         self.key = key
         self.max_merges = max_merges
 
-    def read(self) -> DataFrame:
-        return self._rows(self.versions.current())
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows; with `among`, distinct values of some key columns, only theirs.
+
+        Narrowing comes first, so reading the keys of one batch does not shuffle the whole table.
+        """
+        return self._rows(self.versions.current(), among)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         self._commit(self.versions.current(), {}, rows, notes)
@@ -90,16 +94,18 @@ class KeyedTable(StoredTable):
         folder = self._write(rows.select(*self.columns))
         self.versions.commit(previous, kept | {str(len(kept)): folder}, **notes)
 
-    def _rows(self, version: Version) -> DataFrame:
-        if len(version.folders) <= 1:
-            return self._read(version.folders.values())
-        base, *merges = (
-            self._read([folder]).withColumn("_merge", F.lit(int(number)))
-            for number, folder in version.folders.items()
-        )
-        latest = union_all(merges).groupBy(*self.key).agg(F.max("_merge").alias("_latest"))
-        rows = lookup(union_all([base, *merges]), latest, self.key, nulls_match=True)
-        return rows.where(F.col("_merge") == F.zeroifnull("_latest")).select(*self.columns)
+    def _rows(self, version: Version, among: DataFrame | None = None) -> DataFrame:
+        parts = [self._read([folder]) for folder in version.folders.values()] or [self._read([])]
+        rows = union_all(part.withColumn("_merge", F.lit(n)) for n, part in enumerate(parts))
+        if among is not None:
+            wanted = lookup(rows, among, among.columns, "left_semi", nulls_match=True)
+            rows = materialize_unless_small(wanted)
+        if len(parts) > 1:
+            merged = rows.where(F.col("_merge") > 0)
+            latest = merged.groupBy(*self.key).agg(F.max("_merge").alias("_latest"))
+            is_current = F.col("_merge") == F.zeroifnull("_latest")
+            rows = lookup(rows, latest, self.key, nulls_match=True).where(is_current)
+        return rows.select(*self.columns)
 
 
 class YearlyTable(StoredTable):

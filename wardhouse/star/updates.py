@@ -29,11 +29,7 @@ def latest_updates(updates: DataFrame, feed: Feed, *per: str) -> DataFrame:
 
 def newer_than_stored(winners: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The winners whose id does not hold the same update, or a more recent one, already."""
-    held = (
-        stored.where(F.col("update_id").isNotNull())
-        .select(key, F.struct(*RECENCY).alias("held"))
-        .transform(lookup, winners.select(key), key, "left_semi")
-    )
+    held = stored.dropna(subset="update_id").select(key, F.struct(*RECENCY).alias("held"))
     is_newer = F.col("held").isNull() | (F.struct(*RECENCY) > F.col("held"))
     return winners.join(held, key, "left").where(is_newer).select(*winners.columns)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.operators.frames import named
-from wardhouse.operators.joins import lookup, materialize_unless_small
+from wardhouse.operators.joins import materialize_unless_small
 from wardhouse.risk.readmissions import STAY, stay_rows, with_readmission
 from wardhouse.sources.tables import KeyedTable
 from wardhouse.streaming.batches import for_each_batch
@@ -46,8 +46,7 @@ class ReadmissionAlerts:
     def _revise(self, stays: DataFrame, _: int) -> None:
         """Judge anew the stays of the batch's patients, and store those that are new or changed."""
         arrived = materialize_unless_small(stays.select(*STAY))
-        patients = arrived.select("patient_id").distinct()
-        known = lookup(self._table.read(), patients, "patient_id", "left_semi")
+        known = self._table.read(among=arrived.select("patient_id").distinct())
         history = (
             known.select(*STAY, *named(is_stored=F.lit(True), stored=F.col("readmitted")))
             .unionByName(arrived, allowMissingColumns=True)
