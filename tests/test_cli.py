@@ -1,3 +1,4 @@
+import shutil
 import subprocess
 import sys
 from pathlib import Path
@@ -6,13 +7,11 @@ import pytest
 
 import wardhouse
 from tests.support import Crosscheck, assert_same
-from wardhouse.cli import main, named_queries
-from wardhouse.plans.merges import PatientTotals, VisitStore
+from wardhouse.cli import STREAMS, main, named_queries
+from wardhouse.plans.merges import PatientStore, PatientTotals, VisitStore
 from wardhouse.registry.cohorts import CohortRegistries
 from wardhouse.schema import DIM_PATIENTS
-from wardhouse.sources.extract import open_extract
 from wardhouse.sources.staging import Staging
-from wardhouse.streaming.loads import ObservationLoad
 
 ON_THE_DAY = ("--as-of", "2025-01-01")
 
@@ -45,7 +44,8 @@ def test_the_steps_run_one_by_one_through_csv_staging(
     assert "data/dim_date-" in capsys.readouterr().out
 
 
-def test_the_gate_as_a_process_prints_its_report_and_fails(odd_csv_dir):
+def test_the_gate_as_a_process_prints_its_report_and_fails(odd_csv_dir, monkeypatch):
+    monkeypatch.setenv("PYSPARK_SUBMIT_ARGS", "--conf spark.ui.enabled=false pyspark-shell")
     command = [sys.executable, "-m", "wardhouse", "check", odd_csv_dir, "--governance"]
     home = Path(wardhouse.__file__).parents[1]
     process = subprocess.run(command, cwd=home, capture_output=True, text=True, timeout=300)
@@ -68,12 +68,20 @@ def test_published_cohorts_can_be_read_one_at_a_time(spark, run, odd_dir, odd_sq
         assert_same(CohortRegistries(spark, str(tmp_path)).read(cohort), expected)
 
 
-def test_a_stream_catches_up_and_ends(spark, run, odd_dir, odd_sql, tmp_path):
-    open_extract(spark, odd_dir).observations.write.parquet(str(tmp_path / "raw_observations"))
-    assert run("stream", "observations", tmp_path, tmp_path / "job") == 0
-    loaded = ObservationLoad(spark, str(tmp_path / "job")).read()
-    assert_same(loaded, odd_sql.result("unnumbered_observations"))
-    assert run("stream", "risk-scores", tmp_path, tmp_path / "other") == 1
+def test_every_stream_catches_up_and_ends(spark, run, odd_dir, odd_sql, tmp_path):
+    inbox, model = tmp_path / "inbox", tmp_path / "model"
+    for table in Path(odd_dir).glob("*.parquet"):
+        (inbox / table.stem).mkdir(parents=True)
+        shutil.copy(table, inbox / table.stem)
+    assert run("stream", "risk-scores", inbox, tmp_path / "without_a_model") == 1
+    assert run("train-readmissions", odd_dir, model) == 0
+
+    for job in STREAMS:
+        options = ("--extract", odd_dir, "--saved-model", model)
+        assert run("stream", job, inbox, tmp_path / job, *options) == 0
+        assert any((tmp_path / job).rglob("*.parquet"))
+    patients = PatientStore(spark, str(tmp_path / "patient-updates"))
+    assert_same(patients.read(), odd_sql.result("patient_upsert"))
 
 
 def test_a_report_is_written_whole(spark, run, odd_dir, odd_sql, tmp_path):

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_same, extract_of, raw, rows
 from wardhouse.defaults import AS_OF
 from wardhouse.errors import QualityGateError
+from wardhouse.operators.frames import small_frame
 from wardhouse.quality import audits, gate
 from wardhouse.quality.duplicates import person_clusters
 from wardhouse.quality.quarantine import ACCEPTED, Quarantine
-from wardhouse.quality.ranges import plausible_ranges
+from wardhouse.quality.ranges import plausible_ranges, readings_outside
 from wardhouse.quality.visit_match import match_visits
 from wardhouse.schema import CONDITIONS, ENCOUNTERS, FEEDS, OBSERVATIONS, PATIENTS
 from wardhouse.sources.extract import open_extract
@@ -111,3 +112,13 @@ def test_trimming_copes_with_hidden_huge_and_borderline_outliers(spark):
         for code, (kept, removed) in kept_and_removed.items()
     ]
     assert_same(plausible_ranges(raw(spark, OBSERVATIONS, *records)), expected)
+
+
+def test_a_slipped_decimal_point_gets_a_suggestion_and_a_placeholder_none(spark):
+    values = ("80", "812", "0.5", "9999", "200")
+    records = ({"code": "c", "obs_type": "numeric", "obs_value": value} for value in values)
+    schema = "code string, units string, low_value double, high_value double"
+    ranges = small_frame(spark, [("c", None, 30.0, 140.0)], schema)
+    outliers = readings_outside(raw(spark, OBSERVATIONS, *records), ranges)
+    expected = [(812.0, 81.2), (0.5, 50.0), (9999.0, None), (200.0, None)]
+    assert_same(outliers.select("value", "suggested_value"), expected)

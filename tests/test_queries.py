@@ -87,3 +87,10 @@ def test_the_choice_of_lab_test_reaches_the_scan(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(QUERIES["registry_latest_hba1c"](spark, sample_dir))
     assert "EqualTo(code,840001-8)" in plan
+
+
+@pytest.mark.parametrize(
+    "query", ["latest_observations", "registry_risk_worklist", "visit_reason_ranking"]
+)
+def test_top_rows_are_picked_before_the_shuffle(spark, odd_dir, query):
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of(QUERIES[query](spark, odd_dir)))

@@ -39,7 +39,7 @@ from wardhouse.streaming.loads import ObservationLoad, PatientUpdates
 from wardhouse.streaming.patients import RegistryEnrolment, RiskScores
 
 _QUERY_PACKAGES = ("star", "quality", "risk", "registry", "reports", "plans")
-_STREAMS = (
+STREAMS = (
     "observations",
     "patient-updates",
     "quality-monitor",
@@ -153,6 +153,8 @@ def stream(spark, job, inbox, folder, interval, as_of, extract, saved_model) ->
             target, source = ObservationLoad(spark, folder), rows(OBSERVATIONS)
         case "patient-updates":
             target, source = PatientUpdates(spark, folder), updates(PATIENTS)
+            if not target.store.table.exists():
+                target.store.load(open_extract(spark, _required(extract, "--extract")).patients)
         case "quality-monitor":
             target = QualityMonitor(spark, folder, as_of)
             source = {feed: updates(feed) for feed in gate.RULES}
@@ -220,7 +222,7 @@ def _arguments() -> dict[str, dict]:
         "warehouse": {"help": "location of the warehouse"},
         "folder": {"help": "folder in which the tables are stored"},
         "inbox": {"help": "folder with one subfolder of arriving Parquet files per table"},
-        "job": {"choices": _STREAMS},
+        "job": {"choices": STREAMS},
         "query": {"choices": sorted(named_queries()), "metavar": "query", "help": "%(choices)s"},
         "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
         "--seed": {"type": int, "default": LABEL_SEED, "help": "seed of the mock label"},

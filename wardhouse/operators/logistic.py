@@ -7,7 +7,7 @@ precision, so that a rerun gives the same scores and the same ranking of patient
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -100,14 +100,9 @@ def fit_models(
             else:
                 scaler = Scaler.from_aggregates(summary, features)
                 fits[summary[group]] = _Fit(scaler, summary["rows"], summary["positives"])
-
-        for _ in range(_MAX_PASSES):
-            running = {number: fit for number, fit in fits.items() if not fit.converged}
-            if not running:
-                return failures | {number: fit.model() for number, fit in fits.items()}
-            for sums in _loss_sums(cases, features, label, group, running).collect():
-                running[sums[group]].advance(sums["loss"], sums["gradient"], sums["curvature"])
-        raise TrainingError(f"The fit did not converge in {_MAX_PASSES} passes")
+        if fits:
+            _converge(_standardised(cases, features, label, group, fits), fits)
+        return failures | {number: fit.model() for number, fit in fits.items()}
     finally:
         cases.unpersist()
 
@@ -153,37 +148,58 @@ class _Fit:
         return LogisticModel(self.scaler, named_weights, intercept, self.rows, self.positives)
 
 
-def _loss_sums(
+def _converge(cases: DataFrame, fits: dict[int, _Fit]) -> None:
+    for _ in range(_MAX_PASSES):
+        for sums in _loss_sums(cases, fits).collect():
+            fit = fits.get(sums["model"])
+            if fit and not fit.converged:
+                fit.advance(sums["loss"], sums["gradient"], sums["curvature"])
+        if all(fit.converged for fit in fits.values()):
+            return
+    raise TrainingError(f"The fit did not converge in {_MAX_PASSES} passes")
+
+
+def _standardised(
     cases: DataFrame, features: Sequence[str], label: str, group: str, fits: dict[int, _Fit]
 ) -> DataFrame:
-    """Per group: the log loss, its gradient and the upper triangle of its second derivatives."""
-
-    # Parameters enter as a map literal. Spark passes those to generated code by reference, so every
-    # pass runs the code compiled for the first.
-    def per_group(values: dict[int, Sequence[float]]) -> str:
-        arrays = (f"{n}, array({', '.join(f'{x:.17e}' for x in xs)})" for n, xs in values.items())
-        return f"map({', '.join(arrays)})[{group}]"
-
-    terms = range(len(features) + 1)
-    scaled = [f"({x} - means[{i}]) / spreads[{i}] AS x{i + 1}" for i, x in enumerate(features)]
-    gradient = ", ".join(f"sum((p - y) * x{i})" for i in terms)
-    pairs = combinations_with_replacement(terms, 2)
-    curvature = ", ".join(f"sum(p * (1 - p) * x{i} * x{j})" for i, j in pairs)
+    """The cases as `model`, the label `y`, the constant `x0` and the scaled features `x1`, ..."""
+    means = _per_model({number: fit.scaler.means.values() for number, fit in fits.items()})
+    spreads = _per_model({number: fit.scaler.deviations.values() for number, fit in fits.items()})
+    scaled = (f"({x} - {means}[{i}]) / {spreads}[{i}] AS x{i + 1}" for i, x in enumerate(features))
+    by_model = cases.withColumnRenamed(group, "model")
+    return by_model.selectExpr("model", f"{label} AS y", "1D AS x0", *scaled)
+
+
+def _loss_sums(cases: DataFrame, fits: dict[int, _Fit]) -> DataFrame:
+    """Per model: the log loss, its gradient and the upper triangle of its second derivatives."""
+    inputs = cases.columns[2:]
+    coefficients = _per_model({number: fit.coefficients for number, fit in fits.items()})
+    log_odds = " + ".join(f"b[{i}] * {x}" for i, x in enumerate(inputs))
+    gradient = ", ".join(f"sum(error * {x})" for x in inputs)
+    pairs = combinations_with_replacement(inputs, 2)
+    curvature = ", ".join(f"sum(variance * {x} * {other})" for x, other in pairs)
     return (
         cases.selectExpr(
             "*",
-            per_group({n: fit.scaler.means.values() for n, fit in fits.items()}) + " means",
-            per_group({n: fit.scaler.deviations.values() for n, fit in fits.items()}) + " spreads",
-            per_group({n: fit.coefficients for n, fit in fits.items()}) + " b",
+            f"{coefficients} AS b",
+            f"{log_odds} AS z",
+            "1 / (1 + exp(-z)) AS p",
+            "p - y AS error",
+            "p * (1 - p) AS variance",
         )
-        .where("b IS NOT NULL")
-        .selectExpr(group, "b", f"{label} AS y", "1D AS x0", *scaled)
-        .selectExpr("*", " + ".join(f"b[{i}] * x{i}" for i in terms) + " AS z")
-        .selectExpr("*", "1 / (1 + exp(-z)) AS p")
-        .groupBy(group)
+        .groupBy("model")
         .agg(
             F.expr("sum(greatest(z, 0) - y * z + log1p(exp(-abs(z)))) AS loss"),
             F.expr(f"array({gradient}) AS gradient"),
             F.expr(f"array({curvature}) AS curvature"),
         )
     )
+
+
+def _per_model(values: dict[int, Iterable[float]]) -> str:
+    """SQL for the array of a row's own model.
+
+    Spark hands a map literal to generated code as an object, so the passes share compiled code.
+    """
+    arrays = (f"{n}, array({', '.join(f'{x:.17e}' for x in xs)})" for n, xs in values.items())
+    return f"map({', '.join(arrays)})[model]"

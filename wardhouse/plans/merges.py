@@ -126,7 +126,7 @@ def merge_daily_updates(spark: SparkSession, data_dir: str, folder: str) -> None
     """
     patients, visits = PatientStore(spark, folder), VisitStore(spark, folder)
     for store, feed in ((patients, PATIENTS), (visits, ENCOUNTERS)):
-        if not store.table.versions.current().number:
+        if not store.table.exists():
             store.load(open_extract(spark, data_dir)[feed])
         store.merge(read_updates(spark, data_dir, feed))
     PatientTotals(spark, folder, visits).catch_up()

@@ -12,6 +12,9 @@ from wardhouse.operators.joins import lookup, materialize_unless_small
 from wardhouse.sources.scratch import materialize
 from wardhouse.star.events import readings
 
+# What gets typed in when there is no result.
+PLACEHOLDERS = (999, 9999, 99999)
+
 # A value exactly at the limit stays, however the last bit of the deviation was rounded.
 _AT_THE_LIMIT = 1 + 1e-9
 # Sums are taken in this unit, an exact power of two, so that the largest doubles cannot overflow.
@@ -60,7 +63,7 @@ def readings_outside(observations: DataFrame, ranges: DataFrame) -> DataFrame:
     """The readings outside their series' `plausible_ranges`, which may be those of earlier data.
 
     `suggested_value` is the reading with its decimal point moved by the fewest places, two at most,
-    that bring it into the range.
+    that bring it into the range. `PLACEHOLDERS` get none, as nothing was measured.
     """
     series = ["code", "units"]
     value, low, high = F.col("value"), F.col("low_value"), F.col("high_value")
@@ -70,7 +73,7 @@ def readings_outside(observations: DataFrame, ranges: DataFrame) -> DataFrame:
     return (
         lookup(readings(observations), limits, series, "inner", nulls_match=True)
         .where(~value.between(low, high))
-        .withColumn("suggested_value", suggestion)
+        .withColumn("suggested_value", F.when(~value.isin(*PLACEHOLDERS), suggestion))
     )
 
 

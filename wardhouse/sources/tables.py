@@ -32,6 +32,10 @@ class StoredTable:
         self.columns = StructType.fromDDL(schema).names
         self.versions = Versions(spark, root)
 
+    def exists(self) -> bool:
+        """Whether anything was ever written. Until then the table reads as empty."""
+        return self.versions.current().number > 0
+
     def _read(self, folders: Iterable[str]) -> DataFrame:
         return read_folders(self.spark, list(map(self.versions.path, folders)), self.schema)
 

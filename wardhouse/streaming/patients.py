@@ -37,7 +37,7 @@ class RiskScores:
 
     def start(self, encounters: DataFrame, interval: str | None = None) -> StreamingQuery:
         ages = materialize(self._ages)
-        if not self._table.versions.current().folders:
+        if not self._table.exists():
             no_visits = {"total_cost": F.lit(0), "encounter_count": F.lit(0).cast("bigint")}
             self._table.replace(self._scored(ages.withColumns(no_visits)))
 
