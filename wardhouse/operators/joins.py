@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from wardhouse.session import shuffle_partitions
 from wardhouse.sources.scratch import materialize
 
-# Bounds both the number of salted keys and the copies made of each one's partner row.
+# Bounds both the number of salted buckets and the copies made of their partner rows.
 _MAX_SPREAD = 1_000
+_BUCKETS_PER_SHARE = 16
 _SALT = "_salt"
 _SCAN_STEPS = {"LogicalRelation", "LocalRelation", "Project", "Filter", "Generate", "Union"}
 
@@ -47,8 +48,9 @@ def lookup(
     """Join `rows`, where any key may be hot, to `table`, where none is.
 
     `how` is left, inner, left_semi or left_anti. If a side is small this is a plain join. Otherwise
-    one pass over the key columns finds the keys that would fill a task by themselves. Their rows
-    are spread over many tasks, and only their partners in `table` are copied to each.
+    one pass counts the rows by buckets of keys. The rows of a bucket that would fill a task by
+    itself are spread over as many tasks as they need, and only that bucket of `table` is copied to
+    each. The result is the same either way, also for keys of different types.
 
     That pass reads `keys_from` if given: a cheaper frame with the same keys as `rows`.
     """
@@ -66,10 +68,10 @@ def lookup(
 def _salted(
     rows: DataFrame, table: DataFrame, keys: list[str], keys_from: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    spread = min(4 * shuffle_partitions(rows.sparkSession), _MAX_SPREAD)
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = keys_from.select(key_hash.alias("hash")).freqItems(["hash"], 1 / spread).first()[0]
-    copies = F.when(key_hash.isin(hot_hashes), spread).otherwise(1)
+    # A hash depends on the type, so both sides hash their keys in the type that compares them.
+    compared = rows.select(*keys).union(table.select(*keys)).schema
+    key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in compared))
+    copies = _tasks_needed(keys_from, key_hash)
     partners = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
     # With the hash mixed into the salt, the join sorts on a number and seldom compares keys.
     return (
@@ -78,6 +80,18 @@ def _salted(
     )
 
 
+def _tasks_needed(rows: DataFrame, key_hash: Column) -> Column:
+    """Over how many tasks to spread the rows of a key's bucket."""
+    spread = min(4 * shuffle_partitions(rows.sparkSession), _MAX_SPREAD)
+    bucket = F.pmod(key_hash, spread * _BUCKETS_PER_SHARE)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    share = max(sum(sizes.values()) // spread, 1)
+    hot = ", ".join(f"{at}L, {size // share}" for at, size in sizes.items() if size >= 2 * share)
+    if not hot:
+        return F.lit(1)
+    return F.coalesce(F.try_element_at(F.expr(f"map({hot})"), bucket), F.lit(1))
+
+
 def _origin(rows: DataFrame) -> Column:
     """A number that tells even exact copies apart, and that a retried task gives the same rows.
 

@@ -1,7 +1,8 @@
 """The Spark session of the command line, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -30,6 +31,19 @@ def open_session(app_name: str = "wardhouse") -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, use these values for the settings that the session leaves open."""
+    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
