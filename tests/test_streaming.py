@@ -1,18 +1,20 @@
 """Each stream ends with the batch result, although it is stopped and made to replay a batch."""
 
+import os
+import time
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, raw, rows, settings
+from tests.support import assert_same, raw, rows
 from wardhouse.crosscheck import statement
 from wardhouse.defaults import AS_OF, LABEL_SEED
 from wardhouse.registry.members import diabetes_codes
 from wardhouse.risk.features import extract_features
 from wardhouse.risk.model import train_on_mock_label
 from wardhouse.schema import ENCOUNTERS, PATIENTS
-from wardhouse.session import TUNING
 from wardhouse.sources.extract import open_extract, read_updates
 from wardhouse.streaming.alerts import ReadmissionAlerts
 from wardhouse.streaming.batches import arrivals
@@ -20,11 +22,7 @@ from wardhouse.streaming.counts import DailyVisits, QualityMonitor
 from wardhouse.streaming.loads import ObservationLoad, PatientUpdates
 from wardhouse.streaming.patients import RegistryEnrolment, RiskScores
 
-
-@pytest.fixture(autouse=True)
-def tuned_as_in_production(spark):
-    with settings(spark, TUNING):
-        yield
+A_YEAR_AGO = time.time() - 365 * 86_400
 
 
 @pytest.fixture
@@ -39,7 +37,10 @@ def folder(tmp_path):
 
 @pytest.fixture
 def run_with_a_crash(spark, tmp_path):
-    """Deliver the tables in two halves. The job dies after storing the first, before noting so."""
+    """Deliver the tables in two halves. The job dies after storing the first, before noting so.
+
+    The files of the second half are dated a year back, as if restored from an archive.
+    """
 
     def run(start, *tables):
         inboxes = {str(tmp_path / f"inbox{number}"): table for number, table in enumerate(tables)}
@@ -47,7 +48,10 @@ def run_with_a_crash(spark, tmp_path):
             streams = []
             for inbox, table in inboxes.items():
                 part = table.where(F.monotonically_increasing_id() % 2 == half)
-                part.write.mode("append").parquet(inbox)
+                part.write.parquet(f"{inbox}/{half}")
+                if not half:
+                    for path in Path(inbox, str(half)).iterdir():
+                        os.utime(path, (A_YEAR_AGO, A_YEAR_AGO))
                 streams.append(arrivals(spark, inbox, table.schema.toDDL()))
             start(*streams).awaitTermination()
             if half:
@@ -81,6 +85,7 @@ def test_daily_visits(spark, extract, odd_sql, folder, run_with_a_crash):
         GROUP BY ALL
     """)
     assert_same(job.read(), expected)
+    assert "RocksDB" in Path(folder, "progress", "offsets", "0").read_text()
 
 
 def test_quality_monitor(spark, odd_dir, odd_sql, folder, run_with_a_crash):

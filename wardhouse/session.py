@@ -1,4 +1,4 @@
-"""The Spark session of the command line, and running independent Spark jobs side by side."""
+"""The Spark session, its settings, and running independent Spark jobs side by side."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -12,23 +12,9 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Streams remember keys for good, so their state belongs on disk and not on the heap. The library
-# gives the same results without these settings.
-TUNING = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def open_session(app_name: str = "wardhouse") -> SparkSession:
-    """Get or start a session, and apply the `TUNING` that the cluster has not set otherwise."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
-    for key, value in TUNING.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return SparkSession.builder.appName(app_name).getOrCreate()
 
 
 @contextmanager

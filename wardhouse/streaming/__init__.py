@@ -5,5 +5,5 @@ Each job owns a folder with its table and its progress, and has `start(stream, i
 arrived and ends.
 
 Clinical rows come months late and none may be dropped, so there are no watermarks. The state grows
-with the keys seen: use the RocksDB state store, as the command line does.
+with the keys seen, and is kept in RocksDB unless the session names another state store.
 """

@@ -6,16 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardhouse.session import settings
 from wardhouse.sources.scratch import scratch_scope
 from wardhouse.sources.tables import SnapshotTable
 
+# Spark would ignore a file dated a week before the newest, as a moved or restored one may be.
+_ANY_FILE_AGE = "36500d"
+# Streams remember keys for good, so their state belongs on disk and not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arrivals(
     spark: SparkSession, inbox: str, schema: str, files_per_batch: int = 1_000
 ) -> DataFrame:
-    """The rows of the Parquet files that appear under `inbox`. A backlog is taken in portions."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.schema(schema).options(**options).parquet(inbox)
+    """The rows of the Parquet files that appear under `inbox`, however old the files are.
+
+    A backlog is taken in portions.
+    """
+    reader = spark.readStream.schema(schema).options(
+        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE
+    )
+    return reader.parquet(inbox)
 
 
 def resumable(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
@@ -34,7 +50,8 @@ def for_each_batch(
             apply(batch, batch_id)
 
     writer = resumable(stream, folder, interval).outputMode("update")
-    return writer.foreachBatch(apply_and_tidy).start()
+    with settings(stream.sparkSession, _STATE_ON_DISK):
+        return writer.foreachBatch(apply_and_tidy).start()
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
