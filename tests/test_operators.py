@@ -2,10 +2,10 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_HUGE, assert_same, rows, settings
+from tests.support import AS_IF_HUGE, assert_same, plan_of, rows, settings
 from wardhouse.operators.components import connected_components
 from wardhouse.operators.frames import small_frame
 from wardhouse.operators.intervals import enclosing
@@ -23,6 +23,21 @@ def largest_task_share(frame):
     return max(sizes) / sum(sizes)
 
 
+def largest_window_group(frame):
+    """The most rows that any window in the frame's plan has in one partition."""
+    spark, largest = frame.sparkSession, 0
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    nodes = [frame._jdf.queryExecution().analyzed()]
+    for node in nodes:
+        nodes += map(node.children().apply, range(node.children().size()))
+        if node.nodeName() == "Window":
+            keys = node.partitionSpec()
+            below = DataFrame(datasets.ofRows(spark._jsparkSession, node.child()), spark)
+            sizes = below.groupBy(*(keys.apply(at).name() for at in range(keys.size()))).count()
+            largest = max(largest, sizes.agg(F.max("count")).first()[0])
+    return largest
+
+
 @pytest.fixture
 def skewed(spark):
     """Of these rows, a third have the key 0 and a third have none."""
@@ -39,6 +54,14 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, how):
         assert_same(result, skewed.join(table, "key", how).select(*result.columns))
 
 
+@pytest.mark.parametrize("key_type", ["int", "decimal(12,2)", "double", "string"])
+def test_a_lookup_matches_keys_of_another_type_at_any_size(spark, skewed, key_type):
+    table = spark.range(100).select(F.col("id").cast(key_type).alias("key"))
+    small = rows(lookup(skewed, table, "key", "inner"))
+    with settings(spark, AS_IF_HUGE):
+        assert rows(lookup(skewed, table, "key", "inner")) == small != []
+
+
 def test_a_lookup_spreads_hot_and_null_keys(spark, skewed):
     table = spark.range(3000).withColumnRenamed("id", "key")
     with settings(spark, AS_IF_HUGE | UNCOALESCED | {"spark.sql.shuffle.partitions": "32"}):
@@ -79,26 +102,27 @@ def test_a_ranking_is_carried_across_range_partitions(spark):
         assert largest_task_share(ranked) < 0.6
 
 
-@pytest.mark.parametrize("chunk_rows", [50_000, 40], ids=["plain", "crowded"])
-def test_row_numbers_are_gapless_and_depend_on_the_rows_alone(spark, chunk_rows):
+def test_row_numbers_are_gapless_and_depend_on_the_rows_alone(spark):
     records = [("copy", 1.0)] * 400 + [(None, None)] * 3 + [(None, 2.0), ("k1", None)]
     records += [("hot", float(n)) for n in range(300)] + [(f"k{n % 90}", 0.5) for n in range(200)]
-    reordered = random.Random(1).sample(records, len(records))
-    first, second = (
-        number_rows(frame, "n", ["key"], chunk_rows)
-        for frame in (
-            small_frame(spark, records, "key string, value double"),
-            small_frame(spark, reordered, "key string, value double").repartition(5),
-        )
-    )
-    assert_same(first.select("n"), [(n,) for n in range(1, len(records) + 1)])
-    assert_same(first.drop("n"), records)
-    assert_same(second, first)
+    period, schema = F.zeroifnull(F.length("key")), "key string, value double"
+    plain = number_rows(small_frame(spark, records, schema), "n", period, ["key"])
+    assert_same(plain.select("n"), [(n,) for n in range(1, len(records) + 1)])
+    assert_same(plain.drop("n"), records)
+    periods = [len(key or "") for _, key, _ in sorted(rows(plain))]
+    assert periods == sorted(periods)
+    assert "hashpartitioning" not in plan_of(plain)
+
+    reordered = small_frame(spark, random.Random(1).sample(records, len(records)), schema)
+    for tasks, chunk_rows in (("8", 40), ("40", 7)):
+        with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+            crowded = number_rows(reordered.repartition(5), "n", period, ["key"], chunk_rows)
+            assert_same(crowded, plain)
 
 
 def test_numbering_spreads_a_large_group_of_copies(spark):
     copies = spark.range(4000).select(F.lit("same").alias("key"))
-    assert largest_task_share(number_rows(copies, "n", ["key"], chunk_rows=50)) < 0.3
+    assert largest_task_share(number_rows(copies, "n", F.lit(0), ["key"], chunk_rows=50)) < 0.3
 
 
 def test_repeated_rows_are_counted_across_chunks(spark):
@@ -127,6 +151,21 @@ def test_enclosing_intervals_equal_all_pairs(spark):
     assert_same(result, expected)
 
 
+@pytest.mark.parametrize("step", [1, 1_500], ids=["dense", "over the years"])
+def test_no_window_holds_many_of_a_busy_keys_points(spark, step):
+    border, years = 1_610_612_736, 5 * 365 * 86_400
+    intervals = [("a", border - years, border + years, 1, 2), ("a", border - 9, border + 9, 1, 1)]
+    at = (F.col("id") * step + border).alias("at")
+    result = enclosing(
+        spark.range(-100_000, 100_000).select(F.lit("a").alias("key"), at),
+        small_frame(spark, intervals, "key string, first long, last long, weight int, label int"),
+    )
+    in_both = 2 * (9 // step) + 1
+    counts = result.groupBy("weight", "label").count()
+    assert_same(counts, [(1, 2, 200_000 - in_both), (2, 1, in_both)])
+    assert largest_window_group(result) < 0.03 * 200_000
+
+
 def test_components_follow_a_long_chain_a_star_and_a_ring(spark):
     chain, star, ring = range(300), range(1000, 1200), range(2000, 2005)
     edges = [*zip(chain, chain[1:]), *((star[-1], leaf) for leaf in star[:-1])]

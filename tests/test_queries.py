@@ -5,10 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import AS_IF_HUGE, Crosscheck, assert_same, plan_of, settings
+from tests.support import AS_IF_HUGE, Crosscheck, assert_same, plan_of, raw, settings
 from wardhouse.cli import named_queries
 from wardhouse.crosscheck import statement, statement_files
 from wardhouse.errors import TrainingError
+from wardhouse.reports.measurements import latest_two_readings
+from wardhouse.schema import OBSERVATIONS
 
 QUERIES = named_queries()
 STATED = sorted(QUERIES.keys() & statement_files().keys())
@@ -94,3 +96,16 @@ def test_the_choice_of_lab_test_reaches_the_scan(spark, sample_dir):
 )
 def test_top_rows_are_picked_before_the_shuffle(spark, odd_dir, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(QUERIES[query](spark, odd_dir)))
+
+
+def test_latest_readings_are_shuffled_once(spark, sample_dir):
+    assert plan_of(QUERIES["latest_observations"](spark, sample_dir)).count("Exchange") == 1
+
+
+def test_a_hot_series_is_collapsed_before_it_meets_in_one_task(spark):
+    reading = {"patient": "p", "code": "c", "obs_type": "numeric"}
+    values = [("2024-01-03", "1"), ("2024-01-03", "2"), ("2024-01-02", "3"), ("2024-01-01", "4")]
+    copies = [reading | {"obs_time": time, "obs_value": value} for time, value in values] * 50
+    latest = latest_two_readings(raw(spark, OBSERVATIONS, *copies))
+    assert plan_of(latest).count("Exchange") == 2
+    assert_same(latest.select("latest_value", "previous_value"), [(2.0, 3.0)])

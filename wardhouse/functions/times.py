@@ -62,6 +62,11 @@ def key_year(column: str) -> Column:
     return (F.col(column) / 10_000).cast("int")
 
 
+def key_month(column: str) -> Column:
+    """The month of a date key as yyyyMM, kept within the readable years. Null is the first."""
+    return F.least(F.greatest((F.col(column) / 100).cast("int"), F.lit(167801)), F.lit(226112))
+
+
 def days_old(birth_date: Column, as_of: date | Column) -> Column:
     """Whole days since birth. The risk model divides these by `DAYS_PER_YEAR`."""
     return F.datediff(F.lit(as_of), birth_date)

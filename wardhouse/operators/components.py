@@ -6,6 +6,8 @@ passes, and finished components drop out (Bögeholz, Brand and Todor, "In-databa
 component analysis", ICDE 2020).
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +15,22 @@ from wardhouse.operators.joins import lookup
 from wardhouse.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, few: int = 0
+) -> DataFrame:
     """Label the nodes of the undirected edges (a, b), whose ends differ and are not null.
 
-    Returns (node, component), where `component` is one of the component's nodes.
+    Returns (node, component), where `component` is one of the component's nodes. Most passes go to
+    the last handful of edges. `finish`, if given, labels what is left once that is `few` or less.
     """
     edges = materialize(edges.select("a", "b"))
     passes = []
-    while not passes or not edges.isEmpty():
+    while not passes or edges.count() > (few if finish else 0):
         merges = materialize(_merges(edges, seed=len(passes)))
         edges = materialize(_contract(edges, merges))
         passes.append(merges)
+    if finish:
+        passes.append(materialize(finish(edges)))
 
     labels = passes.pop()
     for merges in reversed(passes):

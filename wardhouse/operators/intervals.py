@@ -5,7 +5,7 @@ key's rows. This operator uses the idea of a centred interval tree instead. Cut
 aligned blocks of 1, 2, 4, ... units. Split at the coarsest border that it crosses, an interval is
 the tail of one block plus the head of the next. Among the tails of a block, those that enclose a
 point are the ones that begin at or before it, so a running aggregate finds them; heads mirror this.
-Each interval makes two rows, and each point one row per block size that its key's intervals use.
+Each interval makes two rows, and each point one row per block size at which it is enclosed.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from wardhouse.operators.frames import named
 from wardhouse.operators.joins import lookup, materialize_unless_small
+from wardhouse.sources.scratch import materialize
 
 # Added to positions to make them positive. In seconds that reaches back to the year 1426.
 _ORIGIN = 2**34
+_CELL = ["key", "level", "block"]
+# A window spans 4,096 edges or stretches of the tier below. Three tiers cover all positions.
+_STRETCH_BITS, _TIERS = 12, 3
 
 
 def enclosing(points: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -25,26 +29,31 @@ def enclosing(points: DataFrame, intervals: DataFrame) -> DataFrame:
     integer ends that are both included and `first <= last`. Returns (key, at, weight, label) for
     the points that lie in at least one interval of their key.
     """
-    cell = ["key", "level", "block"]
-    # One row per edge bounds a cell's window by the block's width, however many intervals pile up.
-    halves = materialize_unless_small(
-        _halves(intervals)
-        .groupBy(*cell, "edge")
-        .agg(F.sum("weight").alias("weight"), F.min("label").alias("label"))
-    )
-    so_far = Window.partitionBy(*cell).orderBy("edge")
-    return (
-        halves.unionByName(_probes(points, halves), allowMissingColumns=True)
-        .select(
-            "key",
-            "at",
-            F.sum("weight").over(so_far).alias("weight"),
-            F.min("label").over(so_far).alias("label"),
-        )
-        .where(F.col("at").isNotNull() & F.col("weight").isNotNull())
-        .groupBy("key", "at")
-        .agg(F.sum("weight").alias("weight"), F.min("label").alias("label"))
-    )
+    # One row per edge bounds a window by its width, however many intervals pile up.
+    halves = materialize_unless_small(_totals(_halves(intervals), *_CELL, "edge"))
+    rows = halves.unionByName(materialize(_probes(points, halves)), allowMissingColumns=True)
+    return _totals(_running(rows, _TIERS, 0).where(F.col("at").isNotNull()), "key", "at")
+
+
+def _totals(rows: DataFrame, *by: Column | str) -> DataFrame:
+    return rows.groupBy(*by).agg(F.sum("weight").alias("weight"), F.min("label").alias("label"))
+
+
+def _running(rows: DataFrame, tiers: int, reach: int) -> DataFrame:
+    """Turn weight and label into those of the cell's rows up to each row's edge plus `reach`.
+
+    A cell may span years, so each window covers one stretch and the earlier ones are carried in.
+    """
+    cut = rows.withColumn("stretch", F.shiftright("edge", _STRETCH_BITS))
+    in_stretch = Window.partitionBy(*_CELL, "stretch").orderBy("edge")
+    so_far = in_stretch.rangeBetween(Window.unboundedPreceding, reach)
+    weight, label = F.zeroifnull(F.sum("weight").over(so_far)), F.min("label").over(so_far)
+    if tiers > 1:
+        stretches = _totals(cut, *_CELL, F.col("stretch").alias("edge"))
+        carried = _running(stretches, tiers - 1, -1).toDF(*_CELL, "stretch", "earlier", "least")
+        cut = cut.join(carried, [*_CELL, "stretch"])
+        weight, label = weight + F.col("earlier"), F.least(label, "least")
+    return cut.withColumns({"weight": weight, "label": label}).select(*rows.columns)
 
 
 def _halves(intervals: DataFrame) -> DataFrame:
@@ -61,10 +70,13 @@ def _halves(intervals: DataFrame) -> DataFrame:
 
 
 def _probes(points: DataFrame, halves: DataFrame) -> DataFrame:
+    """Each point in those cells in which some interval encloses it."""
+    cells = materialize_unless_small(halves.groupBy(*_CELL).agg(F.min("edge").alias("first_edge")))
     # A set of levels has at most one element per bit.
-    levels = halves.groupBy("key").agg(F.collect_set("level").alias("levels"))
+    levels = cells.groupBy("key").agg(F.collect_set("level").alias("levels"))
     probes = lookup(points, levels, "key", "inner").withColumn("level", F.explode("levels"))
-    return probes.select("key", "level", *_place(F.col("at") + _ORIGIN), "at")
+    placed = probes.select("key", "level", *_place(F.col("at") + _ORIGIN), "at")
+    return lookup(placed, cells, _CELL, "inner").where("edge >= first_edge").drop("first_edge")
 
 
 def _place(position: Column) -> list[Column]:

@@ -15,6 +15,7 @@ from wardhouse.sources.scratch import materialize
 
 # Bounds both the number of salted buckets and the copies made of their partner rows.
 _MAX_SPREAD = 1_000
+_SHARES_PER_TASK = 4
 _BUCKETS_PER_SHARE = 16
 _SALT = "_salt"
 _SCAN_STEPS = {"LogicalRelation", "LocalRelation", "Project", "Filter", "Generate", "Union"}
@@ -65,6 +66,14 @@ def lookup(
     return joined.drop(_SALT, *renamed.values())
 
 
+def hot_rows(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for all rows of the keys that would fill a task, and for few others.
+
+    It takes one pass over the keys. If none is hot, it folds to false, and so does its branch.
+    """
+    return _tasks_needed(rows, F.xxhash64(*keys)) > _SHARES_PER_TASK
+
+
 def _salted(
     rows: DataFrame, table: DataFrame, keys: list[str], keys_from: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -82,7 +91,7 @@ def _salted(
 
 def _tasks_needed(rows: DataFrame, key_hash: Column) -> Column:
     """Over how many tasks to spread the rows of a key's bucket."""
-    spread = min(4 * shuffle_partitions(rows.sparkSession), _MAX_SPREAD)
+    spread = min(_SHARES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SPREAD)
     bucket = F.pmod(key_hash, spread * _BUCKETS_PER_SHARE)
     sizes = dict(rows.groupBy(bucket).count().collect())
     share = max(sum(sizes.values()) // spread, 1)

@@ -7,6 +7,7 @@ from wardhouse.functions.numbers import deviation
 from wardhouse.functions.text import distinct_sketch
 from wardhouse.functions.times import day, instant
 from wardhouse.operators.frames import keep_filled, named
+from wardhouse.operators.joins import hot_rows
 from wardhouse.sources.tables import SnapshotTable
 from wardhouse.star.events import readings
 
@@ -36,20 +37,23 @@ def latest_two_readings(observations: DataFrame) -> DataFrame:
     """The latest and the previous reading per patient, code and unit.
 
     Readings at one instant count as one, with the greatest number. Each task trims a series to two
-    rows before the window's shuffle, so a long series never gathers in one place.
+    instants before the one shuffle. Only a hot series, which might hold any number of copies at
+    those instants, is collapsed beforehand.
     """
     series = ["patient_id", "code", "units"]
     timed = readings(observations).dropna(subset="patient_id").withColumn("at", instant("obs_time"))
+    timed = keep_filled(timed, "at").select(*series, "at", "value")
+    is_hot = hot_rows(observations.withColumnRenamed("patient", "patient_id"), series)
+    collapsed = timed.where(is_hot).groupBy(*series, "at").agg(F.max("value").alias("value"))
     picks = []
     for name, place in (("latest", 1), ("previous", 2)):
         is_it = F.col("place") == place
         picks.append(F.timestamp_seconds(F.max(F.when(is_it, F.col("at")))).alias(f"{name}_at"))
         picks.append(F.max(F.when(is_it, F.col("value"))).alias(f"{name}_value"))
     return (
-        keep_filled(timed, "at")
-        .groupBy(*series, "at")
-        .agg(F.max("value").alias("value"))
-        .withColumn("place", F.row_number().over(Window.partitionBy(*series).orderBy(F.desc("at"))))
+        timed.where(~is_hot)
+        .unionByName(collapsed)
+        .withColumn("place", F.dense_rank().over(Window.partitionBy(*series).orderBy(F.desc("at"))))
         .where(F.col("place") <= 2)
         .groupBy(*series)
         .agg(*picks)
