@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, raw, rows, updates
-from wardhouse.plans.merges import PatientStore, PatientTotals, VisitStore
+from wardhouse.plans.merges import PatientStore, PatientTotals, VisitLedger, VisitStore
 from wardhouse.schema import ENCOUNTERS, PATIENTS
 from wardhouse.sources.extract import open_extract, read_updates
 from wardhouse.sources.versions import Versions
@@ -21,8 +21,8 @@ def delivered(update_id, day, record):
 
 
 @pytest.fixture
-def visits(spark, tmp_path):
-    store = VisitStore(spark, str(tmp_path))
+def visits(request, spark, tmp_path):
+    store = getattr(request, "param", VisitStore)(spark, str(tmp_path))
     history = [visit("e1", "p1", 2019, "10"), visit("e2", "p2", 2020, "5")]
     store.load(raw(spark, ENCOUNTERS, *history, visit("e2", "p2", 2021, "7")))
     return store
@@ -72,6 +72,7 @@ def test_a_stop_during_a_merge_loses_no_rows(visits, correction, monkeypatch):
     assert rows(visits.read().select("encounter_id", "update_id")) == [("e1", None), ("e2", 1)]
 
 
+@pytest.mark.parametrize("visits", [VisitStore, VisitLedger], indirect=True)
 def test_totals_follow_the_changes_once_and_never_reread_history(
     spark, visits, correction, tmp_path, monkeypatch
 ):
@@ -83,12 +84,24 @@ def test_totals_follow_the_changes_once_and_never_reread_history(
     late_batch = updates(spark, ENCOUNTERS, delivered(2, 29, stale), delivered(3, 29, new))
     for batch in (correction, late_batch, correction):
         visits.merge(batch)
-    monkeypatch.setattr(visits.table, "read", None)
+    read = visits.table.read
+    monkeypatch.setattr(visits.table, "read", lambda among, version: read(among, version))
     for _ in range(2):
         totals.catch_up()
         assert rows(totals.read()) == [("p1", 2, Decimal(9)), ("p3", 1, Decimal(0))]
 
 
+@pytest.mark.parametrize("visits", [VisitLedger], indirect=True)
+def test_a_ledger_writes_only_the_corrected_visits(spark, visits, correction):
+    history = visits.table.versions.current().folders["0"]
+    for _ in range(2):
+        visits.merge(correction)
+    kept, added = visits.table.versions.current().folders.values()
+    assert kept == history
+    assert spark.read.parquet(visits.table.versions.path(added)).count() == 1
+
+
+@pytest.mark.parametrize("visits", [VisitStore, VisitLedger], indirect=True)
 def test_totals_start_over_after_a_full_load(spark, visits, tmp_path):
     totals = PatientTotals(spark, str(tmp_path), visits)
     totals.catch_up()

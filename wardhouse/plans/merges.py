@@ -4,6 +4,8 @@ Every stored row remembers the update that it came from, and an update is only a
 one. So batches may come late, in any order or twice, and the tables end up the same.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,15 @@ from wardhouse.functions.numbers import COST_SUM, cost_sum
 from wardhouse.functions.times import key_year
 from wardhouse.operators.frames import named
 from wardhouse.operators.joins import lookup, materialize_unless_small
-from wardhouse.schema import DIM_PATIENTS, ENCOUNTERS, FACT_ENCOUNTERS, PATIENTS, Feed, ddl
+from wardhouse.schema import (
+    DIM_PATIENTS,
+    ENCOUNTERS,
+    FACT_ENCOUNTERS,
+    PATIENTS,
+    TABLE_OF_FEED,
+    Feed,
+    ddl,
+)
 from wardhouse.sources.extract import open_extract, read_updates
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.tables import KeyedTable, YearlyTable
@@ -24,31 +34,51 @@ _TOTALS_SCHEMA = (
 )
 
 
-class PatientStore:
-    """The stored patient dimension, without scores."""
+class _KeyedStore:
+    """Some columns of a feed's table, stored by id. A merge writes the changed ids only."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        unscored = tuple(field for field in DIM_PATIENTS.fields if field.name != "risk_score")
-        schema = f"{ddl(unscored)}, {_RECENCY_SCHEMA}"
-        self.table = KeyedTable(spark, f"{folder}/patients", schema, ["patient_id"])
-        self.set_aside = _set_aside_table(spark, folder, PATIENTS)
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, feed: Feed, columns: Collection[str]
+    ):
+        self._feed, self._key = feed, TABLE_OF_FEED[feed].key
+        fields = tuple(field for field in TABLE_OF_FEED[feed].fields if field.name in columns)
+        schema = f"{ddl(fields)}, {_RECENCY_SCHEMA}"
+        self.table = KeyedTable(spark, f"{folder}/{name}", schema, [self._key])
+        self.set_aside = _set_aside_table(spark, folder, feed)
 
-    def load(self, raw_patients: DataFrame) -> None:
+    def load(self, raw: DataFrame) -> None:
         """Start over from a full extract."""
-        self.table.replace(_never_updated(convert(raw_patients, PATIENTS)))
+        self.table.replace(_never_updated(convert(raw, self._feed)))
 
     def merge(self, updates: DataFrame) -> None:
         """Let each id's latest update replace all its rows. Updates without an id are set aside."""
         _set_aside(updates, self.set_aside)
-        winners = materialize_unless_small(latest_updates(updates, PATIENTS))
-        stored = self.table.read(among=winners.select("patient_id"))
-        self.table.merge(newer_than_stored(winners, stored, "patient_id"))
+        winners = latest_updates(updates, self._feed).select(*self.table.columns)
+        winners = materialize_unless_small(winners)
+        stored = self.table.read(among=winners.select(self._key))
+        self.table.merge(newer_than_stored(winners, stored, self._key))
 
     def read(self) -> DataFrame:
-        """The dimension with each row's `update_id`, which is null if it was never updated."""
+        """The rows with their `update_id`, which is null if they were never updated."""
         return self.table.read().drop("extract_date")
 
 
+class PatientStore(_KeyedStore):
+    """The stored patient dimension, without scores."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        unscored = set(DIM_PATIENTS.columns) - {"risk_score"}
+        super().__init__(spark, folder, "patients", PATIENTS, unscored)
+
+
+class VisitLedger(_KeyedStore):
+    """Each visit's patient and cost: what totals need to take a corrected visit back."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        columns = ("encounter_id", "patient_id", "total_cost")
+        super().__init__(spark, folder, "visit_ledger", ENCOUNTERS, columns)
+
+
 class VisitStore:
     """The stored visit fact, one folder per start year."""
 
@@ -89,9 +119,13 @@ class VisitStore:
 
 
 class PatientTotals:
-    """Each patient's visit count and cost, following the changes of a `VisitStore`."""
+    """Each patient's visit count and cost, following the changes of stored visits.
+
+    A `VisitLedger` is enough, and rewrites nothing. Where the whole fact is kept anyway, in a
+    `VisitStore`, the totals can follow that.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, visits: VisitStore):
+    def __init__(self, spark: SparkSession, folder: str, visits: VisitLedger | VisitStore):
         self.table = KeyedTable(spark, f"{folder}/patient_totals", _TOTALS_SCHEMA, ["patient_id"])
         self._visits = visits.table
 

@@ -40,6 +40,31 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def files_at(spark: SparkSession, path: str) -> list[str]:
+    """The file at `path`, or else the files that Spark would read in that folder."""
+    file_system, target = resolve(spark, path)
+    if file_system.getFileStatus(target).isFile():
+        return [path]
+    return [f"{path}/{name}" for name in names_in(spark, path) if not name.startswith(("_", "."))]
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, target = resolve(spark, folder)
+    return file_system.getContentSummary(target).getLength()
+
+
+def read_start(spark: SparkSession, path: str, count: int) -> bytes:
+    """Up to `count` bytes from the start of a file, decompressed if its name calls for that."""
+    file_system, target = resolve(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(file_system.getConf()).getCodec(target)
+    stream = file_system.open(target)
+    try:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, target = resolve(spark, path)
     stream = file_system.open(target)

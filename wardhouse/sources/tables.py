@@ -10,10 +10,12 @@ from pyspark.sql.types import StructType
 from wardhouse.functions.times import key_year
 from wardhouse.operators.frames import small_frame, union_all
 from wardhouse.operators.joins import lookup, materialize_unless_small
+from wardhouse.session import shuffle_partitions
 from wardhouse.sources import files
 from wardhouse.sources.versions import Version, Versions
 
 YEAR_COLUMN = "stored_year"
+BUCKET_COLUMN = "stored_bucket"
 
 
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
@@ -23,6 +25,13 @@ def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> Data
     return spark.read.schema(schema).parquet(*paths).select(*StructType.fromDDL(schema).names)
 
 
+def partitions_in(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """The subfolder of each value of a partition column under `path`."""
+    prefix = f"{column}="
+    names = (name for name in files.names_in(spark, path) if name.startswith(prefix))
+    return {name.removeprefix(prefix): name for name in names}
+
+
 class StoredTable:
     """A table with a declared schema under a versioned root folder."""
 
@@ -60,8 +69,11 @@ class SnapshotTable(StoredTable):
 class KeyedTable(StoredTable):
     """A table into which changed keys are merged at a cost that follows the change, not the table.
 
-    A merge only writes its own rows. Reading hides the older rows of every key that a later merge
-    brought again, and after `max_merges` merges the table is rewritten without them.
+    Rows lie in one folder per hash bucket of the first key column, as many buckets as there were
+    shuffle partitions at the last full load. A merge only writes its own rows, and reading hides
+    the older rows of every key that a later merge brought again. When more than `max_merges` have
+    piled up, the recent ones are folded into one. An older one joins them only once they outweigh
+    it, so the bulk of the table is seldom rewritten.
     """
 
     def __init__(
@@ -71,45 +83,92 @@ class KeyedTable(StoredTable):
         self.key = key
         self.max_merges = max_merges
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `among`, distinct values of some key columns, only theirs.
+    def read(self, among: DataFrame | None = None, version: Version | None = None) -> DataFrame:
+        """The current rows; with `among`, distinct values of leading key columns, only theirs.
 
-        Narrowing comes first, so reading the keys of one batch does not shuffle the whole table.
+        Then only the buckets of those keys are scanned.
         """
-        return self._rows(self.versions.current(), among)
+        version = version or self.versions.current()
+        layers = self._layers(version.folders.values())
+        if among is not None and version.folders:
+            touched = among.select(self._bucket(version.notes["buckets"])).distinct().collect()
+            scanned = layers.where(F.col(BUCKET_COLUMN).isin([bucket for (bucket,) in touched]))
+            wanted = lookup(scanned, among, among.columns, "left_semi", nulls_match=True)
+            layers = materialize_unless_small(wanted)
+        rows = self._uppermost(layers) if len(version.folders) > 1 else layers
+        return rows.select(*self.columns)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        self._commit(self.versions.current(), {}, rows, notes)
+        previous, buckets = self.versions.current(), shuffle_partitions(self.spark)
+        folder = self._write_buckets(rows, buckets)
+        self._commit(previous, [folder], buckets=buckets, merged=None, **notes)
 
     def merge(self, rows: DataFrame, **notes: Any) -> None:
-        """Let `rows` take the place of all stored rows with their keys. Nulls in a key match."""
-        previous = self.versions.current()
-        self._commit(previous, previous.folders, rows, notes)
-        if len(previous.folders) >= self.max_merges:
-            self.compact()
+        """Let `rows` take the place of all stored rows with their keys. Nulls in a key match.
 
-    def compact(self) -> None:
-        """Rewrite the table so that reading it is a plain scan again."""
+        Without rows and notes, nothing is committed.
+        """
+        previous = self.versions.current()
+        buckets = previous.notes.get("buckets") or shuffle_partitions(self.spark)
+        merged = [self._write_buckets(rows, buckets)]
+        if not partitions_in(self.spark, self.versions.path(*merged), BUCKET_COLUMN):
+            self.versions.discard_own([merged.pop()])
+        folders = [*previous.folders.values(), *merged]
+        if merged or notes:
+            self._commit(previous, folders, buckets=buckets, merged=merged, **notes)
+        if len(folders) > self.max_merges:
+            sizes = [files.total_bytes(self.spark, self.versions.path(part)) for part in folders]
+            outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+            self.compact(keep=next(outweighed, len(folders) - 2))
+
+    def compact(self, keep: int = 0) -> None:
+        """Fold all merges but the oldest `keep` into one. With 0, reading is a plain scan again."""
         current = self.versions.current()
-        if len(current.folders) > 1:
-            self._commit(current, {}, self._rows(current), {})
-
-    def _commit(self, previous: Version, kept: dict, rows: DataFrame, notes: dict) -> None:
-        folder = self._write(rows.select(*self.columns))
-        self.versions.commit(previous, kept | {str(len(kept)): folder}, **notes)
-
-    def _rows(self, version: Version, among: DataFrame | None = None) -> DataFrame:
-        parts = [self._read([folder]) for folder in version.folders.values()] or [self._read([])]
-        rows = union_all(part.withColumn("_merge", F.lit(n)) for n, part in enumerate(parts))
-        if among is not None:
-            wanted = lookup(rows, among, among.columns, "left_semi", nulls_match=True)
-            rows = materialize_unless_small(wanted)
-        if len(parts) > 1:
-            merged = rows.where(F.col("_merge") > 0)
-            latest = merged.groupBy(*self.key).agg(F.max("_merge").alias("_latest"))
-            is_current = F.col("_merge") == F.zeroifnull("_latest")
-            rows = lookup(rows, latest, self.key, nulls_match=True).where(is_current)
-        return rows.select(*self.columns)
+        folders = list(current.folders.values())
+        if len(folders) > keep + 1:
+            rows = self._uppermost(self._layers(folders[keep:]))
+            folded = self._write_buckets(rows, current.notes["buckets"])
+            self._commit(current, [*folders[:keep], folded], merged=[])
+
+    def changes(self, after: int, until: int) -> DataFrame | None:
+        """The signed rows that lead from one version to a later one; None if they are not known."""
+        if not after:
+            return None
+        first, *later = map(self.versions.get, range(after, until + 1))
+        if any(version.notes["merged"] is None for version in later):
+            return None
+        merged = [folder for version in later for folder in version.notes["merged"]]
+        needed = map(self.versions.path, [*first.folders.values(), *merged])
+        if not all(files.exists(self.spark, path) for path in needed):
+            return None
+        added = materialize_unless_small(self._uppermost(self._layers(merged)).select(self.columns))
+        removed = self.read(added.select(*self.key).distinct(), first)
+        return added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
+
+    def _bucket(self, buckets: int) -> Column:
+        field = StructType.fromDDL(self.schema)[self.key[0]]
+        return F.pmod(F.xxhash64(F.col(field.name).cast(field.dataType)), buckets).cast("int")
+
+    def _write_buckets(self, rows: DataFrame, buckets: int) -> str:
+        # Rebalancing gathers each bucket into few files, and splits one that a hot key overfills.
+        placed = rows.select(*self.columns, self._bucket(buckets).alias(BUCKET_COLUMN))
+        return self._write(placed.hint("rebalance", BUCKET_COLUMN), [BUCKET_COLUMN])
+
+    def _commit(self, previous: Version, folders: list[str], **notes: Any) -> None:
+        self.versions.commit(previous, {str(at): part for at, part in enumerate(folders)}, **notes)
+
+    def _layers(self, folders: Iterable[str]) -> DataFrame:
+        """The rows of these merges, with their bucket and the number of their merge."""
+        schema = f"{self.schema}, {BUCKET_COLUMN} int"
+        paths = [[self.versions.path(folder)] for folder in folders] or [[]]
+        parts = (read_folders(self.spark, path, schema) for path in paths)
+        return union_all(part.withColumn("_merge", F.lit(at)) for at, part in enumerate(parts))
+
+    def _uppermost(self, layers: DataFrame) -> DataFrame:
+        merged = layers.where(F.col("_merge") > 0)
+        latest = merged.groupBy(*self.key).agg(F.max("_merge").alias("_latest"))
+        is_current = F.col("_merge") == F.zeroifnull("_latest")
+        return lookup(layers, latest, self.key, nulls_match=True).where(is_current)
 
 
 class YearlyTable(StoredTable):
@@ -162,6 +221,5 @@ class YearlyTable(StoredTable):
 
     def _write_parts(self, rows: DataFrame, part: Column) -> dict[str, str]:
         folder = self._write(rows.withColumn(YEAR_COLUMN, part), [YEAR_COLUMN])
-        names = files.names_in(self.spark, self.versions.path(folder))
-        prefix = f"{YEAR_COLUMN}="
-        return {n.removeprefix(prefix): f"{folder}/{n}" for n in names if n.startswith(prefix)}
+        parts = partitions_in(self.spark, self.versions.path(folder), YEAR_COLUMN)
+        return {part: f"{folder}/{name}" for part, name in parts.items()}

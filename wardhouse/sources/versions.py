@@ -10,6 +10,7 @@ numbered record then says which folders are current:
 
 import json
 import time
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 from typing import Any
@@ -87,9 +88,15 @@ class Versions:
 
     def discard_own_unused(self) -> None:
         """Delete the folders that this very object made and that are no longer in force."""
-        for folder in set(self._own_folders) - self._used(keep=1):
+        self.discard_own(set(self._own_folders) - self._used(keep=1))
+
+    def discard_own(self, folders: Iterable[str] | None = None) -> None:
+        """Delete the folders that this very object made, or those of them among `folders`."""
+        own = set(self._own_folders)
+        for folder in own if folders is None else own.intersection(folders):
             file_system, path = files.resolve(self._spark, self.path(folder))
             file_system.delete(path, True)
+            self._own_folders.remove(folder)
 
     def _used(self, keep: int) -> set[str]:
         """The data folders of which the last versions use the whole or a subfolder."""

@@ -1,7 +1,8 @@
 """Streams that keep one running summary per patient.
 
 The summary is a streaming aggregate, so a busy patient's rows are combined before the shuffle. Only
-the patients that a batch changed are looked up among the registrations and written.
+the patients that a batch changed are looked up, in their own buckets of the registrations, and
+written.
 """
 
 from datetime import date
@@ -16,7 +17,7 @@ from wardhouse.registry.members import onsets
 from wardhouse.risk.features import visit_totals, with_age
 from wardhouse.risk.model import with_scores
 from wardhouse.schema import ENCOUNTERS, PATIENTS
-from wardhouse.sources.scratch import materialize
+from wardhouse.sources.scratch import materialize, scratch_folder
 from wardhouse.sources.tables import KeyedTable
 from wardhouse.star.rows import convert
 from wardhouse.streaming.batches import for_each_batch
@@ -36,14 +37,13 @@ class RiskScores:
         self._table = _patient_table(patients.sparkSession, folder, schema)
 
     def start(self, encounters: DataFrame, interval: str | None = None) -> StreamingQuery:
-        ages = materialize(self._ages)
+        ages = _by_patient(self._ages)
         if not self._table.exists():
             no_visits = {"total_cost": F.lit(0), "encounter_count": F.lit(0).cast("bigint")}
-            self._table.replace(self._scored(ages.withColumns(no_visits)))
+            self._table.replace(self._scored(ages.read().withColumns(no_visits)))
 
         def rescore(totals: DataFrame, _: int) -> None:
-            changed = lookup(ages, materialize(totals), "patient_id", "inner")
-            self._table.merge(self._scored(changed))
+            self._table.merge(self._scored(_registered(totals, ages)))
 
         totals = visit_totals(convert(encounters, ENCOUNTERS))
         return for_each_batch(totals, self._folder, interval, rescore)
@@ -70,20 +70,36 @@ class RegistryEnrolment:
         self._table = _patient_table(patients.sparkSession, folder, schema)
 
     def start(self, conditions: DataFrame, interval: str | None = None) -> StreamingQuery:
+        patient_ids = _by_patient(self._patient_ids)
+
+        def enrol(enrolments: DataFrame, _: int) -> None:
+            self._table.merge(_registered(enrolments, patient_ids).distinct())
+
         # A patient's set cannot outgrow the list of qualifying codes.
         enrolments = (
             conditions.join(materialize(self._codes), "code", "left_semi")
             .groupBy(F.col("patient").alias("patient_id"))
             .agg(*onsets(), F.size(F.collect_set("code")).cast("bigint").alias("codes"))
         )
-        return for_each_batch(enrolments, self._folder, interval, self._enrol)
+        return for_each_batch(enrolments, self._folder, interval, enrol)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _enrol(self, enrolments: DataFrame, _: int) -> None:
-        registered = lookup(self._patient_ids, materialize(enrolments), "patient_id", "inner")
-        self._table.merge(registered.distinct())
+
+def _by_patient(rows: DataFrame) -> KeyedTable:
+    """Registrations laid out so that a batch can read those of its own patients."""
+    spark = rows.sparkSession
+    table = _patient_table(spark, scratch_folder(spark, "registrations"), rows.schema.toDDL())
+    table.replace(rows)
+    return table
+
+
+def _registered(summaries: DataFrame, registrations: KeyedTable) -> DataFrame:
+    """The registrations of the batch's patients, each with its patient's summary."""
+    changed = materialize(summaries)
+    own = registrations.read(among=changed.select("patient_id"))
+    return lookup(own, changed, "patient_id", "inner")
 
 
 def _patient_table(spark: SparkSession, folder: str, schema: str) -> KeyedTable:
