@@ -96,6 +96,20 @@ class Crosscheck:
                 self.connection.execute(update, [["", *MISSING_VALUE_WORDS]])
         return self
 
+    def with_updates(self) -> "Crosscheck":
+        """Merge the three update tables into the feeds."""
+        for feed, updates in UPDATE_TABLES.items():
+            key = "id" if "id" in feed.columns else "update_id"
+            if key == "id":
+                updated = f"id IN (SELECT id FROM {updates})"
+                self.connection.execute(f"DELETE FROM {feed.name} WHERE {updated}")
+            self.connection.execute(
+                f"INSERT INTO {feed.name} SELECT {', '.join(feed.columns)} FROM {updates} "
+                f"WHERE {key} IS NOT NULL QUALIFY row_number() OVER "
+                f"(PARTITION BY {key} ORDER BY extract_date DESC, update_id DESC) = 1"
+            )
+        return self
+
     def accepted_only(self) -> "Crosscheck":
         """Keep the rows that the screening accepts."""
         self.connection.sql(crosscheck.statement("screened_rows")).create("screened")

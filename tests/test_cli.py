@@ -36,6 +36,8 @@ def test_the_steps_run_one_by_one_through_csv_staging(
         assert run("score", staging, model, *ON_THE_DAY) == 0
         assert_same(Staging(spark, str(staging)).read(DIM_PATIENTS), expected)
 
+    assert run("check", staging, *ON_THE_DAY) == 1
+    assert "duplicate_patient_id" in capsys.readouterr().out
     assert run("create-warehouse", warehouse, "--database", database) == 0
     assert run("load", staging, warehouse, "--database", database) == 1
     assert "patient_id null or repeated" in capsys.readouterr().err

@@ -22,7 +22,7 @@ from wardhouse.star.rows import convert
 # Cell texts made up to trip a CSV reader.
 AWKWARD_CELLS = (
     *("007", " padded ", " ", '"', '""', 'say "ah", twice', "a\\", '\\",', "two\nlines", "\n"),
-    *("bare\rreturn", "#comment", "é\U0001f600", " NA", "na", "x" * 20_000),
+    *("bare\rreturn", "both\r\nbreaks", "#comment", "é\U0001f600", " NA", "na", "x" * 20_000),
 )
 HEADER = ["CODE", "Unknown.column", "DESCRIPTION", "START", "ENCOUNTER", "PATIENT"]
 
@@ -49,8 +49,36 @@ def test_csv_cells_arrive_unchanged_and_by_header(spark, tmp_path, line_end, enc
     assert_same(read_csv_feed(spark, str(tmp_path), CONDITIONS), expected)
 
 
+@pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
+def test_one_file_of_single_line_records_is_read_by_many_tasks(spark, tmp_path, line_end, encoding):
+    cells = [cell for cell in (*AWKWARD_CELLS, "", "NA") if not {"\r", "\n"} & set(cell)]
+    records = [[cell, "ignored", "d", "s", "e", cell] for cell in cells] * 5
+    write_csv(tmp_path / "conditions.csv", HEADER, records, line_end, encoding)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        split = read_csv_feed(spark, str(tmp_path), CONDITIONS, single_line=True)
+        assert split.select(F.spark_partition_id()).distinct().count() >= 5
+        assert_same(split, read_csv_feed(spark, str(tmp_path), CONDITIONS))
+
+
+@pytest.mark.parametrize(
+    ("record", "complaint"),
+    [([*"abcde", "two\nlines,b,c,d,e,f"], "line break"), ([*"abc"], "MALFORMED_RECORD")],
+)
+def test_a_broken_single_line_record_fails_the_read(spark, tmp_path, record, complaint):
+    write_csv(tmp_path / "conditions.csv", HEADER, [record])
+    with pytest.raises(Exception, match=complaint):
+        read_csv_feed(spark, str(tmp_path), CONDITIONS, single_line=True).select("code").collect()
+
+
+def test_files_with_different_line_ends_are_refused(spark, tmp_path):
+    for name, line_end in (("1.csv", "\r\n"), ("2.csv", "\n")):
+        write_csv(tmp_path / "conditions.csv" / name, HEADER, [list("abcdef")], line_end)
+    with pytest.raises(MissingInputError, match="common line end"):
+        read_csv_feed(spark, str(tmp_path), CONDITIONS)
+
+
 def test_a_written_feed_reads_back_equal(spark, tmp_path):
-    cells = (*AWKWARD_CELLS, "both\r\nbreaks", None)
+    cells = (*AWKWARD_CELLS, None)
     feed = raw(spark, CONDITIONS, *(dict.fromkeys(CONDITIONS.columns, cell) for cell in cells))
     write_csv_feed(feed, str(tmp_path), CONDITIONS)
     assert_same(read_csv_feed(spark, str(tmp_path), CONDITIONS), feed)
@@ -133,11 +161,31 @@ def test_merges_replace_all_rows_of_their_keys_before_and_after_compaction(spark
         table.merge(small_frame(spark, change, schema))
         expected = [row for row in expected if row[0] not in dict(change)] + change
         assert_same(table.read(), expected)
-    assert len(table.versions.current().folders) == 2
+        assert len(table.versions.current().folders) <= 3
     some_keys = small_frame(spark, [("a",), (None,), ("absent",)], "key string")
     assert_same(table.read(among=some_keys), [("a", 1), ("a", 1), (None, 5)])
 
 
+def test_small_merges_neither_scan_nor_rewrite_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], max_merges=2)
+    table.replace(spark.range(20_000).withColumn("value", F.lit(0)))
+    bulk = table.versions.current().folders["0"]
+    for value in (1, 2, 3):
+        table.merge(spark.range(7, 8).withColumn("value", F.lit(value)))
+    version = table.versions.current()
+    assert version.folders["0"] == bulk and len(version.folders) == 2
+
+    table.merge(table.read().limit(0))
+    assert table.versions.current() == version
+
+    # The files of all other buckets are deliberately corrupted, so reading any of them would fail.
+    [own] = Path(table.versions.path(version.folders["1"])).glob("*=*")
+    for part in Path(table.versions.path(bulk)).glob("*/*.parquet"):
+        if part.parent.name != own.name:
+            part.write_text("not a table")
+    assert rows(table.read(among=spark.range(7, 8))) == [(7, 3)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {scratch.SHARED_FOLDER_SETTING: str(tmp_path)}):

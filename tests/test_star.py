@@ -9,7 +9,7 @@ from wardhouse.sources.extract import open_extract
 from wardhouse.star import queries
 from wardhouse.star.build import star_tables
 from wardhouse.star.calendar import visit_calendar
-from wardhouse.star.icd import CROSSWALK_SCHEMA, with_icd_codes
+from wardhouse.star.icd import CHAPTERS_SCHEMA, CROSSWALK_SCHEMA, with_icd_codes
 from wardhouse.star.rows import convert
 
 
@@ -53,27 +53,55 @@ def test_the_calendar_is_empty_if_it_would_end_before_it_starts(spark):
     assert visit_calendar(raw(spark, ENCOUNTERS, visit)).isEmpty()
 
 
-def test_icd_codes_come_from_the_most_reliable_source(spark):
+def test_icd_codes_come_from_the_crosswalk_or_the_code_and_never_from_the_description(spark):
     expected = [
-        ("44054006", "Asthma", "E11", "E11", "IV", "crosswalk"),
-        ("44054006.0", None, "E11", "E11", "IV", "crosswalk"),
-        (" e119", "Asthma", "E11.9", "E11", "IV", "code"),
-        ("S72.001A", None, "S72.001A", "S72", "XIX", "code"),
-        ("I10", None, "I10", "I10", "IX", "code"),
-        ("1", "Seasonal ASTHMA", "J45", "J45", "X", "description"),
-        ("2", "Relative with diabetes", "Z83.3", "Z83", "XXI", "description"),
-        ("3", "Prediabetes", "R73.0", "R73", "XVIII", "description"),
-        ("4", "Something else", None, None, None, "unmapped"),
-        ("", None, None, None, None, "unmapped"),
+        ("44054006", "Asthma", "E11", "E11", "crosswalk"),
+        ("44054006.0", None, "E11", "E11", "crosswalk_respelled"),
+        (" e119", "Asthma", "E11.9", "E11", "code"),
+        ("S72.001A", None, "S72.001A", "S72", "code"),
+        ("I10", None, "I10", "I10", "code"),
+        ("1", "Type 2 diabetes mellitus", None, None, "unmapped"),
+        ("2", "Non-diabetic hyperglycemia", None, None, "unmapped"),
+        ("3", "Family history of asthma", None, None, "unmapped"),
+        ("4", "Respiratory depression", None, None, "unmapped"),
+        ("5", "Ocular hypertension", None, None, "unmapped"),
+        ("", None, None, None, "unmapped"),
     ]
     codes = small_frame(spark, [row[:2] for row in expected], "code string, description string")
-    assert_same(with_icd_codes(codes).drop("chapter_title"), expected)
+    assert_same(with_icd_codes(codes).drop("icd_chapter", "targets"), expected)
 
 
-def test_a_crosswalk_with_several_targets_multiplies_no_code(spark):
-    codes = small_frame(spark, [("9", None)], "code string, description string")
-    crosswalk = small_frame(spark, [("9", "K21"), ("9", "j459"), ("9", "?")], CROSSWALK_SCHEMA)
-    assert rows(with_icd_codes(codes, crosswalk).select("icd_code")) == [("J45.9",)]
+def test_a_dirty_crosswalk_and_overlapping_chapters_multiply_no_code(spark):
+    crosswalk = [("1", "K21", 2), ("1", "j459\n", 2), ("1", "A00", None), ("1", "NO MAP", 1)]
+    crosswalk += [*[("007", "M4A.", 5)] * 2, (" 7.0", "M10", 1), ("E11", "S05.4", None)]
+    crosswalk += [("8", "T14.12345", 1), ("8", None, 1), (None, "A00", 1), ("9", "X99", 1)]
+    chapters = [*[("Airways", "J00", "J96")] * 2, ("Joints", "M00", "M97"), ("Back", "M40", "M69")]
+    chapters += [("Signs", "R00", "S09"), ("Hurts", "S00", "T79"), ("Withdrawn", "Z99", "T80")]
+    expected = [
+        ("1", "J45.9", "J45", "Airways", "crosswalk", 3),
+        ("007", "M4A", "M4A", "Back", "crosswalk", 1),
+        ("7", "M10", "M10", "Joints", "crosswalk_respelled", 2),
+        ("E11", "S05.4", "S05", "Hurts", "crosswalk", 1),
+        ("8", None, None, None, "unmapped", 0),
+        ("9", "X99", "X99", None, "crosswalk", 1),
+    ]
+    mapped = with_icd_codes(
+        small_frame(spark, [row[:1] for row in expected], "code string"),
+        small_frame(spark, crosswalk, CROSSWALK_SCHEMA),
+        small_frame(spark, chapters, CHAPTERS_SCHEMA),
+    )
+    assert_same(mapped, expected)
+
+
+def test_a_patient_has_at_most_one_state_on_any_day(spark, odd_dir):
+    history = queries.dim_patients_history(spark, odd_dir).collect()
+    for day in (date(2024, 12, number) for number in range(27, 32)):
+        valid = [
+            state.patient_id
+            for state in history
+            if (state.valid_from or date.min) <= day < (state.valid_to or date.max)
+        ]
+        assert len(valid) == len(set(valid)) > 0
 
 
 def test_the_icd_dimension_has_every_diagnosis_code_once(spark, odd_dir, odd_sql):

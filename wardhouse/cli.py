@@ -12,22 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.defaults import LABEL_SEED
 from wardhouse.errors import MissingInputError, WardhouseError
-from wardhouse.operators.frames import union_all
 from wardhouse.plans import steps
 from wardhouse.plans.daily_refresh import RETRY_DELAY_SECONDS, DailyRefresh
+from wardhouse.plans.incremental import apply_updates
 from wardhouse.plans.inventory import warehouse_totals
-from wardhouse.plans.load import export_warehouse, load_warehouse
+from wardhouse.plans.load import export_warehouse, load_if_governed, load_warehouse
 from wardhouse.plans.merges import merge_daily_updates
-from wardhouse.quality import audits, gate
+from wardhouse.plans.patient_merge import merge_duplicate_patients
+from wardhouse.quality import gate
 from wardhouse.quality.quarantine import Quarantine
 from wardhouse.registry.cohorts import CohortRegistries
 from wardhouse.registry.members import diabetes_codes
 from wardhouse.risk.model import ModelStore, train_on_readmissions
-from wardhouse.schema import CONDITIONS, ENCOUNTERS, OBSERVATIONS, PATIENTS
+from wardhouse.schema import CONDITIONS, ENCOUNTERS, FEEDS, OBSERVATIONS, PATIENTS
 from wardhouse.session import open_session
 from wardhouse.sources import files
 from wardhouse.sources.database import Database
-from wardhouse.sources.extract import UPDATE_TABLES, open_extract, read_cohort_rules
+from wardhouse.sources.extract import UPDATE_TABLES, open_extract, read_cohort_rules, read_updates
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.staging import FORMATS, Staging
 from wardhouse.sources.versions import Versions
@@ -48,6 +49,7 @@ STREAMS = (
     "enrolment",
     "risk-scores",
 )
+_FEEDS_BY_NAME = {feed.file_name.removesuffix(".csv"): feed for feed in FEEDS}
 _SHOWN_ROWS = 60
 
 
@@ -62,18 +64,55 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def refresh(spark, raw, warehouse, as_of, seed, strict, database, retry_delay) -> None:
+def refresh(
+    spark,
+    raw,
+    warehouse,
+    as_of,
+    seed,
+    strict,
+    governance,
+    export,
+    single_line,
+    database,
+    retry_delay,
+) -> None:
     """Run the whole daily job, or resume it if it stopped."""
-    options = {"strict": strict, "database": database, "retry_delay": retry_delay}
-    _show(warehouse_totals(DailyRefresh(spark, raw, warehouse, as_of, seed, **options).run()))
-
-
-def extract_transform(spark, raw, staging, staging_format, cover_all_dates, strict_dates) -> None:
+    job = DailyRefresh(
+        spark,
+        raw,
+        warehouse,
+        as_of,
+        seed,
+        strict=strict,
+        governed=governance,
+        export_to=Database.from_settings(spark) if export else None,
+        single_line=[_FEEDS_BY_NAME[name] for name in single_line],
+        database=database,
+        retry_delay=retry_delay,
+    )
+    _show(warehouse_totals(job.run()))
+
+
+def update(spark, updates, warehouse, database) -> None:
+    """Apply a batch of daily updates to a refreshed warehouse, without a full reload."""
+    target = Warehouse(spark, warehouse, database)
+    apply_updates(target, {feed: read_updates(spark, updates, feed) for feed in UPDATE_TABLES})
+    _show(warehouse_totals(target))
+
+
+def extract_transform(
+    spark, raw, staging, staging_format, cover_all_dates, strict_dates, single_line
+) -> None:
     """Turn the five feeds into seven staged tables."""
-    extract, target = open_extract(spark, raw), Staging(spark, staging, staging_format)
-    if strict_dates:
-        audits.require_readable_dates(extract)
-    steps.stage_extract(extract, target, cover_all_dates)
+    target = Staging(spark, staging, staging_format)
+    steps.stage_delivery(
+        raw,
+        target,
+        cover_all_dates=cover_all_dates,
+        strict_dates=strict_dates,
+        single_line=[_FEEDS_BY_NAME[name] for name in single_line],
+    )
     _show(steps.staging_report(target))
 
 
@@ -84,13 +123,14 @@ def screen(spark, raw, folder, as_of) -> None:
     _show(quarantine.outcome_counts().orderBy("feed", "outcome"))
 
 
-def check(spark, raw, as_of, governance) -> None:
-    """Print the quality gate's report, and fail if a rule is broken."""
-    extract = open_extract(spark, raw)
-    reports = [gate.quality_report(extract, as_of)]
-    if governance:
-        reports.append(gate.governance_report(extract))
-    lines = materialize(union_all(reports))
+def check(spark, source, as_of, governance) -> None:
+    """Print the gate's report on raw feeds or staged tables, and fail if a rule is broken."""
+    staging = Staging(spark, source)
+    if staging.versions.current().number:
+        lines = materialize(gate.staging_gate_report(staging, as_of))
+    else:
+        report_on = gate.governed_report if governance else gate.quality_report
+        lines = materialize(report_on(open_extract(spark, source), as_of))
     _show(lines)
     gate.enforce(lines)
 
@@ -115,13 +155,24 @@ def score(spark, staging, model, staging_format, as_of) -> None:
 
 
 def create_warehouse(spark, warehouse, database) -> None:
-    """Drop and recreate the seven tables and the registry view."""
-    Warehouse(spark, warehouse, database).create()
+    """Drop and recreate the tables and the view, and list the folders left for retention."""
+    target = Warehouse(spark, warehouse, database)
+    target.create()
+    for path in target.versions.unused_folders(keep=1, older_than=timedelta()):
+        print(path)
 
 
-def load(spark, staging, warehouse, database) -> None:
+def load(spark, staging, warehouse, database, governance) -> None:
     """Reload the warehouse from the staged tables that keep to its constraints."""
-    load_warehouse(Staging(spark, staging), Warehouse(spark, warehouse, database))
+    loader = load_if_governed if governance else load_warehouse
+    loader(Staging(spark, staging), Warehouse(spark, warehouse, database))
+
+
+def merge_patients(spark, warehouse, database) -> None:
+    """Keep one record per person, and move all their facts onto it."""
+    target = Warehouse(spark, warehouse, database)
+    target.as_of = target.published_as_of()
+    merge_duplicate_patients(target)
 
 
 def export(spark, warehouse, database) -> None:
@@ -195,6 +246,7 @@ def unused_folders(spark, folder, keep, older_than) -> None:
 
 _COMMANDS = (
     refresh,
+    update,
     extract_transform,
     screen,
     check,
@@ -203,6 +255,7 @@ _COMMANDS = (
     score,
     create_warehouse,
     load,
+    merge_patients,
     export,
     merge,
     cohorts,
@@ -217,6 +270,8 @@ def _arguments() -> dict[str, dict]:
     flag = {"action": "store_true"}
     return {
         "raw": {"help": "folder with the five feeds"},
+        "updates": {"help": "folder with the three update tables"},
+        "source": {"help": "folder with the five feeds, or of the staged tables"},
         "staging": {"help": "folder of the staged tables"},
         "model": {"help": "folder of the saved model"},
         "warehouse": {"help": "location of the warehouse"},
@@ -228,6 +283,13 @@ def _arguments() -> dict[str, dict]:
         "--seed": {"type": int, "default": LABEL_SEED, "help": "seed of the mock label"},
         "--database": {"default": DEFAULT_DATABASE, "help": "name in the Spark catalog"},
         "--strict": flag | {"help": "fail on bad rows in place of setting them aside"},
+        "--export": flag | {"help": "end by loading the database of spark.wardhouse.jdbc.url"},
+        "--single-line": {
+            "action": "append",
+            "default": [],
+            "choices": list(_FEEDS_BY_NAME),
+            "help": "a feed without line breaks in its cells, whose files many tasks can share",
+        },
         "--retry-delay": {"type": float, "default": RETRY_DELAY_SECONDS, "help": "in seconds"},
         "--staging-format": {"choices": FORMATS, "default": FORMATS[0]},
         "--cover-all-dates": flag | {"help": "span the calendar over all facts, not just visits"},

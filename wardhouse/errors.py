@@ -12,7 +12,11 @@ class MissingInputError(WardhouseError):
 
 
 class QualityGateError(WardhouseError):
-    """The extract has anomalies that must not reach the warehouse."""
+    """The data has anomalies that must not reach the warehouse. `lines` is the gate's report."""
+
+    def __init__(self, message: str, lines: Sequence[tuple] = ()):
+        super().__init__(message)
+        self.lines = list(lines)
 
 
 class ConstraintError(WardhouseError):

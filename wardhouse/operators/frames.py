@@ -39,6 +39,13 @@ def column_summaries(
     return summary_rows(rows, map(summary, rows.columns))
 
 
+def least_rows(rows: DataFrame, key: str) -> DataFrame:
+    """One whole row per key: the least, comparing the columns in order with nulls last."""
+    order = F.struct(*(part for name in rows.columns for part in (F.isnull(name), F.col(name))))
+    least = F.min_by(F.struct(*rows.columns), order).alias("least")
+    return rows.groupBy(key).agg(least).select("least.*")
+
+
 def keep_filled(rows: DataFrame, *columns: str) -> DataFrame:
     """Drop the rows in which one of these freshly parsed columns is null.
 

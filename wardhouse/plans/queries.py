@@ -4,23 +4,28 @@ Each returns what it stored. To keep the results, use the jobs' own classes or t
 """
 
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.defaults import AS_OF, LABEL_SEED
-from wardhouse.plans import steps
-from wardhouse.plans.inventory import database_totals
+from wardhouse.operators.frames import union_all
+from wardhouse.plans import inventory, steps
+from wardhouse.plans.daily_refresh import DailyRefresh
+from wardhouse.plans.incremental import apply_updates
 from wardhouse.plans.load import load_database
-from wardhouse.plans.merges import PatientStore, PatientTotals, VisitStore
+from wardhouse.plans.merges import PatientStore, PatientTotals, VisitLedger, VisitStore
+from wardhouse.plans.patient_merge import merge_duplicate_patients, person_totals
 from wardhouse.quality.quarantine import Quarantine
 from wardhouse.risk.model import ModelStore
 from wardhouse.schema import DIM_PATIENTS, ENCOUNTERS, PATIENTS, TABLE_OF_FEED, Table
 from wardhouse.session import side_by_side
-from wardhouse.sources.database import URL_SETTING, Database
-from wardhouse.sources.extract import open_extract, read_updates
+from wardhouse.sources.database import Database
+from wardhouse.sources.extract import UPDATE_TABLES, open_extract, read_updates
 from wardhouse.sources.scratch import materialize, scratch_folder
 from wardhouse.sources.staging import Staging
+from wardhouse.sources.warehouse import Warehouse
 from wardhouse.star.build import star_tables, with_surrogate_key
 from wardhouse.star.rows import convert
 
@@ -57,7 +62,7 @@ def encounter_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored totals per patient, brought forward by the backlog and then by the latest extract."""
     folder = scratch_folder(spark, "totals")
-    visits = VisitStore(spark, folder)
+    visits = VisitLedger(spark, folder)
     totals = PatientTotals(spark, folder, visits)
     visits.load(open_extract(spark, data_dir).encounters)
     totals.catch_up()
@@ -70,6 +75,41 @@ def patient_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read()
 
 
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, seed: int = LABEL_SEED
+) -> DataFrame:
+    """Refresh a warehouse, apply the backlog of updates and then the latest day's, and count."""
+    location, database = scratch_folder(spark, "warehouse"), _database_name()
+    refresh = DailyRefresh(spark, data_dir, location, as_of, seed, database=database, retry_delay=0)
+    warehouse = refresh.run()
+    before = inventory.row_counts(warehouse, "rows_before")
+
+    updates = {feed: read_updates(spark, data_dir, feed) for feed in UPDATE_TABLES}
+    day = F.col("extract_date")
+    days = union_all(rows.select(day) for rows in updates.values())
+    latest = F.lit(days.agg(F.max(day)).first()[0])
+    for batch in (day < latest, day == latest):
+        apply_updates(warehouse, {feed: rows.where(batch) for feed, rows in updates.items()})
+    return (
+        before.join(inventory.warehouse_totals(warehouse), "table_name")
+        .join(inventory.rejection_counts(warehouse), "table_name", "left")
+        .select("table_name", "rows_before", "row_count", "rejected_rows", "measure_sum")
+    )
+
+
+def duplicate_patient_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store patients and facts with one id per person, and report what each person then has."""
+    extract = open_extract(spark, data_dir)
+    feed_of = {table: feed for feed, table in TABLE_OF_FEED.items()}
+
+    def built(table: Table) -> DataFrame:
+        return with_surrogate_key(table, convert(extract[feed_of[table]], feed_of[table]))
+
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), _database_name())
+    merge_duplicate_patients(warehouse, built)
+    return person_totals(warehouse)
+
+
 def warehouse_database_load(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, loads: int = 2
 ) -> DataFrame:
@@ -78,8 +118,7 @@ def warehouse_database_load(
     It is loaded twice by default, so the counts also show that a reload replaces and does not add.
     The database is that of `spark.wardhouse.jdbc.url`, or else an embedded one.
     """
-    configured = spark.conf.get(URL_SETTING, None)
-    database = Database.from_settings(spark) if configured else Database.embedded(spark)
+    database = Database.from_settings(spark, stand_in="wardhouse")
     quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
     quarantine.screen(open_extract(spark, data_dir), as_of)
     staged = star_tables(quarantine.accepted(), cover_all_dates=True)
@@ -90,4 +129,8 @@ def warehouse_database_load(
     tables = {table.name: rows for table, rows in zip(staged, side_by_side(spark, build, staged))}
     for _ in range(loads):
         load_database(tables, database)
-    return database_totals(database)
+    return inventory.database_totals(database)
+
+
+def _database_name() -> str:
+    return f"clinical_{uuid4().hex}"

@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from wardhouse.defaults import AS_OF, LABEL_SEED
 from wardhouse.reports import measurements, providers, visits
 from wardhouse.reports.census import daily_census
+from wardhouse.reports.homes import monthly_visits_by_home
 from wardhouse.reports.patients import patient_overview
 from wardhouse.risk.model import scored_patients
 from wardhouse.risk.readmissions import inpatient_stays, with_readmission
-from wardhouse.schema import ENCOUNTERS, PROVIDERS
-from wardhouse.sources.extract import open_extract
+from wardhouse.schema import ENCOUNTERS, PATIENTS, PROVIDERS
+from wardhouse.sources.extract import open_extract, read_updates
 from wardhouse.sources.scratch import scratch_folder
 from wardhouse.star.calendar import visit_calendar
 from wardhouse.star.codes import clinical_codes
 from wardhouse.star.rows import convert
+from wardhouse.star.updates import after_updates, row_history
 
 
 def encounters_enriched(
@@ -32,6 +34,14 @@ def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.calendar_totals(convert(encounters, ENCOUNTERS), visit_calendar(encounters))
 
 
+def visits_by_home(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly visits and cost by the home that the patient had on the day of the visit."""
+    extract = open_extract(spark, data_dir)
+    fact = after_updates(extract.encounters, read_updates(spark, data_dir, ENCOUNTERS), ENCOUNTERS)
+    history = row_history(extract.patients, read_updates(spark, data_dir, PATIENTS), PATIENTS)
+    return monthly_visits_by_home(fact, history)
+
+
 def visit_reason_ranking(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ten costliest reasons for a visit, per year and setting of care."""
     extract = open_extract(spark, data_dir)

@@ -1,14 +1,19 @@
 """CSV as source systems write it: a header, quoted cells, doubled quotes and line breaks in cells.
 
-A file with line breaks in its cells cannot be split, so one task reads it. Deliver a large feed as
-a folder of files under the feed's file name, each with the same header.
+A file with line breaks in its cells cannot be split, so one task reads it. Deliver a large feed of
+that kind as a folder of files under the feed's file name, each with the same header. A feed that is
+declared to have one record per line is read by many tasks, whatever its files.
 """
 
+import csv
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.errors import MissingInputError
-from wardhouse.schema import FEEDS, Feed
+from wardhouse.schema import Feed
+from wardhouse.session import side_by_side
 from wardhouse.sources import files
 
 # Cell texts with which spreadsheets and dataframe tools mark a missing value.
@@ -49,11 +54,24 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_MAX_HEADER_BYTES = 1 << 16
+_FIRST_LINE = re.compile(rb"([^\r\n]+)(\r\n|\r|\n|)")
+
+
+def read_csv_feed(
+    spark: SparkSession, folder: str, feed: Feed, single_line: bool = False
+) -> DataFrame:
+    """Read a feed as text. Columns are found by header, and unknown ones are ignored.
 
-def read_csv_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """Read a feed as text. Columns are found by header, and unknown ones are ignored."""
-    path = _feed_path(spark, folder, feed)
-    cells = spark.read.options(**READ_OPTIONS, inferSchema=False).csv(path)
+    `single_line` promises that no cell holds a line break. One that does fails the read.
+    """
+    path = feed_path(spark, folder, feed)
+    header_lines, line_end = _first_lines(spark, path)
+    if single_line:
+        cells = _read_lines(spark, path, header_lines, line_end)
+    else:
+        # Told the line end, Spark leaves those inside cells as they are.
+        cells = spark.read.options(**READ_OPTIONS, inferSchema=False, lineSep=line_end).csv(path)
     delivered = set(cells.columns)
     needed = [header for column, header in feed.headers.items() if column not in feed.optional]
     if absent := [header for header in needed if header not in delivered]:
@@ -73,20 +91,44 @@ def write_csv_feed(rows: DataFrame, folder: str, feed: Feed, rows_per_file: int
     writer.csv(f"{folder}/{feed.file_name}")
 
 
-def delivery_fingerprint(spark: SparkSession, folder: str) -> int:
-    """A hash of the feed files' names, sizes and times, to tell one delivery from the next."""
-    paths = [_feed_path(spark, folder, feed) for feed in FEEDS]
-    listing = spark.read.format("binaryFile").load(paths)
-    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-
-
-def _feed_path(spark: SparkSession, folder: str, feed: Feed) -> str:
+def feed_path(spark: SparkSession, folder: str, feed: Feed) -> str:
     path = f"{folder}/{feed.file_name}"
     if not files.exists(spark, path):
         raise MissingInputError(f"The feed {feed.file_name} is missing from {folder}")
     return path
 
 
+def _first_lines(spark: SparkSession, path: str) -> tuple[set[str], str]:
+    """The header lines of a feed's files, and the line end that they all use."""
+
+    def first_line(file: str) -> tuple[bytes, bytes]:
+        found = _FIRST_LINE.search(files.read_start(spark, file, _MAX_HEADER_BYTES))
+        return found.groups() if found else (b"", b"")
+
+    lines = side_by_side(spark, first_line, files.files_at(spark, path))
+    line_ends = {end.decode() for _, end in lines if end} or {"\n"}
+    if len(line_ends) > 1:
+        raise MissingInputError(f"The files of {path} lack a common line end")
+    return {line.decode("utf-8-sig", "replace") for line, _ in lines if line}, line_ends.pop()
+
+
+def _read_lines(spark: SparkSession, path: str, header_lines: set[str], line_end: str) -> DataFrame:
+    """Parse each line as a record. Spark's own reader would accept a line that ends in a cell."""
+    if len(header_lines) != 1:
+        raise MissingInputError(f"The files of {path} lack a common header")
+    [header], line = header_lines, F.col("value")
+    names = (name.replace("`", "``") for name in next(csv.reader([header])))
+    is_whole = F.length(F.replace(line, F.lit('"'))) % 2 == F.length(line) % 2
+    failure = F.raise_error(f"A cell of {path} has a line break or an unpaired quote")
+    record = F.from_csv(
+        F.when(is_whole, line).otherwise(failure),
+        ", ".join(f"`{name}` string" for name in names),
+        {option: READ_OPTIONS[option] for option in ("escape", "mode")},
+    )
+    lines = spark.read.text(path, lineSep=line_end).where(~line.isin("", header))
+    return lines.select(F.inline(F.array(record)))
+
+
 def _cell(header: str) -> Column:
     missing = ", ".join(f"'{word}'" for word in ("", *MISSING_VALUE_WORDS))
     return F.expr(f"CASE WHEN `{header}` NOT IN ({missing}) THEN `{header}` END")

@@ -2,8 +2,12 @@
 
 import os
 import re
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.errors import LoadError, MissingInputError
@@ -23,6 +27,18 @@ _DERBY_SETTINGS = {
     "derby.locks.waitTimeout": "-1",
 }
 _PASSWORD_IN_URL = re.compile(r"(?i)(?:password|pwd)=([^;&\s]+)|//[^/:@\s]+:([^@\s]+)@")
+# Codes of java.sql.Types: BIGINT, NUMERIC, DECIMAL, INTEGER and DOUBLE, and VARCHAR.
+_NUMBER_TYPES, _VARCHAR = (-5, 2, 3, 4, 8), 12
+
+
+class DatabaseColumn(NamedTuple):
+    """What the database's own catalog says of a column."""
+
+    name: str
+    is_number: bool
+    is_primary_key: bool
+    parent_table: str | None
+    max_length: int | None
 
 
 @dataclass(frozen=True)
@@ -33,57 +49,126 @@ class Database:
     options: dict[str, str] = field(repr=False)
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
-        """Take every `spark.wardhouse.jdbc.<option>` setting, and the password variable if set."""
-        settings = spark.conf.getAll.items()
+    def from_settings(cls, spark: SparkSession, stand_in: str | None = None) -> "Database":
+        """Take every `spark.wardhouse.jdbc.<option>` setting, and the password variable if set.
+
+        Without a URL, use the embedded database named `stand_in`, if one is given.
+        """
         options = {
             key.removeprefix(SETTING_PREFIX): value
-            for key, value in settings
+            for key, value in spark.conf.getAll.items()
             if key.startswith(SETTING_PREFIX)
         }
         if "url" not in options:
+            if stand_in:
+                return cls.embedded(spark, stand_in)
             raise MissingInputError(f"Set {URL_SETTING} to the database's JDBC URL")
         if password := os.environ.get(PASSWORD_VARIABLE):
             options["password"] = password
         return cls(spark, options)
 
     @classmethod
-    def embedded(cls, spark: SparkSession) -> "Database":
+    def embedded(cls, spark: SparkSession, name: str = "wardhouse") -> "Database":
         """An in-memory Derby database, for trying the load where there is no server.
 
         Only this process sees it, so it needs a local master. It lasts as long as the process.
+        Derby ignores final spaces in keys, and counts lengths in UTF-16 units.
         """
         if not is_local(spark):
             raise MissingInputError(f"On a cluster, set {URL_SETTING} to a database's JDBC URL")
         for setting in _DERBY_SETTINGS.items():
             getattr(spark._jvm, "java.lang.System").setProperty(*setting)
-        return cls(spark, {"url": "jdbc:derby:memory:wardhouse;create=true"})
+        return cls(spark, {"url": f"jdbc:derby:memory:{name};create=true"})
 
-    def replace(self, table_name: str, rows: DataFrame) -> int:
-        """Empty the table but keep its definition, append `rows` by column name and count them.
+    @property
+    def is_derby(self) -> bool:
+        return self.options["url"].startswith("jdbc:derby")
 
-        A table that is not there is created. A task that is lost just after its commit runs again
-        and writes its rows twice, so the count is checked.
+    def quoted(self, column: str) -> str:
+        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.options["url"]).quoteIdentifier(column)
+
+    def execute(self, *statements: str) -> None:
+        """Run statements that return no rows, in one transaction."""
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def append(self, table_name: str, rows: DataFrame) -> int:
+        """Fill an empty table by column name and count its rows. A missing one is created.
+
+        A task that is lost just after its commit runs again and writes its rows twice, so the count
+        is checked.
         """
         writer = rows.write.format("jdbc").options(**_WRITE_DEFAULTS | self.options)
-        writer.mode("overwrite").save(dbtable=table_name, truncate=True)
+        writer.mode("append").save(dbtable=table_name)
         expected = rows.count()
-        [stored] = self._counts(table_name, ["*"])
+        [stored] = self.aggregates(table_name, ["COUNT(*)"])
         if stored != expected:
             raise LoadError(f"{table_name} holds {stored} rows in place of {expected}")
-        return stored
+        return expected
+
+    def emptying(self, table_names: list[str]) -> list[str]:
+        """The statements that empty those of these tables that exist. Name children first."""
+        kinds = self.object_kinds()
+        present = [name for name in dict.fromkeys(table_names) if name in kinds]
+        if not present:
+            return []
+        if self.options["url"].startswith("jdbc:postgresql"):
+            return [f"TRUNCATE TABLE {', '.join(present)}"]
+        # Other databases refuse to truncate any table that a foreign key refers to.
+        parents = {column.parent_table for name in kinds for column in self.describe(name)}
+        return [f"{'DELETE FROM' if t in parents else 'TRUNCATE TABLE'} {t}" for t in present]
+
+    def object_kinds(self) -> dict[str, str]:
+        """The lower-case names of the current schema's objects, each with TABLE or VIEW."""
+        with self._connection() as connection:
+            scope = connection.getCatalog(), connection.getSchema()
+            found = connection.getMetaData().getTables(*scope, "%", None)
+            return {name.lower(): kind for name, kind in _fetch(found, "TABLE_NAME", "TABLE_TYPE")}
+
+    def describe(self, table_name: str) -> list[DatabaseColumn]:
+        """The columns of a table or view, with the keys and lengths that the database enforces."""
+        with self._connection() as connection:
+            meta = connection.getMetaData()
+            stored_name = table_name.upper() if meta.storesUpperCaseIdentifiers() else table_name
+            table = connection.getCatalog(), connection.getSchema(), stored_name
+            keys = _fetch(meta.getPrimaryKeys(*table), "COLUMN_NAME")
+            links = _fetch(meta.getImportedKeys(*table), "FKCOLUMN_NAME", "PKTABLE_NAME")
+            listing = meta.getColumns(*table, "%")
+            columns = _fetch(listing, "COLUMN_NAME", "DATA_TYPE", "COLUMN_SIZE")
+        parents = {column: parent.lower() for column, parent in links}
+        return [
+            DatabaseColumn(
+                name,
+                is_number=kind in _NUMBER_TYPES,
+                is_primary_key=(name,) in keys,
+                parent_table=parents.get(name),
+                max_length=size if kind == _VARCHAR and size < 2**31 - 1 else None,
+            )
+            for name, kind, size in columns
+        ]
 
     def control_totals(self, table: Table) -> tuple[int, int, int]:
         """A table's rows, distinct keys and null cells."""
-        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        key, *others = map(dialects.get(self.options["url"]).quoteIdentifier, table.columns)
-        nulls = (f"CASE WHEN {column} IS NULL THEN 1 END" for column in (key, *others))
-        rows, *null_counts = self._counts(table.name, ["*", *nulls])
-        if self.options["url"].startswith("jdbc:derby") and table.fields[0].data_type == "string":
+        key, *others = map(self.quoted, table.columns)
+        nulls = (f"COUNT(CASE WHEN {column} IS NULL THEN 1 END)" for column in (key, *others))
+        rows, *null_counts = map(int, self.aggregates(table.name, ["COUNT(*)", *nulls]))
+        if self.is_derby and table.fields[0].data_type == "string":
             # Derby keeps Spark's text in a type that it cannot compare, and ignores final spaces.
             key = f"CAST({key} || '.' AS VARCHAR(1024))"
-        [keys] = self._counts(table.name, [f"DISTINCT {key}"])
-        return rows, keys, sum(null_counts)
+        [keys] = self.aggregates(table.name, [f"COUNT(DISTINCT {key})"])
+        return rows, int(keys), sum(null_counts)
+
+    def aggregates(self, table_name: str, expressions: list[str]) -> list:
+        """The values of aggregates that the database computes over one table."""
+        named = ", ".join(f"{what} AS n{n}" for n, what in enumerate(expressions))
+        return list(self.query(f"SELECT {named} FROM {table_name}").first())
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database runs itself."""
@@ -96,6 +181,17 @@ class Database:
             message = message.replace(password, "***")
         return message
 
-    def _counts(self, table_name: str, expressions: list[str]) -> list[int]:
-        counts = ", ".join(f"COUNT({what}) AS n{n}" for n, what in enumerate(expressions))
-        return list(map(int, self.query(f"SELECT {counts} FROM {table_name}").first()))
+    @contextmanager
+    def _connection(self) -> Iterator[JavaObject]:
+        """A connection made the way Spark's tasks make theirs, from the same options."""
+        jvm = self.spark._jvm
+        as_scala = jvm.PythonUtils.toScalaMap(self.options | {"dbtable": "unused"})
+        options = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")
+        dialect = getattr(jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.options["url"])
+        with closing(dialect.createConnectionFactory(options(as_scala)).apply(-1)) as connection:
+            yield connection
+
+
+def _fetch(results: JavaObject, *columns: str) -> list[tuple]:
+    with closing(results):
+        return [tuple(map(results.getObject, columns)) for _ in iter(results.next, False)]

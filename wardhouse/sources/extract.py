@@ -1,15 +1,16 @@
 """Reading an extract of the source system: the five feeds, their daily updates and cohort rules."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardhouse.errors import MissingInputError
 from wardhouse.schema import CONDITIONS, ENCOUNTERS, FEEDS, OBSERVATIONS, PATIENTS, PROVIDERS, Feed
 from wardhouse.session import side_by_side
 from wardhouse.sources import files
-from wardhouse.sources.csv_files import read_csv_feed
+from wardhouse.sources.csv_files import feed_path, read_csv_feed
 from wardhouse.sources.versions import Versions
 
 UPDATE_TABLES = {
@@ -51,10 +52,15 @@ class Extract:
         return self[OBSERVATIONS]
 
 
-def open_extract(spark: SparkSession, folder: str) -> Extract:
+def is_csv(spark: SparkSession, folder: str) -> bool:
+    return any(files.exists(spark, f"{folder}/{feed.file_name}") for feed in FEEDS)
+
+
+def open_extract(spark: SparkSession, folder: str, single_line: Collection[Feed] = ()) -> Extract:
     """The feeds in a folder: as CSV if any of them is there as CSV, and otherwise as Parquet."""
-    is_csv = any(files.exists(spark, f"{folder}/{feed.file_name}") for feed in FEEDS)
-    return csv_extract(spark, folder) if is_csv else parquet_extract(spark, folder)
+    if is_csv(spark, folder):
+        return csv_extract(spark, folder, single_line)
+    return parquet_extract(spark, folder)
 
 
 def parquet_extract(spark: SparkSession, folder: str) -> Extract:
@@ -62,31 +68,52 @@ def parquet_extract(spark: SparkSession, folder: str) -> Extract:
     return Extract(spark, lambda feed: _read_parquet(spark, folder, feed.name, feed.schema))
 
 
-def csv_extract(spark: SparkSession, folder: str) -> Extract:
-    """The feeds delivered as `patients.csv` and so on. Fails at once if one is incomplete."""
-    frames = side_by_side(spark, lambda feed: read_csv_feed(spark, folder, feed), FEEDS)
-    return Extract(spark, dict(zip(FEEDS, frames)).__getitem__)
+def csv_extract(spark: SparkSession, folder: str, single_line: Collection[Feed] = ()) -> Extract:
+    """The feeds delivered as `patients.csv` and so on. Fails at once if one is incomplete.
+
+    The feeds in `single_line` have no line break in any cell, so that their files can be split.
+    """
+
+    def read(feed: Feed) -> DataFrame:
+        return read_csv_feed(spark, folder, feed, feed in single_line)
+
+    return Extract(spark, dict(zip(FEEDS, side_by_side(spark, read, FEEDS))).__getitem__)
 
 
 class Landing:
-    """A Parquet copy of a delivery, so that its CSV is parsed once however often it is read."""
+    """A Parquet copy of the delivery in `raw_dir`, so that CSV is parsed once however often it is
+    read. A delivery that is Parquet already is read where it lies."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, raw_dir: str, folder: str):
         self._spark = spark
-        self._versions = Versions(spark, folder)
+        self._raw_dir = raw_dir
+        self.versions = Versions(spark, folder)
 
-    def write(self, extract: Extract) -> None:
-        previous, folder = self._versions.current(), self._versions.new_folder("feeds")
+    def write(self, single_line: Collection[Feed] = ()) -> None:
+        if not is_csv(self._spark, self._raw_dir):
+            return
+        extract = csv_extract(self._spark, self._raw_dir, single_line)
+        previous, folder = self.versions.current(), self.versions.new_folder("feeds")
 
         def land(feed: Feed) -> None:
-            extract[feed].write.parquet(self._versions.path(f"{folder}/{feed.name}.parquet"))
+            extract[feed].write.parquet(self.versions.path(f"{folder}/{feed.name}.parquet"))
 
         side_by_side(self._spark, land, FEEDS)
-        self._versions.commit(previous, {"feeds": folder})
+        self.versions.commit(previous, {"feeds": folder})
 
     def read(self) -> Extract:
-        folder = self._versions.current().folders["feeds"]
-        return parquet_extract(self._spark, self._versions.path(folder))
+        folder = self.versions.current().folders.get("feeds")
+        return parquet_extract(self._spark, self.versions.path(folder) if folder else self._raw_dir)
+
+
+def delivery_fingerprint(spark: SparkSession, folder: str) -> int:
+    """A hash of the feed files' names, sizes and times, to tell one delivery from the next."""
+    if is_csv(spark, folder):
+        paths = [feed_path(spark, folder, feed) for feed in FEEDS]
+    else:
+        paths = [_parquet_path(spark, folder, feed.name) for feed in FEEDS]
+    listing = spark.read.format("binaryFile").load(paths)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def read_updates(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
@@ -98,8 +125,18 @@ def read_cohort_rules(spark: SparkSession, folder: str) -> DataFrame:
     return _read_parquet(spark, folder, "cohort_rules", COHORT_RULES_SCHEMA)
 
 
+def read_optional(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame | None:
+    """A table that only some deliveries come with."""
+    present = files.exists(spark, f"{folder}/{name}.parquet")
+    return _read_parquet(spark, folder, name, schema) if present else None
+
+
 def _read_parquet(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(_parquet_path(spark, folder, name))
+
+
+def _parquet_path(spark: SparkSession, folder: str, name: str) -> str:
     path = f"{folder}/{name}.parquet"
     if not files.exists(spark, path):
         raise MissingInputError(f"{name}.parquet is missing from {folder}")
-    return spark.read.schema(schema).parquet(path)
+    return path

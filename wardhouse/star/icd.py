@@ -1,21 +1,22 @@
 """Diagnosis codes in ICD-10, for reports that go by category and chapter.
 
-The feed mixes ICD-10 with SNOMED CT and says nothing about how they correspond. A full map is
-licensed separately and can be passed in. `mapped_by` tells how far each row can be trusted:
+The feed mixes ICD-10 with other vocabularies and says nothing about how they correspond. A code is
+never guessed from its description, which may only mention a disease, deny it or name a relative's.
+`mapped_by` tells where each row's ICD code comes from:
 
-- `crosswalk`: the map lists the code.
+- `crosswalk`: the crosswalk lists the code as it is written.
+- `crosswalk_respelled`: it does apart from outer spaces, case, leading zeros or a final ".0".
 - `code`: the code is ICD-10 already, apart from case, spaces or a missing point.
-- `description`: a phrase in the description suggests the code. A coder should confirm it.
-- `unmapped`: none of these. The ICD columns are null.
+- `unmapped`: none of these. The ICD columns are null, and a coder has to look at it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.text import ascii_lower
 from wardhouse.operators.frames import named, small_frame
 
-CROSSWALK_SCHEMA = "source_code string, icd_code string"
+CROSSWALK_SCHEMA = "source_code string, icd_code string, priority int"
+CHAPTERS_SCHEMA = "chapter string, first_category string, last_category string"
 
 # SNOMED CT concepts of the chronic conditions that registries follow, with their ICD-10 codes.
 DEFAULT_CROSSWALK = {
@@ -29,95 +30,104 @@ DEFAULT_CROSSWALK = {
     "714628002": "R73.0",
 }
 
-# Patterns over lower-case descriptions and the ICD-10 codes they suggest. The first match wins, so
-# what only mentions a disease comes before the disease.
-SUGGESTIONS = {
-    r"(family history|relative).*diabetes": "Z83.3",
-    r"pre-?diabetes": "R73.0",
-    r"gestational diabetes": "O24.4",
-    r"diabetes insipidus": "E23.2",
-    r"\bdiabet(es|ic)\b": "E14",
-    r"pulmonary hypertension": "I27",
-    r"\bhypertension\b": "I10",
-    r"\bheart failure\b": "I50",
-    r"\basthma\b": "J45",
-    r"\bdepression\b": "F32",
-    r"\bkidney (disease|decline)\b": "N18",
-}
-
-# The chapters of ICD-10: numeral, first and last category, and a short title.
-CHAPTERS = (
-    ("I", "A00", "B99", "Infectious and parasitic diseases"),
-    ("II", "C00", "D49", "Neoplasms"),
-    ("III", "D50", "D89", "Blood and immune system"),
-    ("IV", "E00", "E90", "Endocrine, nutritional and metabolic diseases"),
-    ("V", "F00", "F99", "Mental and behavioural disorders"),
-    ("VI", "G00", "G99", "Nervous system"),
-    ("VII", "H00", "H59", "Eye and adnexa"),
-    ("VIII", "H60", "H95", "Ear and mastoid process"),
-    ("IX", "I00", "I99", "Circulatory system"),
-    ("X", "J00", "J99", "Respiratory system"),
-    ("XI", "K00", "K95", "Digestive system"),
-    ("XII", "L00", "L99", "Skin and subcutaneous tissue"),
-    ("XIII", "M00", "M99", "Musculoskeletal system and connective tissue"),
-    ("XIV", "N00", "N99", "Genitourinary system"),
-    ("XV", "O00", "O99", "Pregnancy, childbirth and the puerperium"),
-    ("XVI", "P00", "P96", "Perinatal conditions"),
-    ("XVII", "Q00", "Q99", "Congenital malformations"),
-    ("XVIII", "R00", "R99", "Symptoms, signs and abnormal findings"),
-    ("XIX", "S00", "T98", "Injury and poisoning"),
-    ("XX", "V00", "Y99", "External causes"),
-    ("XXI", "Z00", "Z99", "Factors influencing health status"),
-    ("XXII", "U00", "U99", "Codes for special purposes"),
+# The chapters of ICD-10: a short title, and the first and last category.
+DEFAULT_CHAPTERS = (
+    ("Infectious and parasitic diseases", "A00", "B99"),
+    ("Neoplasms", "C00", "D49"),
+    ("Blood and immune system", "D50", "D89"),
+    ("Endocrine, nutritional and metabolic diseases", "E00", "E90"),
+    ("Mental and behavioural disorders", "F00", "F99"),
+    ("Nervous system", "G00", "G99"),
+    ("Eye and adnexa", "H00", "H59"),
+    ("Ear and mastoid process", "H60", "H95"),
+    ("Circulatory system", "I00", "I99"),
+    ("Respiratory system", "J00", "J99"),
+    ("Digestive system", "K00", "K95"),
+    ("Skin and subcutaneous tissue", "L00", "L99"),
+    ("Musculoskeletal system and connective tissue", "M00", "M99"),
+    ("Genitourinary system", "N00", "N99"),
+    ("Pregnancy, childbirth and the puerperium", "O00", "O99"),
+    ("Perinatal conditions", "P00", "P96"),
+    ("Congenital malformations", "Q00", "Q99"),
+    ("Symptoms, signs and abnormal findings", "R00", "R99"),
+    ("Injury and poisoning", "S00", "T98"),
+    ("External causes", "V00", "Y99"),
+    ("Factors influencing health status", "Z00", "Z99"),
+    ("Codes for special purposes", "U00", "U99"),
 )
 
-_ICD_SHAPE = r"^([A-Z]\d\d)(?:\.?([0-9A-Z]{1,4}))?\z"
+_ICD_SHAPE = r"^\s*([A-Za-z]\d[0-9A-Za-z])\.?([0-9A-Za-z]{0,4})\s*\z"
 
 
-def with_icd_codes(codes: DataFrame, crosswalk: DataFrame | None = None) -> DataFrame:
-    """Add ICD-10 code, category and chapter to rows with `code` and `description`.
+def with_icd_codes(
+    codes: DataFrame, crosswalk: DataFrame | None = None, chapters: DataFrame | None = None
+) -> DataFrame:
+    """Add `icd_code`, `icd_category`, `icd_chapter`, `mapped_by` and `targets` to each `code`.
 
-    No row is lost or multiplied: of several targets in `crosswalk`, the least is taken.
+    No row is lost or multiplied. Of a code's well-formed targets, which `targets` counts, the one
+    with the lowest priority is taken, null last, and then the least. Where chapters overlap, the
+    innermost holds: the one that starts last, then ends first. A category in a gap has no chapter.
     """
+    spark = codes.sparkSession
     if crosswalk is None:
-        crosswalk = small_frame(codes.sparkSession, DEFAULT_CROSSWALK.items(), CROSSWALK_SCHEMA)
-    targets = crosswalk.groupBy("source_code").agg(F.min(_as_icd("icd_code")).alias("crosswalk"))
-    # A numeric code that passed through a spreadsheet comes with ".0" at its end.
-    source_code = F.regexp_replace(F.trim("code"), r"^(\d+)\.0\z", "$1")
-    candidates = {
-        "crosswalk": F.col("crosswalk"),
-        "code": _as_icd("code"),
-        "description": _suggestion("description"),
-    }
-    methods = (F.when(found.isNotNull(), method) for method, found in candidates.items())
-    mapped = (
-        codes.withColumn("source_code", source_code)
-        .join(targets, "source_code", "left")
-        .withColumn("icd_code", F.coalesce(*candidates.values()))
-        .withColumn("icd_category", F.substring("icd_code", 1, 3))
-        .withColumn("chapter", _chapter("icd_category"))
-        .withColumn("mapped_by", F.coalesce(*methods, F.lit("unmapped")))
+        defaults = ((*pair, 1) for pair in DEFAULT_CROSSWALK.items())
+        crosswalk = small_frame(spark, defaults, CROSSWALK_SCHEMA)
+    if chapters is None:
+        chapters = small_frame(spark, DEFAULT_CHAPTERS, CHAPTERS_SCHEMA)
+
+    own = F.struct(*named(icd_code=_as_icd("code"), mapped_by=F.lit("code"), targets=F.lit(1)))
+    found = F.coalesce("crosswalk", "crosswalk_respelled", F.when(own.icd_code.isNotNull(), own))
+    exact = _preferred(crosswalk, F.col("source_code").alias("code"), "crosswalk")
+    respelled = _preferred(crosswalk, _plain("source_code").alias("plain"), "crosswalk_respelled")
+    return (
+        codes.withColumn("plain", _plain("code"))
+        .join(exact, "code", "left")
+        .join(respelled, "plain", "left")
+        .withColumn("found", found)
+        .withColumn("icd_category", F.substring("found.icd_code", 1, 3))
+        .join(_chapter_of_each_category(chapters), "icd_category", "left")
+        .select(
+            *codes.columns,
+            "found.icd_code",
+            "icd_category",
+            "icd_chapter",
+            F.coalesce("found.mapped_by", F.lit("unmapped")).alias("mapped_by"),
+            F.zeroifnull("found.targets").alias("targets"),
+        )
     )
-    return mapped.select(*codes.columns, "icd_code", "icd_category", "chapter.*", "mapped_by")
 
 
-def _as_icd(column: str) -> Column:
-    text = F.upper(F.trim(column))
-    dotted = F.rtrim(F.regexp_replace(text, _ICD_SHAPE, "$1.$2"), F.lit("."))
-    return F.when(text.rlike(_ICD_SHAPE), dotted)
+def _preferred(crosswalk: DataFrame, key: Column, method: str) -> DataFrame:
+    """Per key, a struct named `method` with the best target and the number of targets."""
+    best = F.min(F.struct(F.col("priority").isNull(), "priority", "icd_code"))["icd_code"]
+    choice = named(icd_code=best, mapped_by=F.lit(method), targets=F.count_distinct("icd_code"))
+    usable = crosswalk.withColumn("icd_code", _as_icd("icd_code")).dropna(subset="icd_code")
+    return usable.groupBy(key).agg(F.struct(*choice).alias(method))
+
+
+def _chapter_of_each_category(chapters: DataFrame) -> DataFrame:
+    """Spell the ranges out, which makes finding a chapter an equi-join. 9,360 categories exist."""
+    first, last = F.col("first_category"), F.col("last_category")
+    letters = (F.least(F.greatest(F.ascii(end), F.lit(65)), F.lit(90)) for end in (first, last))
+    # A digit followed by a digit or letter is a number below 360 in base 36.
+    category = F.concat(F.char("letter"), F.lpad(F.conv("number", 10, 36), 2, "0"))
+    return (
+        chapters.withColumn("letter", F.explode(F.sequence(*letters)))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(359))))
+        .withColumn("icd_category", category)
+        .where(F.col("icd_category").between(first, last))
+        .groupBy("icd_category", first)
+        .agg(F.min(F.struct(last, "chapter"))["chapter"].alias("chapter"))
+        .groupBy("icd_category")
+        .agg(F.max_by("chapter", first).alias("icd_chapter"))
+    )
 
 
-def _suggestion(column: str) -> Column:
-    text = ascii_lower(column)
-    return F.coalesce(*(F.when(text.rlike(phrase), code) for phrase, code in SUGGESTIONS.items()))
+def _as_icd(column: str) -> Column:
+    dotted = F.rtrim(F.upper(F.regexp_replace(column, _ICD_SHAPE, "$1.$2")), F.lit("."))
+    return F.when(F.col(column).rlike(_ICD_SHAPE), dotted)
 
 
-def _chapter(column: str) -> Column:
-    chapters = (
-        F.when(
-            F.col(column).between(first, last),
-            F.struct(*named(icd_chapter=F.lit(numeral), chapter_title=F.lit(title))),
-        )
-        for numeral, first, last, title in CHAPTERS
-    )
-    return F.coalesce(*chapters)
+def _plain(column: str) -> Column:
+    """A code without what a spreadsheet adds to it or takes from it."""
+    return F.regexp_replace(F.upper(F.trim(column)), r"^0*(\d+)(?:\.0)?\z", "$1")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse import schema
-from wardhouse.sources.extract import open_extract, read_updates
+from wardhouse.sources.extract import open_extract, read_optional, read_updates
 from wardhouse.star import calendar, codes
 from wardhouse.star.build import with_surrogate_key
-from wardhouse.star.icd import with_icd_codes
+from wardhouse.star.icd import CHAPTERS_SCHEMA, CROSSWALK_SCHEMA, with_icd_codes
 from wardhouse.star.rows import convert
 from wardhouse.star.updates import row_history
 
@@ -40,8 +40,13 @@ def dim_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_conditions_icd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The diagnosis codes with their ICD-10 code, category and chapter, where one can be told."""
-    return with_icd_codes(dim_conditions(spark, data_dir).drop("code_type"))
+    """The diagnosis codes with their ICD-10 code, category and chapter, where one is known.
+
+    The tables `icd_crosswalk` and `icd_chapters` are used if `data_dir` has them.
+    """
+    crosswalk = read_optional(spark, data_dir, "icd_crosswalk", CROSSWALK_SCHEMA)
+    chapters = read_optional(spark, data_dir, "icd_chapters", CHAPTERS_SCHEMA)
+    return with_icd_codes(dim_conditions(spark, data_dir).drop("code_type"), crosswalk, chapters)
 
 
 def code_description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ nothing: the latest `extract_date` wins, and within it the highest `update_id`.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardhouse.operators.frames import least_rows
 from wardhouse.operators.joins import lookup
 from wardhouse.schema import TABLE_OF_FEED, Feed
 from wardhouse.star.rows import convert
@@ -14,17 +15,19 @@ from wardhouse.star.rows import convert
 RECENCY = ("extract_date", "update_id")
 
 
-def latest_updates(updates: DataFrame, feed: Feed, *per: str) -> DataFrame:
-    """Each id's winning update as a row of the feed's table, followed by its `RECENCY`.
-
-    With further columns `per`, an id has one winner for each of their values.
-    """
-    winners = (
+def winning_updates(updates: DataFrame, *per: str) -> DataFrame:
+    """Each id's winning update. With columns `per`, an id has one for each of their values."""
+    return (
         updates.where(F.col("id").isNotNull())
         .groupBy("id", *per)
         .agg(F.max_by(F.struct(*updates.columns), F.struct(*RECENCY)).alias("winner"))
+        .select("winner.*")
     )
-    return convert(winners.select("winner.*"), feed, *RECENCY)
+
+
+def latest_updates(updates: DataFrame, feed: Feed, *per: str) -> DataFrame:
+    """The `winning_updates` as rows of the feed's table, followed by their `RECENCY`."""
+    return convert(winning_updates(updates, *per), feed, *RECENCY)
 
 
 def newer_than_stored(winners: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -45,18 +48,20 @@ def after_updates(raw: DataFrame, updates: DataFrame, feed: Feed) -> DataFrame:
 def row_history(raw: DataFrame, updates: DataFrame, feed: Feed) -> DataFrame:
     """Every state of the feed's table rows, valid from `valid_from` until before `valid_to`.
 
-    Rows of the full extract have no start and current rows no end. Within one daily extract only an
-    id's last update counts, so an id has at most one state per day.
+    An id has at most one state per day, so joining facts by id and day multiplies none. Of its rows
+    in the full extract the least counts, with nulls last, and has no start. Within a daily extract
+    its last update counts. The current state has no end. Rows without an id are left out.
     """
     key = TABLE_OF_FEED[feed].key
     first_updates = updates.groupBy(F.col("id").alias(key)).agg(
         F.min("extract_date").alias("valid_to")
     )
-    originals = convert(raw, feed).withColumn("valid_from", F.lit(None).cast("date"))
+    originals = least_rows(convert(raw, feed).where(F.col(key).isNotNull()), key)
+    first_states = originals.withColumn("valid_from", F.lit(None).cast("date"))
     next_update = F.lead("extract_date").over(Window.partitionBy(key).orderBy("extract_date"))
     later_states = (
         latest_updates(updates, feed, "extract_date")
         .withColumns({"valid_from": F.col("extract_date"), "valid_to": next_update})
         .drop(*RECENCY)
     )
-    return lookup(originals, first_updates, key).unionByName(later_states)
+    return first_states.join(first_updates, key, "left").unionByName(later_states)
