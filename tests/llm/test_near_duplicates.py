@@ -15,7 +15,7 @@ from tests.llm.support import (
     with_clashes,
 )
 from tests.support import AS_IF_HUGE, assert_same, rows, settings
-from wardhouse.llm import queries, tables
+from wardhouse.llm import linking, queries, tables
 from wardhouse.llm.fingerprints import fingerprint, fingerprint_classes, likeness
 from wardhouse.llm.near_duplicates import (
     drop_near_duplicates,
@@ -51,6 +51,7 @@ def texts():
 
 def test_groups_equal_all_pairs_with_tiny_tiles_and_no_broadcast(spark, texts, monkeypatch):
     monkeypatch.setattr(tables, "_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(linking, "_LAST_LINKS", 20)
     least = components_of(texts, 4)
     corpus = with_clashes(documents(spark, texts.items()), "kept", "hub").repartition(3)
     with settings(spark, AS_IF_HUGE):

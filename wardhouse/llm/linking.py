@@ -7,11 +7,11 @@ sets are similar enough. Only the connected components are wanted, which saves n
 1. Documents with equal sets are one node.
 2. Each member of a list is compared with the list's most typical member, its hub. That settles a
    group of near copies of any size in linear time.
-3. A member that its hub turns down is a stray. Strays are compared with the rest of their list in
+3. A member that its hub turns down is a stray. Strays are compared with the hub's other members in
    tiles of bounded size, so no link is lost. A tile returns a spanning forest.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -30,8 +30,10 @@ from wardhouse.operators.joins import lookup
 BLOCK_ROWS = 256
 
 _LIST = ["coordinate", "value"]
-_TILE = [*_LIST, "first_block", "second_block"]
-_SEAT = [*_TILE, "block", "doc_id", "home"]
+_TILE = ["hub", "first_block", "second_block"]
+_SEAT = [*_TILE, "block", "doc_id", "home", "similarity"]
+# The links are contracted across the cluster until this many are left, which one task finishes.
+_LAST_LINKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -75,11 +77,11 @@ def similarity_classes(
         )
         entries = store(_entries(nodes, scheme))
         profiles = store(_profiles(texts, entries, scheme.minhash))
-        members = store(_members(entries))
-        spokes = store(_confirmed_spokes(members, profiles, scheme.min_collisions, least))
-        seats = _seats(members, spokes, entries, block_rows)
+        spokes = store(_spokes(profiles, scheme.min_collisions, least))
+        seats = _seats(spokes, profiles, block_rows)
         forests = _tile_forests(seats, profiles, scheme.min_collisions, least)
-        return _classes(sketches, nodes, spokes.toDF("a", "b").unionByName(forests))
+        links = forests.union(spokes.where("linked").select("doc_id", "hub"))
+        return _classes(sketches, nodes, links)
 
     return store_result(documents.sparkSession, job)
 
@@ -118,46 +120,51 @@ def _entries(nodes: DataFrame, scheme: PostingScheme) -> DataFrame:
 
 
 def _profiles(texts: DataFrame, entries: DataFrame, minhash: MinHash) -> DataFrame:
-    """The entries with their full sets. No other document's set is ever stored or shuffled."""
+    """The members of all lists of two or more, with their keys, their lists' hubs and their sets.
+
+    The set of a document that is posted nowhere is never stored or shuffled.
+    """
+    members = entries.select("doc_id", "typicality", F.inline(F.transform("posted", _list_at)))
+    most_typical = F.max(F.struct("typicality", "doc_id"))["doc_id"]
+    hubs = members.groupBy(*_LIST).agg(F.when(F.count("*") > 1, most_typical).alias("hub"))
+    lists = (
+        lookup(members.drop("typicality"), store(hubs.dropna()), _LIST, "inner")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("coordinate", "hub")).alias("lists"))
+    )
     return (
         attach(texts, entries.select("doc_id"), "doc_id", "left_semi")
         .select("doc_id", minhash.full_set("text").alias("set"))
         .groupBy("doc_id")
         .agg(F.min_by("set.shingles", "set.digest").alias("shingles"))
-        .join(entries.drop("typicality"), "doc_id")
-    )
-
-
-def _members(entries: DataFrame) -> DataFrame:
-    """The members of all lists of two or more, each with its list's `hub` and `length`."""
-    members = entries.select("doc_id", "typicality", F.inline(F.transform("posted", _list_at)))
-    hubs = members.groupBy(*_LIST).agg(
-        F.max(F.struct("typicality", "doc_id"))["doc_id"].alias("hub"),
-        F.count("*").alias("length"),
+        .join(entries.select("doc_id", "keys"), "doc_id")
+        .join(lists, "doc_id")
     )
-    hubs = store(hubs.where(F.col("length") > 1))
-    return lookup(members.drop("typicality"), hubs, _LIST, "inner")
 
 
 def _list_at(coordinate: Column) -> Column:
     return F.struct(coordinate.alias("coordinate"), F.get("keys", coordinate).alias("value"))
 
 
-def _confirmed_spokes(
-    members: DataFrame, profiles: DataFrame, min_collisions: int, least: Fraction
-) -> DataFrame:
-    """The pairs (doc_id, hub) that are links."""
-    pairs = store(members.select("doc_id", "hub").where("doc_id != hub").distinct())
-    sides = profiles.select("doc_id", "keys", "shingles")
+def _spokes(profiles: DataFrame, min_collisions: int, least: Fraction) -> DataFrame:
+    """Each document with each of its hubs, their `similarity`, and whether they are `linked`."""
+    members = profiles.withColumn("hub", F.explode(F.array_except("lists.hub", F.array("doc_id"))))
+    hubs = profiles.where(F.array_contains("lists.hub", F.col("doc_id"))).select(
+        F.col("doc_id").alias("hub"),
+        F.col("keys").alias("hub_keys"),
+        F.col("shingles").alias("hub_shingles"),
+    )
     collisions = F.size(F.array_remove(F.zip_with("keys", "hub_keys", lambda a, b: a == b), False))
-    common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
-    sizes = F.size("shingles").cast("long") + F.size("hub_shingles")
-    return (
-        lookup(pairs, sides.toDF("hub", "hub_keys", "hub_shingles"), "hub", "inner")
-        .join(sides, "doc_id")
-        .where((collisions >= min_collisions) & _similar(common, sizes, least))
-        .select("doc_id", "hub")
+    compared = lookup(members.drop("lists"), hubs, "hub", "inner").withColumns(
+        {
+            "common": F.size(F.array_intersect("shingles", "hub_shingles")).cast("long"),
+            "sizes": F.size("shingles").cast("long") + F.size("hub_shingles"),
+        }
     )
+    common, sizes = F.col("common"), F.col("sizes")
+    linked = (collisions >= min_collisions) & _similar(common, sizes, least)
+    similarity = common / (sizes - common)
+    return compared.select("doc_id", "hub", similarity.alias("similarity"), linked.alias("linked"))
 
 
 def _similar(common: Column | int, sizes: Column | int, least: Fraction) -> Column | bool:
@@ -165,34 +172,36 @@ def _similar(common: Column | int, sizes: Column | int, least: Fraction) -> Colu
     return common * (least.denominator + least.numerator) >= sizes * least.numerator
 
 
-def _seats(members: DataFrame, spokes: DataFrame, entries: DataFrame, block_rows: int) -> DataFrame:
-    """Deal the lists that have strays into tiles, with one row per tile and member.
+def _seats(spokes: DataFrame, profiles: DataFrame, block_rows: int) -> DataFrame:
+    """Deal the members of the hubs that have strays into tiles, one row per tile and member.
 
-    Strays fill a list's first blocks and settled members the others. A tile is a block of strays
-    with any block. Documents with the same `home` are known to be connected.
+    Strays fill a hub's first blocks and linked members the others. A tile is a block of strays with
+    any block. Documents with the same `home` are known to be connected.
     """
-    others = members.where("doc_id != hub AND length > 2")
-    sided = store(others.join(spokes.withColumn("settled", F.lit(True)), ["doc_id", "hub"], "left"))
-    settled = F.col("settled").isNotNull()
-    open_lists = store(sided.where(~settled).groupBy(*_LIST).agg(F.count("*").alias("strays")))
-    homes = spokes.groupBy("doc_id").agg(F.min("hub").alias("home"))
-
-    stray_blocks = F.ceil(F.col("strays") / block_rows)
-    settled_blocks = F.ceil((F.col("length") - 1 - F.col("strays")) / block_rows)
-    draw = F.xxhash64("doc_id")
-    block = F.when(settled, stray_blocks + F.pmod(draw, settled_blocks)).otherwise(
-        F.pmod(draw, stray_blocks)
+    linked, stray_blocks = F.col("linked"), F.col("stray_blocks")
+    open_hubs = store(
+        spokes.groupBy("hub")
+        .agg(
+            F.ceil(F.count_if(~linked) / block_rows).alias("stray_blocks"),
+            F.ceil(F.count_if(linked) / block_rows).alias("linked_blocks"),
+            F.count("*").alias("members"),
+        )
+        .where("stray_blocks > 0 AND members > 1")
     )
-    facing_blocks = stray_blocks + F.when(settled, 0).otherwise(settled_blocks)
+    homes = spokes.where(linked).groupBy("doc_id").agg(F.min("hub").alias("home"))
+    draw = F.xxhash64("doc_id")
+    block = F.when(linked, stray_blocks + F.pmod(draw, "linked_blocks"))
+    facing_blocks = stray_blocks + F.when(linked, 0).otherwise(F.col("linked_blocks"))
     return (
-        lookup(sided, open_lists, _LIST, "inner")
+        lookup(spokes, open_hubs, "hub", "inner")
+        .join(profiles.drop("shingles"), "doc_id")
         .join(homes, "doc_id", "left")
-        .join(entries, "doc_id")
-        .withColumns({"block": block, "home": F.coalesce("home", "doc_id")})
+        .withColumn("home", F.coalesce("home", "doc_id"))
+        .withColumn("block", block.otherwise(F.pmod(draw, stray_blocks)))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), facing_blocks - 1)))
         .withColumn("first_block", F.least("block", "facing"))
         .withColumn("second_block", F.greatest("block", "facing"))
-        .select(*_SEAT, "keys", "posted")
+        .select(*_SEAT, "keys", "lists")
     )
 
 
@@ -200,7 +209,7 @@ def _tile_forests(
     seats: DataFrame, profiles: DataFrame, min_collisions: int, least: Fraction
 ) -> DataFrame:
     """The links (a, b) inside tiles. Keys go first, so that sets travel only where needed."""
-    candidates = partial(_candidate_pairs, min_collisions=min_collisions)
+    candidates = partial(_candidate_pairs, min_collisions=min_collisions, least=least)
 
     def screen(tile: pa.Table) -> pa.Table:
         return tile.select(_SEAT).take(np.union1d(*candidates(tile)))
@@ -213,22 +222,29 @@ def _tile_forests(
     return filled.groupBy(*_TILE).applyInArrow(confirm, "a long, b long")
 
 
-def _candidate_pairs(tile: pa.Table, min_collisions: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows that collide often enough. Each pair counts in its first list only."""
-    block, home = tile["block"].to_numpy(), tile["home"].to_numpy()
-    coordinate, first, second = (tile[name][0].as_py() for name in _TILE if name != "value")
+def _candidate_pairs(
+    tile: pa.Table, min_collisions: int, least: Fraction
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that may be links. A pair counts only under the hub of its first list."""
+    hub, first, second = (tile[name][0].as_py() for name in _TILE)
+    block, home, similarity = (tile[name].to_numpy() for name in ("block", "home", "similarity"))
     keys = tile["keys"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    posted = tile["posted"].combine_chunks()
-    earlier = np.zeros(keys.shape, bool)
-    earlier[posted.value_parent_indices().to_numpy(), posted.flatten().to_numpy()] = True
-    earlier[:, coordinate:] = False
-
     left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
     collide = keys[left, None] == keys[right]
     wanted = (collide.sum(axis=2) >= min_collisions) & (home[left, None] != home[right])
-    wanted &= ~(collide & earlier[left, None] & earlier[right]).any(axis=2)
+    # Jaccard distance is a metric, so two linked documents are about equally far from their hub.
+    wanted &= abs(similarity[left, None] - similarity[right]) <= float(1 - least) + 1e-9
     rows, columns = np.nonzero(np.triu(wanted) if first == second else wanted)
-    return left[rows], right[columns]
+    left, right = left[rows], right[columns]
+
+    lists = tile["lists"].combine_chunks()
+    coordinates, hubs = (field.to_numpy() for field in lists.flatten().flatten())
+    places = lists.value_parent_indices().to_numpy(), coordinates
+    posted, under_hub = np.zeros((2, *keys.shape), bool)
+    posted[places], under_hub[places] = True, hubs == hub
+    meet = collide[rows, columns] & posted[left] & posted[right]
+    here = meet.any(axis=1) & under_hub[left, meet.argmax(axis=1)]
+    return left[here], right[here]
 
 
 def _spanning_forest(
@@ -247,8 +263,28 @@ def _spanning_forest(
     return pa.table({"a": ids[left[linked]], "b": ids[right[linked]]})
 
 
+def _label_last_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find with path halving."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parents[root(a)] = root(b)
+    labels = [pa.array(nodes, pa.int64()) for nodes in (list(parents), list(map(root, parents)))]
+    yield pa.record_batch(labels, ["node", "component"])
+
+
 def _classes(sketches: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
-    labels = store(connected_components(links))
+    def finish(rest: DataFrame) -> DataFrame:
+        return rest.coalesce(1).mapInArrow(_label_last_links, "node long, component long")
+
+    labels = store(connected_components(links, finish, _LAST_LINKS))
     names = store(labels.groupBy("component").agg(F.min("node").alias("least")))
     named = lookup(labels, names, "component").select(F.col("node").alias("doc_id"), "least")
     set_classes = store(
