@@ -12,7 +12,7 @@ from wardhouse.llm import recipe
 from wardhouse.llm.decontamination import drop_contaminated
 from wardhouse.llm.mixing import mix_sources
 from wardhouse.llm.near_duplicates import drop_near_duplicates
-from wardhouse.llm.sharding import assign_shards
+from wardhouse.llm.sharding import assign_shards, in_shard_order
 from wardhouse.llm.tables import store_result
 from wardhouse.llm.toxicity import drop_toxic, fit_toxicity
 
@@ -38,8 +38,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `shard` and `slot`, so that every shard has the whole mixture."""
-    return assign_shards(docs, recipe.SHARDS)
+    """Add `shard` and `slot`, so that every shard has the whole mixture, and sort by them."""
+    return in_shard_order(assign_shards(docs, recipe.SHARDS))
 
 
 STAGES = [

@@ -28,7 +28,7 @@ ODD_TEXTS = (
     LONG_TEXT,
 )
 # Names that the operators use inside, and names that trip careless column handling.
-CLASHING = ("row", "found", "count", "number", "draw", "name", "keys", "n_rows", "a.b", "with space")
+CLASHING = ("row", "found", "count", "number", "draw", "name", "keys", "n_rows", "a.b", "a space")
 
 
 def documents(spark: SparkSession, records: Iterable[tuple]) -> DataFrame:

@@ -54,7 +54,8 @@ def test_code_lengths_equal_the_textbook_coder(training, order):
 def test_odd_texts_get_a_language_only_if_they_have_a_letter(spark, training):
     models = fit_languages(training)
     mostly_german = "the street " * 10 + "die straße " * 100_000
-    corpus = documents(spark, enumerate([*ODD_TEXTS[:3], "12 ?! ½", "語", mostly_german, "the dog"]))
+    texts = [*ODD_TEXTS[:3], "12 ?! ½", "語", mostly_german, "the dog"]
+    corpus = documents(spark, enumerate(texts))
     result = identify_languages(with_clashes(corpus, "score"), models)
     found = rows(result.select("doc_id", "lang_pred", "score"))
     assert [row[1:] for row in found[:4]] == [("und", 0.0)] * 4

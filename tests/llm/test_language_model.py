@@ -24,7 +24,8 @@ class TextbookModel:
         for n in range(order, 0, -1):
             for gram, count in counts.items():
                 self.following[gram[:-1]][gram[-1]] = count
-            self.discounts[n] = [0, *(self.discount(Counter(counts.values()), k) for k in (1, 2, 3))]
+            of_count = Counter(counts.values())
+            self.discounts[n] = [0, *(self.discount(of_count, k) for k in (1, 2, 3))]
             counts = Counter(gram[1:] for gram in counts)
 
     @staticmethod

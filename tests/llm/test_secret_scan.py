@@ -23,7 +23,7 @@ HEX, MIXED = "0123456789abcdef", string.ascii_letters + string.digits
 
 
 def labelled(seed, count):
-    """Findings of which some differ by their value only, their neighbours only or their path only."""
+    """Findings of which some differ only by their value, their neighbours or their path."""
     pick = random.Random(seed)
 
     def drawn(alphabet):

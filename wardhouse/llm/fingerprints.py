@@ -29,7 +29,7 @@ def fingerprint(text: Column | str, minhash: MinHash = DEFAULT_MINHASH) -> Colum
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """The share of values in which two fingerprint columns agree, which estimates Jaccard's index."""
+    """The share of values in which two fingerprint columns agree: an estimate of Jaccard."""
     starts = F.sequence(F.lit(1), F.length(one), F.lit(_VALUE_BYTES))
 
     def agree(start: Column) -> Column:

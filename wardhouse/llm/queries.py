@@ -36,7 +36,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     scored = score_toxicity(documents, fit_toxicity(documents, training_labels(spark, data_dir)))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return scored.select("doc_id", held_out(recipe.CLASSIFIER_FOLDS), "score", predicted, "passages")
+    unseen = held_out(recipe.CLASSIFIER_FOLDS)
+    return scored.select("doc_id", unseen, "score", predicted, "passages")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ The rows of each source are shuffled by a seeded hash, and row i of n gets the f
 any stretch of it has the corpus's mixture. The order is then cut into equal shards.
 
 Only built-in DataFrame functions are used. Ranks are counted in blocks, on rows of a few numbers,
-so no task sorts a whole source, and texts are shuffled once at most.
+so no task sorts a whole source and no text is shuffled for them.
 """
 
 from collections.abc import Sequence
@@ -49,10 +49,14 @@ def assign_shards(
     return with_fields(attach(numbered, places, "number"), F.struct("shard", "slot"), keep="row.*")
 
 
+def in_shard_order(sharded: DataFrame) -> DataFrame:
+    """Lay the rows out as a trainer reads them. A large shard spans several partitions."""
+    return sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write a new Parquet folder per shard, whose files, taken by name, are in slot order."""
-    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(path)
+    in_shard_order(sharded).write.partitionBy("shard").parquet(path)
 
 
 def _places(rows: DataFrame, shards: int, seed: int) -> DataFrame:

@@ -49,7 +49,7 @@ class UrlRule:
 
 
 def site_rule(verdict: str, host: str, path: str = "/") -> UrlRule:
-    """The rule for a lower-case host and its subdomains, where the URL's path starts with `path`."""
+    """The rule for a lower-case host and its subdomains, where the path starts with `path`."""
     plain = re.sub(r"[*?\\]", r"\\\g<0>", host + path)
     endings = ["**"] if path else ["", "/**"]
     globs = (f"{subdomain}{plain}{ending}" for subdomain in ("", "*.") for ending in endings)
