@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus's tables, and
 works on everything that the stage before it kept. All but the last return the columns that they
-were given, whatever their names. An empty table passes through every stage, and a null text is
-treated as an empty one. The operators' docstrings define the other odd cases.
+were given, whatever their names. In every stage texts count whole, however long, a null text is an
+empty one, and an empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +18,42 @@ from wardhouse.llm.toxicity import drop_toxic, fit_toxicity
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop all that are more likely toxic than not."""
+    """Learn from the labelled documents, and drop all that score 0.5 or more.
+
+    Only the text decides, so repeated rows stay or go together.
+    """
     return drop_toxic(docs, fit_toxicity(docs, recipe.training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by a similarity of 0.8 in 5-word shingles."""
+    """Keep the least id of each group linked by a similarity of 0.8 in 5-word shingles.
+
+    Of rows that repeat an id, one stays. Wordless texts and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have 5% or more of their words from the benchmark."""
+    """Drop the documents that have 5% or more of their words from the benchmark.
+
+    Only the text decides, so repeated rows stay or go together. Wordless texts stay.
+    """
     return drop_contaminated(docs, recipe.read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share of the words."""
+    """Drop and repeat documents until each source has its share of the words.
+
+    Copies keep their id. Null is a source of its own, and repeated rows are treated alike.
+    """
     return mix_sources(docs, recipe.SOURCE_WEIGHTS, recipe.WORD_BUDGET, recipe.MAX_COPIES)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `shard` and `slot`, so that every shard has the whole mixture, and sort by them."""
+    """Add `shard` and `slot`, so that every shard has the whole mixture, and sort by them.
+
+    Every row gets a place of its own, repeats too. Columns with the two names are replaced.
+    """
     return in_shard_order(assign_shards(docs, recipe.SHARDS))
 
 

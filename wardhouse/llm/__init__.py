@@ -1,6 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-They take tables of documents with the columns `doc_id` and `text`, and `source` or `lang` where
+They take tables of documents with an integer `doc_id` and a `text`, and `source` or `lang` where
 these matter. Nothing else in the library depends on this package.
 """
 

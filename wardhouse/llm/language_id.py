@@ -27,8 +27,7 @@ from wardhouse.llm.arrays import (
     text_bytes,
     text_function,
 )
-from wardhouse.llm.tables import store, uniform, with_fields
-from wardhouse.operators.joins import lookup
+from wardhouse.llm.tables import attach, store, uniform, with_fields
 from wardhouse.sources.scratch import scratch_scope
 
 UNDETERMINED = "und"
@@ -151,7 +150,7 @@ def _sample(documents: DataFrame, sample_bytes: int) -> DataFrame:
     likely = F.col("draw") <= F.greatest("first", 2 * share / F.col("all"))
     taken = F.sum("bytes").over(Window.partitionBy("lang").orderBy("draw", "text"))
     return (
-        lookup(labelled, languages, "lang", "inner")
+        attach(labelled, languages, "lang")
         .where(likely)
         .distinct()
         .withColumn("before", taken - F.col("bytes"))

@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from wardhouse.llm.tables import store
+from wardhouse.llm.tables import bounded_sample, store
 from wardhouse.sources.scratch import scratch_folder, scratch_scope
 
 CONTEXT_CHARS = 40
@@ -97,12 +97,8 @@ def fit_secret_filter(
     """
     texts = ["path", "before", "value", "after"]
     with scratch_scope(findings.sparkSession):
-        sample = store(
-            findings.where(F.col("value").isNotNull() & F.col("is_secret").isNotNull())
-            .select(*texts, F.col("is_secret").cast("double").alias("label"))
-            .orderBy(F.xxhash64(*texts), "label")
-            .limit(max_findings)
-        )
+        labelled = findings.select(*texts, F.col("is_secret").cast("double").alias("label"))
+        sample = bounded_sample(labelled.dropna(subset=["value", "label"]), max_findings)
         if sample.select("label").distinct().count() < 2:
             return SecretFilter(tuple(_COMMON_WORDS), ("1D",))
         dictionary = sorted({*_COMMON_WORDS, *_frequent_words(sample, dictionary_words)})

@@ -47,6 +47,18 @@ def uniform(*columns: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / 2.0**52
 
 
+def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows, drawn by the hash of their contents, as a stored table.
+
+    A filter first leaves about twice as many, so the final cut is small however many tasks feed it.
+    """
+    everything, draw = store(rows), uniform(*rows.columns)
+    count = everything.count()
+    if count <= limit:
+        return everything
+    return store(everything.where(draw < 2 * limit / count).orderBy(draw).limit(limit))
+
+
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
     with settings(spark, _RELEASE_SHUFFLES):

@@ -26,7 +26,7 @@ from wardhouse.llm.arrays import (
     text_function,
 )
 from wardhouse.llm.minhash import MinHash
-from wardhouse.llm.tables import attach, store, with_fields
+from wardhouse.llm.tables import attach, bounded_sample, store, with_fields
 from wardhouse.llm.words import ALPHANUMERIC, as_sets, split_words
 from wardhouse.sources.scratch import scratch_scope
 
@@ -181,14 +181,13 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """Labelled texts, one per MinHash value, lest a much copied text make all its words toxic."""
-    drawn = store(
+    labelled = (
         labels.select("doc_id", F.col("toxic").cast("int"))
         .where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
+    drawn = bounded_sample(labelled, max_examples)
     family = MinHash(permutations=1).sketch("text")["signature"][0]
     return store(
         attach(documents.select("doc_id", "text"), drawn, "doc_id")
