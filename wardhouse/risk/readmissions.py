@@ -1,11 +1,11 @@
 """Inpatient stays, and which of them end in a readmission within 30 days."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.times import SECONDS_PER_DAY, instant
 from wardhouse.operators.frames import keep_filled, named
-from wardhouse.operators.joins import materialize_unless_small
+from wardhouse.operators.joins import hot_rows, materialize_unless_small
 from wardhouse.operators.running import min_before
 
 READMISSION_SECONDS = 30 * SECONDS_PER_DAY
@@ -43,7 +43,12 @@ def with_readmission(stays: DataFrame) -> DataFrame:
     latest_first = [admitted.desc(), discharged.desc_nulls_first()]
     day_backwards = -F.floor(admitted / SECONDS_PER_DAY)
     stays = materialize_unless_small(stays)
-    followed = min_before(stays, "next", "admitted", ["patient_id"], day_backwards, latest_first)
+    patient = ["patient_id"]
+    is_hot = hot_rows(stays, patient)
+    next_stay = F.lag(admitted).over(Window.partitionBy(*patient).orderBy(*latest_first))
+    # Only a hot patient's stays are worth cutting into days.
+    cut = min_before(stays.where(is_hot), "next", "admitted", patient, day_backwards, latest_first)
+    followed = stays.where(~is_hot).withColumn("next", next_stay).unionByName(cut)
     in_time = (F.col("next") - discharged).between(0, READMISSION_SECONDS)
     return followed.withColumn("readmitted", F.when(in_time, F.col("next"))).drop("next")
 
