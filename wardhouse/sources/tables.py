@@ -90,9 +90,11 @@ class KeyedTable(StoredTable):
         """
         version = version or self.versions.current()
         layers = self._layers(version.folders.values())
-        if among is not None and version.folders:
-            touched = among.select(self._bucket(version.notes["buckets"])).distinct().collect()
-            scanned = layers.where(F.col(BUCKET_COLUMN).isin([bucket for (bucket,) in touched]))
+        if among is not None:
+            touched = among.select(self._bucket(self._buckets(version))).distinct().collect()
+            bucket = F.col(BUCKET_COLUMN)
+            # Rows that were stored without buckets may belong to any.
+            scanned = layers.where(bucket.isin([at for (at,) in touched]) | bucket.isNull())
             wanted = lookup(scanned, among, among.columns, "left_semi", nulls_match=True)
             layers = materialize_unless_small(wanted)
         rows = self._uppermost(layers) if len(version.folders) > 1 else layers
@@ -109,7 +111,7 @@ class KeyedTable(StoredTable):
         Without rows and notes, nothing is committed.
         """
         previous = self.versions.current()
-        buckets = previous.notes.get("buckets") or shuffle_partitions(self.spark)
+        buckets = self._buckets(previous)
         merged = [self._write_buckets(rows, buckets)]
         if not partitions_in(self.spark, self.versions.path(*merged), BUCKET_COLUMN):
             self.versions.discard_own([merged.pop()])
@@ -127,15 +129,16 @@ class KeyedTable(StoredTable):
         folders = list(current.folders.values())
         if len(folders) > keep + 1:
             rows = self._uppermost(self._layers(folders[keep:]))
-            folded = self._write_buckets(rows, current.notes["buckets"])
-            self._commit(current, [*folders[:keep], folded], merged=[])
+            buckets = self._buckets(current)
+            folded = self._write_buckets(rows, buckets)
+            self._commit(current, [*folders[:keep], folded], buckets=buckets, merged=[])
 
     def changes(self, after: int, until: int) -> DataFrame | None:
         """The signed rows that lead from one version to a later one; None if they are not known."""
         if not after:
             return None
         first, *later = map(self.versions.get, range(after, until + 1))
-        if any(version.notes["merged"] is None for version in later):
+        if any(version.notes.get("merged") is None for version in later):
             return None
         merged = [folder for version in later for folder in version.notes["merged"]]
         needed = map(self.versions.path, [*first.folders.values(), *merged])
@@ -145,6 +148,9 @@ class KeyedTable(StoredTable):
         removed = self.read(added.select(*self.key).distinct(), first)
         return added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
 
+    def _buckets(self, version: Version) -> int:
+        return version.notes.get("buckets") or shuffle_partitions(self.spark)
+
     def _bucket(self, buckets: int) -> Column:
         field = StructType.fromDDL(self.schema)[self.key[0]]
         return F.pmod(F.xxhash64(F.col(field.name).cast(field.dataType)), buckets).cast("int")

@@ -2,11 +2,11 @@
 
 The feed mixes ICD-10 with other vocabularies and says nothing about how they correspond. A code is
 never guessed from its description, which may only mention a disease, deny it or name a relative's.
-`mapped_by` tells where each row's ICD code comes from:
+`mapped_by` tells where each row's ICD code comes from, which is the first of these that applies:
 
 - `crosswalk`: the crosswalk lists the code as it is written.
-- `crosswalk_respelled`: it does apart from outer spaces, case, leading zeros or a final ".0".
 - `code`: the code is ICD-10 already, apart from case, spaces or a missing point.
+- `crosswalk_respelled`: it is listed apart from outer spaces, case, leading zeros or a final ".0".
 - `unmapped`: none of these. The ICD columns are null, and a coder has to look at it.
 """
 
@@ -76,7 +76,7 @@ def with_icd_codes(
         chapters = small_frame(spark, DEFAULT_CHAPTERS, CHAPTERS_SCHEMA)
 
     own = F.struct(*named(icd_code=_as_icd("code"), mapped_by=F.lit("code"), targets=F.lit(1)))
-    found = F.coalesce("crosswalk", "crosswalk_respelled", F.when(own.icd_code.isNotNull(), own))
+    found = F.coalesce("crosswalk", F.when(own.icd_code.isNotNull(), own), "crosswalk_respelled")
     exact = _preferred(crosswalk, F.col("source_code").alias("code"), "crosswalk")
     respelled = _preferred(crosswalk, _plain("source_code").alias("plain"), "crosswalk_respelled")
     return (
