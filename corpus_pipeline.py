@@ -4,17 +4,22 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corp
 works on everything that the stage before it kept. All but the last return the columns that they
 were given, whatever their names. In every stage texts count whole, however long, a null text is an
 empty one, and an empty table gives an empty table.
+
+Run it as `python corpus_pipeline.py CORPUS SHARDS`, or through `spark-submit`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.llm import recipe
 from wardhouse.llm.decontamination import drop_contaminated
 from wardhouse.llm.mixing import mix_sources
 from wardhouse.llm.near_duplicates import drop_near_duplicates
-from wardhouse.llm.sharding import assign_shards, in_shard_order
+from wardhouse.llm.sharding import assign_shards, in_shard_order, write_shards
 from wardhouse.llm.tables import store_result
 from wardhouse.llm.toxicity import drop_toxic, fit_toxicity
+from wardhouse.session import open_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,3 +85,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return store_result(spark, lambda: stage(spark, after(stages - 1), sf_dir))
 
     return after(len(STAGES))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("shards", help="a new folder, which gets a subfolder per shard")
+    arguments = parser.parse_args()
+    write_shards(run(open_session("corpus"), arguments.corpus), arguments.shards)
+
+
+if __name__ == "__main__":
+    main()

@@ -3,7 +3,8 @@
 Every document gets a rate, its expected number of copies. The rates are as close to 1 as they can
 be, in relative entropy, while each source's words add up to its target and no rate passes the cap.
 The solution tilts them exponentially, `rate = min(exp(tilt * size), cap)`, with one tilt per
-source. Newton's method finds the tilts on the convex dual, with one aggregation per step.
+source, so long documents move furthest. Newton's method finds the tilts on the convex dual, with
+one aggregation per step.
 
 Rates become whole copies by Pareto order sampling (Rosén, 1997): documents queue for one more copy
 in a random order that favours large fractions, and are served until their source's target is met.

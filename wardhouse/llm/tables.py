@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from wardhouse.session import settings
 from wardhouse.sources.scratch import scratch_folder, scratch_scope
 
-# A million rows of a few numbers take some tens of megabytes as a hash table.
-_BROADCAST_ROWS = 1_000_000
+# That many rows of a few numbers take up to about 60 MB as a hash table.
+_BROADCAST_ROWS = 500_000
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
