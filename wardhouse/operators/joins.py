@@ -21,10 +21,14 @@ _SALT = "_salt"
 _SCAN_STEPS = {"LogicalRelation", "LocalRelation", "Project", "Filter", "Generate", "Union"}
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    return int(_plan(rows).stats().sizeInBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the planner's size for `rows` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(_plan(rows).stats().sizeInBytes()) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def materialize_unless_small(rows: DataFrame) -> DataFrame:

@@ -122,7 +122,9 @@ class Database:
         if self.options["url"].startswith("jdbc:postgresql"):
             return [f"TRUNCATE TABLE {', '.join(present)}"]
         # Other databases refuse to truncate any table that a foreign key refers to.
-        parents = {column.parent_table for name in kinds for column in self.describe(name)}
+        with self._connection() as connection:
+            referring = connection.getMetaData().getExportedKeys
+            parents = [t for t in present if _fetch(referring(*_address(connection, t)), "FK_NAME")]
         return [f"{'DELETE FROM' if t in parents else 'TRUNCATE TABLE'} {t}" for t in present]
 
     def object_kinds(self) -> dict[str, str]:
@@ -135,9 +137,7 @@ class Database:
     def describe(self, table_name: str) -> list[DatabaseColumn]:
         """The columns of a table or view, with the keys and lengths that the database enforces."""
         with self._connection() as connection:
-            meta = connection.getMetaData()
-            stored_name = table_name.upper() if meta.storesUpperCaseIdentifiers() else table_name
-            table = connection.getCatalog(), connection.getSchema(), stored_name
+            meta, table = connection.getMetaData(), _address(connection, table_name)
             keys = _fetch(meta.getPrimaryKeys(*table), "COLUMN_NAME")
             links = _fetch(meta.getImportedKeys(*table), "FKCOLUMN_NAME", "PKTABLE_NAME")
             listing = meta.getColumns(*table, "%")
@@ -192,6 +192,13 @@ class Database:
             yield connection
 
 
+def _address(connection: JavaObject, table_name: str) -> tuple[str, str, str]:
+    """A table's catalog, schema and name, as the database stores them."""
+    in_capitals = connection.getMetaData().storesUpperCaseIdentifiers()
+    stored_name = table_name.upper() if in_capitals else table_name
+    return connection.getCatalog(), connection.getSchema(), stored_name
+
+
 def _fetch(results: JavaObject, *columns: str) -> list[tuple]:
     with closing(results):
         return [tuple(map(results.getObject, columns)) for _ in iter(results.next, False)]

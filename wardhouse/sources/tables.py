@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wardhouse.functions.times import key_year
 from wardhouse.operators.frames import small_frame, union_all
-from wardhouse.operators.joins import lookup, materialize_unless_small
+from wardhouse.operators.joins import estimated_bytes, lookup, materialize_unless_small
 from wardhouse.session import shuffle_partitions
 from wardhouse.sources import files
 from wardhouse.sources.versions import Version, Versions
@@ -17,6 +17,8 @@ from wardhouse.sources.versions import Version, Versions
 YEAR_COLUMN = "stored_year"
 BUCKET_COLUMN = "stored_bucket"
 
+_BUCKET_BYTES, _MIN_BUCKETS = 128 << 20, 16
+
 
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
     """The Parquet rows under any number of folders, none included."""
@@ -69,11 +71,11 @@ class SnapshotTable(StoredTable):
 class KeyedTable(StoredTable):
     """A table into which changed keys are merged at a cost that follows the change, not the table.
 
-    Rows lie in one folder per hash bucket of the first key column, as many buckets as there were
-    shuffle partitions at the last full load. A merge only writes its own rows, and reading hides
-    the older rows of every key that a later merge brought again. When more than `max_merges` have
-    piled up, the recent ones are folded into one. An older one joins them only once they outweigh
-    it, so the bulk of the table is seldom rewritten.
+    Rows lie in one folder per hash bucket of the first key column. The number of buckets follows
+    the table's size whenever it is written whole. A merge only writes its own rows, and reading
+    hides the older rows of every key that a later merge brought again. When more than `max_merges`
+    have piled up, the recent ones are folded into one. An older one joins them only once they
+    outweigh it, so the bulk of the table is seldom rewritten.
     """
 
     def __init__(
@@ -101,7 +103,7 @@ class KeyedTable(StoredTable):
         return rows.select(*self.columns)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        previous, buckets = self.versions.current(), shuffle_partitions(self.spark)
+        previous, buckets = self.versions.current(), self._buckets_for(estimated_bytes(rows))
         folder = self._write_buckets(rows, buckets)
         self._commit(previous, [folder], buckets=buckets, merged=None, **notes)
 
@@ -119,7 +121,7 @@ class KeyedTable(StoredTable):
         if merged or notes:
             self._commit(previous, folders, buckets=buckets, merged=merged, **notes)
         if len(folders) > self.max_merges:
-            sizes = [files.total_bytes(self.spark, self.versions.path(part)) for part in folders]
+            sizes = list(map(self._bytes, folders))
             outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
             self.compact(keep=next(outweighed, len(folders) - 2))
 
@@ -129,7 +131,8 @@ class KeyedTable(StoredTable):
         folders = list(current.folders.values())
         if len(folders) > keep + 1:
             rows = self._uppermost(self._layers(folders[keep:]))
-            buckets = self._buckets(current)
+            size = sum(map(self._bytes, folders))
+            buckets = self._buckets(current) if keep else self._buckets_for(size)
             folded = self._write_buckets(rows, buckets)
             self._commit(current, [*folders[:keep], folded], buckets=buckets, merged=[])
 
@@ -149,7 +152,13 @@ class KeyedTable(StoredTable):
         return added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
 
     def _buckets(self, version: Version) -> int:
-        return version.notes.get("buckets") or shuffle_partitions(self.spark)
+        return version.notes.get("buckets") or self._buckets_for(0)
+
+    def _buckets_for(self, size: int) -> int:
+        return min(max(size // _BUCKET_BYTES, _MIN_BUCKETS), shuffle_partitions(self.spark))
+
+    def _bytes(self, folder: str) -> int:
+        return files.total_bytes(self.spark, self.versions.path(folder))
 
     def _bucket(self, buckets: int) -> Column:
         field = StructType.fromDDL(self.schema)[self.key[0]]
