@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes, words_of
 from tests.support import assert_same, rows
-from wardhouse.llm import queries
+from wardhouse.llm import hash_arrays, queries
 from wardhouse.llm.language_model import fit_kneser_ney, score_texts
 from wardhouse.llm.statements import TOKEN_FREQUENCY_SCORES_SQL
 
@@ -85,6 +85,13 @@ def test_a_long_text_counts_whole_and_an_empty_corpus_is_a_model(spark):
     assert score_texts(corpus.limit(0), blank).isEmpty()
 
 
+def test_a_model_in_a_store_that_is_not_mounted_is_fetched_by_spark(spark, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "_mounted_path", lambda folder: None)
+    corpus = documents(spark, enumerate(TRAINING))
+    scored = score_texts(corpus, fit_kneser_ney(corpus, 2)).select("doc_id", "score")
+    assert_same(scored, enumerate(map(TextbookModel(TRAINING, 2).score, TRAINING)))
+
+
 def test_the_query_has_the_stated_counts_and_beats_them_on_held_out_texts(spark, sample_dir):
     result = queries.language_model_scores(spark, sample_dir).toArrow()
     corpus = duckdb.read_parquet(f"{sample_dir}/documents.parquet")

@@ -1,9 +1,10 @@
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import shingles_of, words_of
-from wardhouse.llm.arrays import chunks
+from wardhouse.llm.arrays import chunks, distinct_hashes
 from wardhouse.llm.words import ALPHANUMERIC, NOT_SPACE, shingle_sets, split_words
 
 TEXTS = st.lists(st.text("aAb \n\x00.é\u00a0", max_size=40), max_size=6)
@@ -44,3 +45,11 @@ def test_chunks_keep_texts_whole_and_in_order():
     parts = [chunk.to_pylist() for chunk in chunks(pa.array(texts), 10)]
     assert len(parts) > 1
     assert [text for part in parts for text in part] == [text or "" for text in texts]
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1)))
+def test_hashes_that_differ_only_in_their_low_bits_are_kept_apart(values):
+    distinct, places = distinct_hashes(np.array(values, np.uint64))
+    assert distinct.tolist() == sorted(set(values))
+    assert distinct[places].tolist() == values

@@ -79,6 +79,27 @@ def sorted_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct[order], places[encoded.indices.to_numpy()]
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`sorted_distinct` for evenly spread keys of which few repeat.
+
+    Sorting values is several times faster than sorting their order, so each key's position rides in
+    its low bits. The rare keys that differ only in those bits are put right afterwards.
+    """
+    position_bits = len(hashes).bit_length()
+    packed = hashes << (64 - int(hashes.max(initial=1)).bit_length())
+    packed &= 2**64 - (1 << position_bits)
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    order = (packed & ((1 << position_bits) - 1)).view(np.int64)
+    in_order = hashes.take(order)
+    if (in_order[1:] < in_order[:-1]).any():
+        order = order.take(np.argsort(in_order, kind="stable"))
+        in_order = hashes.take(order)
+    is_new, places = run_starts(in_order), np.empty_like(order)
+    places[order] = np.cumsum(is_new) - 1
+    return in_order.compress(is_new), places
+
+
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of `keys` occur in `sorted_keys`, and the places of those that do."""
     if not len(sorted_keys):

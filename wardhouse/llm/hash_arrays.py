@@ -3,10 +3,11 @@
 The hashes are cut into shards by range. Tasks send each shard their partial sums as one compressed
 block, and one task per shard adds the blocks up and writes an Arrow file to the shared folder. A
 file has the sorted low halves of its hashes, an index by their high halves, and for each hash the
-number of its row of counts, of which few differ. That makes five or six bytes per hash.
+number of its row of counts, of which few differ. That makes five or six bytes per hash. Hashes
+are cut to 48 bits within a shard, so about one lookup in 200 million finds another hash's counts.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from posixpath import basename
 from urllib.parse import urlsplit
@@ -19,7 +20,7 @@ from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from wardhouse.llm.arrays import list_array, sorted_distinct
+from wardhouse.llm.arrays import bounds_of, distinct_hashes, list_array, sorted_distinct
 from wardhouse.llm.tables import store
 from wardhouse.llm.words import sequence_hashes
 from wardhouse.sources.scratch import scratch_folder
@@ -42,7 +43,7 @@ class KeySpace:
 
     def distinct_keys(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sorted distinct keys of `hashes`, and the place of each hash among them."""
-        return np.unique(hashes % (self.shards * self.span), return_inverse=True)
+        return distinct_hashes(hashes // (2**64 // (self.shards * self.span) + 1))
 
     def by_shard(self, keys: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray]]:
         """For sorted keys: each shard that has some, their slice, and their offsets in it."""
@@ -62,16 +63,21 @@ class HashArrays:
     kinds: int
     _mapped: dict[int, list[np.ndarray]] = field(default_factory=dict, repr=False)
 
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
+    def counts(self, hashes: np.ndarray, kinds: Sequence[int] | slice = slice(None)) -> np.ndarray:
         """A row per kind of count and a column per hash; zeros for a hash that was not counted."""
         keys, places = self.space.distinct_keys(hashes)
-        counts = np.zeros((len(keys), self.kinds))
+        rows, first_row, key_rows = [np.zeros(self.kinds)], 1, np.zeros(len(keys), np.int64)
         for shard, own, offsets in self.space.by_shard(keys):
             if shard in self.files:
                 index, tails, codes, distinct_rows = self._map(shard)
                 found, at = _search(index, tails, offsets)
-                counts[own][found] = distinct_rows.reshape(-1, self.kinds).take(codes[at], axis=0)
-        return counts.take(places, axis=0).T
+                # Only the rows in use are copied, and each key notes the number of its copy.
+                own_codes = codes.take(at)
+                used = np.bincount(own_codes, minlength=len(distinct_rows) // self.kinds) > 0
+                key_rows[own][found] = (np.cumsum(used) + (first_row - 1)).take(own_codes)
+                rows.append(distinct_rows.reshape(-1, self.kinds)[used])
+                first_row += len(rows[-1])
+        return np.ascontiguousarray(np.vstack(rows).T[kinds]).take(key_rows.take(places), axis=1)
 
     def _map(self, shard: int) -> list[np.ndarray]:
         if shard not in self._mapped:
@@ -124,7 +130,7 @@ def sum_into_arrays(
 def _pack(offsets: np.ndarray, sums: np.ndarray) -> bytes:
     # With the gaps' bytes grouped by significance, their leading zeros take no room.
     gaps = np.diff(offsets, prepend=0).view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(gaps.tobytes() + sums.astype(np.float64).tobytes(), 1)
+    return zstandard.compress(b"".join([gaps.tobytes(), *sums]), 1)
 
 
 def _unpack(block: bytes, kinds: int) -> PartialSums:
@@ -138,7 +144,7 @@ def _write_shard(
 ) -> pa.Table:
     """Every attempt writes a file of its own, and only that of the one that succeeds is listed."""
     offsets, sums = zip(*(_unpack(block.as_py(), kinds) for block in blocks["block"]))
-    keys, places = np.unique(np.concatenate(offsets), return_inverse=True)
+    keys, places = distinct_hashes(np.concatenate(offsets).view(np.uint64))
     counts = np.empty((kinds, len(keys)), np.int64)
     for kind in range(kinds):
         counts[kind] = np.bincount(places, np.concatenate([part[kind] for part in sums])).round()
@@ -148,7 +154,7 @@ def _write_shard(
     examples = np.empty(len(distinct), np.int64)
     examples[codes] = np.arange(len(codes))
     arrays = {
-        "index": np.searchsorted(keys, np.arange((keys[-1] >> 32) + 2) << 32).astype(np.uint32),
+        "index": bounds_of(np.bincount(keys.view(np.int64) >> 32)).astype(np.uint32),
         "tails": keys.astype(np.uint32),
         "codes": codes.astype(np.min_scalar_type(len(distinct))),
         "distinct_rows": counts[:, examples].T.astype(np.float64).ravel(),

@@ -36,20 +36,25 @@ _KINDS = 6
 
 
 class _Tokens:
-    """A chunk's n-grams: one ending at each token, and one more at the start of each text."""
+    """A chunk's texts in a row, each with starts before it and an end after it."""
 
     def __init__(self, texts: pa.Array, order: int) -> None:
-        words = split_words(texts)
-        starts = bounds_of(words.lengths + order + 1)[:-1] + order
-        self._padded = np.full(len(words.values) + len(texts) * (order + 1), _START, np.uint64)
-        self._padded[ranges(starts, words.lengths)] = words.values
-        self._padded[starts + words.lengths] = _END
-        self._ends = ranges(starts - 1, words.lengths + 2)
-        self.bounds = bounds_of(words.lengths + 1)
-        self.predicted = ranges(bounds_of(words.lengths + 2)[:-1] + 1, words.lengths + 1)
+        words, starts = split_words(texts), max(order - 1, 1)
+        self.bounds = bounds_of(words.lengths + starts + 1)
+        self._padded = np.full(order + self.bounds[-1], _START, np.uint64)
+        row = self._padded[order:]
+        row[ranges(self.bounds[:-1] + starts, words.lengths)] = words.values
+        row[self.bounds[1:] - 1] = _END
+        self.is_predicted = row != _START
 
     def grams(self, n: int) -> np.ndarray:
-        return sequence_hashes(self._padded[self._ends - back] for back in range(n))
+        """The hash of the n-gram that ends at each place."""
+        size = len(self._padded)
+        first = size - self.bounds[-1]
+        return sequence_hashes(self._padded[first - back : size - back] for back in range(n))
+
+    def text_sums(self, values: np.ndarray) -> np.ndarray:
+        return run_sums(values * self.is_predicted, self.bounds)
 
 
 class _Level(NamedTuple):
@@ -70,24 +75,26 @@ class KneserNeyModel:
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         tokens = _Tokens(texts, len(self.levels))
-        chances, context = np.full(len(tokens.predicted), 1 / (self.vocabulary + 1)), self.root
+        chances, context = np.full(tokens.bounds[-1], 1 / (self.vocabulary + 1)), self.root
+        # The first place is a start. Every other has the n-gram at the place before as its context.
+        later = chances[1:]
         for n, (arrays, discounts) in enumerate(self.levels, 1):
             counts = arrays.counts(tokens.grams(n))
-            count, total = counts[_COUNT, tokens.predicted], context[0]
-            kept = count - discounts[np.minimum(count, 3).astype(np.int8)]
+            count, total = counts[_COUNT, 1:], context[0]
+            kept = count - discounts.take(count.astype(np.int64), mode="clip")
             freed = sum(discount * number for discount, number in zip(discounts[1:], context[1:]))
-            np.divide(kept + freed * chances, total, out=chances, where=total > 0)
-            context = counts[_CONTEXT, tokens.predicted - 1]
+            np.divide(kept + freed * later, total, out=later, where=total > 0)
+            context = counts[_CONTEXT, :-1]
             if n == 1:
-                seen = counts[_OCCURRENCES, tokens.predicted]
+                seen = counts[_OCCURRENCES].copy()
 
         smoothed_tokens = self.train_tokens + _BASE_PSEUDO_COUNT * (self.vocabulary + 1)
         base = (seen + _BASE_PSEUDO_COUNT) / smoothed_tokens
-        n_tokens, score = np.diff(tokens.bounds), run_sums(np.log10(chances), tokens.bounds)
+        n_tokens, score = tokens.text_sums(np.int64(1)), tokens.text_sums(np.log10(chances))
         return struct_array(
             n_tokens=n_tokens,
-            n_known=run_sums((seen > 0).astype(np.int64), tokens.bounds),
-            base_score=run_sums(np.log10(base), tokens.bounds),
+            n_known=tokens.text_sums((seen > 0).astype(np.int64)),
+            base_score=tokens.text_sums(np.log10(base)),
             score=score,
             perplexity=10 ** (-score / n_tokens),
         )
@@ -137,13 +144,13 @@ def _partial_counts(
     for texts in chunks(batch["text"], _CHUNK_BYTES):
         tokens = _Tokens(texts, n + 1)
         keys, places = space.distinct_keys(tokens.grams(n))
-        as_gram = partial(np.bincount, places[tokens.predicted], minlength=len(keys))
-        sums = np.empty((_KINDS if longer else 1, len(keys)))
-        sums[_OCCURRENCES] = as_gram()
+        as_gram = partial(np.bincount, places[1:], minlength=len(keys))
+        is_predicted, sums = tokens.is_predicted[1:], np.empty((_KINDS if longer else 1, len(keys)))
+        sums[_OCCURRENCES] = as_gram(is_predicted)
         if longer:
-            as_context = partial(np.bincount, places[tokens.predicted - 1], minlength=len(keys))
-            extensions = longer.counts(tokens.grams(n + 1)[tokens.predicted])
-            share, count = 1 / extensions[_OCCURRENCES], extensions[_COUNT]
+            as_context = partial(np.bincount, places[:-1], minlength=len(keys))
+            occurrences, count = longer.counts(tokens.grams(n + 1)[1:], [_OCCURRENCES, _COUNT])
+            share = is_predicted / np.maximum(occurrences, 1)
             sums[_COUNT] = as_gram(share)
             sums[_TOTAL] = as_context(share * count)
             sums[_ONCE] = as_context(share * (count == 1))
@@ -159,7 +166,7 @@ def _summary(counts: np.ndarray) -> list[int]:
 
 
 def _discounts(of_count: list[int]) -> np.ndarray:
-    """From the numbers of n-grams with counts 1 to 4; half the count where they give no estimate."""
+    """From the numbers of n-grams with counts 1 to 4; half the count where these give none."""
     discounts = np.arange(4) / 2
     for count, (these, following) in enumerate(zip(of_count, of_count[1:]), 1):
         if these and of_count[0]:
