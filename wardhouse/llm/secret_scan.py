@@ -9,6 +9,7 @@ Everything is a built-in DataFrame function. The fitted trees become SQL conditi
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_letters, digits
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -21,7 +22,9 @@ from wardhouse.sources.scratch import scratch_folder, scratch_scope
 CONTEXT_CHARS = 40
 
 _ASSIGNMENT = r"""[=:] ?["']?"""
-_CANDIDATE = _ASSIGNMENT + r"""[^\s"']{6,}+|[\w+/-]{16,}+=*+"""
+# Spelled out, a class is one table lookup for Java. Ranges are tested one after the other.
+_TOKEN_CHARACTER = f"[{ascii_letters}{digits}_+/-]"
+_CANDIDATE = rf"""{_ASSIGNMENT}[^\s"']{{6,}}+|{_TOKEN_CHARACTER}{{16,}}+=*+"""
 
 # Words that announce a credential, words that announce something harmless, and words of which
 # placeholders and identifiers are made.
