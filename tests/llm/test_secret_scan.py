@@ -59,13 +59,17 @@ def test_unseen_findings_are_told_apart(spark, model):
 
 
 def test_candidates_have_their_places_and_neighbours(spark):
-    text = 'é\U0001f600 key: "abcdef" and 0123456789abcdefgh== or x=short, pwd=hunter2!'
-    assert rows(find_candidates(documents(spark, [(1, text, None, "a.txt")])).drop("doc_id")) == [
-        ("a.txt", 21, '" and ', "0123456789abcdefgh==", " or x"),
-        ("a.txt", 47, " or x=", "short,", " pwd"),
-        ("a.txt", 58, " pwd=", "hunter2!", ""),
-        ("a.txt", 9, 'é\U0001f600 key: "', "abcdef", '" and '),
+    text = 'é\U0001f600 key: "abcdef" and 0123456789abcdefgh== or x=tiny pwd=hunter2!\n'
+    text += "SERVICE_SECRET_ACCESS_KEY=opensesame http://a.example/b?token=letmein&page=2"
+    found = find_candidates(documents(spark, [(1, text, None, "a.txt")])).orderBy("start").collect()
+    assert [row.value for row in found] == [
+        *("abcdef", "0123456789abcdefgh==", "hunter2!", "SERVICE_SECRET_ACCESS_KEY"),
+        *("opensesame", "//a.example/b", "letmein"),
     ]
+    for row in found:
+        assert text[: row.start].endswith(row.before)
+        assert text[row.start :].startswith(row.value + row.after)
+    assert (found[0].before, found[4].before) == ('é\U0001f600 key: "', f"{found[3].value}=")
 
 
 def test_a_scan_keeps_the_secret_and_dismisses_the_checksum_in_any_text(spark, model):

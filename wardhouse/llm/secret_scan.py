@@ -24,7 +24,10 @@ CONTEXT_CHARS = 40
 _ASSIGNMENT = r"""[=:] ?["']?"""
 # Spelled out, a class is one table lookup for Java. Ranges are tested one after the other.
 _TOKEN_CHARACTER = f"[{ascii_letters}{digits}_+/-]"
-_CANDIDATE = rf"""{_ASSIGNMENT}[^\s"']{{6,}}+|{_TOKEN_CHARACTER}{{16,}}+=*+"""
+# A value ends where a URL or a list of options might start the next one.
+_ASSIGNED_VALUE = _ASSIGNMENT + r"""[^\s"'=:?&]{6,}+"""
+_PADDING = f"""(?:=++(?!["']?{_TOKEN_CHARACTER}))?"""
+_CANDIDATE = f"(?:{_ASSIGNED_VALUE}|{_TOKEN_CHARACTER}{{16,}}+){_PADDING}"
 
 # Words that announce a credential, words that announce something harmless, and words of which
 # placeholders and identifiers are made.
@@ -51,7 +54,7 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     """One row per candidate: `doc_id`, `path`, `start`, and the texts `before`, `value`, `after`.
 
     `start` counts characters from 0. The neighbouring texts have up to `CONTEXT_CHARS` characters
-    and stop at the next candidate. These rows are what a person labels for `fit_secret_filter`.
+    and one other candidate each. These rows are what a person labels for `fit_secret_filter`.
     """
     pieces = documents.select(
         "doc_id",
@@ -64,12 +67,14 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     def finding(match: Column, at: Column) -> Column:
         gap, lead = F.get("gaps", at), F.regexp_extract(match, f"^{_ASSIGNMENT}", 0)
         value = F.substring(match, F.length(lead) + 1, F.length(match))
+        before = F.concat_ws("", F.get("matches", at - 1), gap, lead)
+        after = F.concat_ws("", F.get("gaps", at + 1), F.get("matches", at + 1))
         return F.struct(
             at.alias("number"),
             (F.length(gap) + F.length(match)).alias("advance"),
-            F.right(F.concat(gap, lead), F.lit(CONTEXT_CHARS)).alias("before"),
+            F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
             value.alias("value"),
-            F.left(F.get("gaps", at + 1), F.lit(CONTEXT_CHARS)).alias("after"),
+            F.left(after, F.lit(CONTEXT_CHARS)).alias("after"),
         )
 
     document = ["doc_id", "path", "version"]
