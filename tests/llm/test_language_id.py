@@ -71,6 +71,12 @@ def test_ties_go_to_the_first_name_and_no_training_leaves_all_undetermined(spark
         assert_same(result.select("lang_pred", "score"), [expected] * 2)
 
 
+def test_bytes_that_are_not_utf8_stop_nothing(spark):
+    # The text is deliberately corrupted.
+    corpus = spark.sql("SELECT CAST(x'646F67FFC3' AS string) AS text, 'en' AS lang")
+    assert identify_languages(corpus, fit_languages(corpus)).first().lang_pred == "en"
+
+
 def test_a_small_sample_still_has_every_language(spark):
     records = [(at, " ".join(prose(at, 50)), "hot") for at in range(300)]
     corpus = documents(spark, [*records, (300, "ein langer text " * 1_000, "rare")])

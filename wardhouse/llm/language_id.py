@@ -133,7 +133,8 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
         )
 
     returns = "lang_pred string, score double, code_bits double"
-    return with_fields(documents, text_function(identify, returns, _CHUNK_BYTES)("text"))
+    identified = text_function(identify, returns, _CHUNK_BYTES)(F.make_valid_utf8("text"))
+    return with_fields(documents, identified)
 
 
 def _sample(documents: DataFrame, sample_bytes: int) -> DataFrame:
@@ -155,7 +156,7 @@ def _sample(documents: DataFrame, sample_bytes: int) -> DataFrame:
         .distinct()
         .withColumn("before", taken - F.col("bytes"))
         .where(F.col("before") < share)
-        .select("lang", "text")
+        .select("lang", F.make_valid_utf8("text").alias("text"))
     )
 
 
