@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import find
@@ -217,9 +217,14 @@ def _tile_forests(
     def confirm(tile: pa.Table) -> pa.Table:
         return _spanning_forest(tile, *candidates(tile), least)
 
-    wanted = store(seats.groupBy(*_TILE).applyInArrow(screen, seats.select(*_SEAT).schema))
+    wanted = store(_by_tile(seats).applyInArrow(screen, seats.select(*_SEAT).schema))
     filled = lookup(wanted, profiles, "doc_id", "inner")
-    return filled.groupBy(*_TILE).applyInArrow(confirm, "a long, b long")
+    return _by_tile(filled).applyInArrow(confirm, "a long, b long")
+
+
+def _by_tile(seats: DataFrame) -> GroupedData:
+    # Ranges give all tasks about as many rows. Hashing would put several full tiles into some.
+    return seats.repartitionByRange(*_TILE).groupBy(*_TILE)
 
 
 def _candidate_pairs(
