@@ -52,6 +52,7 @@ def texts():
 def test_groups_equal_all_pairs_with_tiny_tiles_and_no_broadcast(spark, texts, monkeypatch):
     monkeypatch.setattr(tables, "_BROADCAST_ROWS", -1)
     monkeypatch.setattr(linking, "_LAST_LINKS", 20)
+    monkeypatch.setattr(linking, "_FEW_BLOCKS", 1)
     least = components_of(texts, 4)
     corpus = with_clashes(documents(spark, texts.items()), "kept", "hub").repartition(3)
     with settings(spark, AS_IF_HUGE):

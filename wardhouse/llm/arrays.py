@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 # Small enough for the arrays made from one chunk to stay in the processor's cache.
 CHUNK_BYTES = 1 << 19
+_HASHES_AT_ONCE = 1 << 18
 
 
 def text_function(
@@ -109,6 +110,28 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndar
     return found, places[found]
 
 
+def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sizes of the intersections of `sets[left[i]]` and `sets[right[i]]`, all sorted hashes.
+
+    Each hash that two sets hold gets a bit, so a pair costs one AND per 64 such hashes. The hashes
+    are taken range by range, which bounds the memory however large the sets are.
+    """
+    steps = sum(map(len, sets)) // _HASHES_AT_ONCE + 1
+    cuts = np.arange(1, steps, dtype=np.uint64) * ((2**64 - 1) // steps)
+    common = np.zeros(len(left), np.int64)
+    for parts in zip(*(np.split(hashes, hashes.searchsorted(cuts)) for hashes in sets)):
+        codes = pa.array(np.concatenate(parts)).dictionary_encode().indices.to_numpy()
+        is_shared = np.bincount(codes) > 1
+        kept = is_shared[codes]
+        bits = (np.cumsum(is_shared) - 1)[codes[kept]]
+        holders = owners_of(np.array(list(map(len, parts))))[kept]
+        words = np.zeros((np.count_nonzero(is_shared) // 64 + 1, len(sets)), np.int64)
+        np.add.at(words.ravel(), bits // 64 * len(sets) + holders, 1 << bits % 64)
+        for word in words.view(np.uint64):
+            common += np.bitwise_count(word.take(left) & word.take(right))
+    return common
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit integers: the finalizer of SplitMix64."""
     mixed = values ^ (values >> 30)

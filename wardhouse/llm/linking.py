@@ -9,32 +9,41 @@ sets are similar enough. Only the connected components are wanted, which saves n
    group of near copies of any size in linear time.
 3. A member that its hub turns down is a stray. Strays are compared with the hub's other members in
    tiles of bounded size, so no link is lost. A tile returns a spanning forest.
+4. Where a hub has many strays, as pages from one template are, an exact bound first rules out the
+   members that cannot link with each other (see `crowds`), and their tiles are never made.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wardhouse.llm.arrays import find
+from wardhouse.llm.arrays import overlaps
+from wardhouse.llm.crowds import with_homes, with_roles
 from wardhouse.llm.minhash import MinHash
 from wardhouse.llm.tables import attach, store, store_result
 from wardhouse.operators.components import connected_components
+from wardhouse.operators.frames import named
 from wardhouse.operators.joins import lookup
 
 BLOCK_ROWS = 256
 
 _LIST = ["coordinate", "value"]
 _TILE = ["hub", "first_block", "second_block"]
-_SEAT = [*_TILE, "block", "doc_id", "home", "similarity"]
+_SEAT = [*_TILE, "block", "doc_id", "home", "similarity", "size", "shared"]
+# Seating a member in this many tiles moves about as many bytes as counting its shingles.
+_FEW_BLOCKS = 8
 # The links are contracted across the cluster until this many are left, which one task finishes.
 _LAST_LINKS = 100_000
 
+_Numbers = TypeVar("_Numbers", Column, np.ndarray)
+
 
 @dataclass(frozen=True)
 class PostingScheme:
@@ -78,7 +87,8 @@ def similarity_classes(
         entries = store(_entries(nodes, scheme))
         profiles = store(_profiles(texts, entries, scheme.minhash))
         spokes = store(_spokes(profiles, scheme.min_collisions, least))
-        seats = _seats(spokes, profiles, block_rows)
+        members = with_roles(spokes, profiles, least, _FEW_BLOCKS * block_rows)
+        seats = _seats(members, profiles, block_rows)
         forests = _tile_forests(seats, profiles, scheme.min_collisions, least)
         links = forests.union(spokes.where("linked").select("doc_id", "hub"))
         return _classes(sketches, nodes, links)
@@ -147,7 +157,7 @@ def _list_at(coordinate: Column) -> Column:
 
 
 def _spokes(profiles: DataFrame, min_collisions: int, least: Fraction) -> DataFrame:
-    """Each document with each of its hubs, their `similarity`, and whether they are `linked`."""
+    """Each document with its `size` and each of its hubs, their `similarity`, and if `linked`."""
     members = profiles.withColumn("hub", F.explode(F.array_except("lists.hub", F.array("doc_id"))))
     hubs = profiles.where(F.array_contains("lists.hub", F.col("doc_id"))).select(
         F.col("doc_id").alias("hub"),
@@ -163,41 +173,39 @@ def _spokes(profiles: DataFrame, min_collisions: int, least: Fraction) -> DataFr
     )
     common, sizes = F.col("common"), F.col("sizes")
     linked = (collisions >= min_collisions) & _similar(common, sizes, least)
-    similarity = common / (sizes - common)
-    return compared.select("doc_id", "hub", similarity.alias("similarity"), linked.alias("linked"))
+    size = F.size("shingles").cast("long")
+    found = named(size=size, similarity=common / (sizes - common), linked=linked)
+    return compared.select("doc_id", "hub", *found)
 
 
-def _similar(common: Column | int, sizes: Column | int, least: Fraction) -> Column | bool:
+def _similar(common: _Numbers, sizes: _Numbers, least: Fraction) -> _Numbers:
     """Whether `common / (sizes - common) >= least`, in whole numbers."""
     return common * (least.denominator + least.numerator) >= sizes * least.numerator
 
 
 def _seats(spokes: DataFrame, profiles: DataFrame, block_rows: int) -> DataFrame:
-    """Deal the members of the hubs that have strays into tiles, one row per tile and member.
+    """Deal the members of the hubs that have active ones into tiles, one row per tile and member.
 
-    Strays fill a hub's first blocks and linked members the others. A tile is a block of strays with
-    any block. Documents with the same `home` are known to be connected.
+    Active members fill a hub's first blocks and passive ones the others. A tile is a block of
+    active members with any block.
     """
-    linked, stray_blocks = F.col("linked"), F.col("stray_blocks")
+    active, active_blocks = F.col("active"), F.col("active_blocks")
     open_hubs = store(
         spokes.groupBy("hub")
         .agg(
-            F.ceil(F.count_if(~linked) / block_rows).alias("stray_blocks"),
-            F.ceil(F.count_if(linked) / block_rows).alias("linked_blocks"),
+            F.ceil(F.count_if(active) / block_rows).alias("active_blocks"),
+            F.ceil(F.count_if(~active) / block_rows).alias("passive_blocks"),
             F.count("*").alias("members"),
         )
-        .where("stray_blocks > 0 AND members > 1")
+        .where("active_blocks > 0 AND members > 1")
     )
-    homes = spokes.where(linked).groupBy("doc_id").agg(F.min("hub").alias("home"))
     draw = F.xxhash64("doc_id")
-    block = F.when(linked, stray_blocks + F.pmod(draw, "linked_blocks"))
-    facing_blocks = stray_blocks + F.when(linked, 0).otherwise(F.col("linked_blocks"))
+    block = F.when(~active, active_blocks + F.pmod(draw, "passive_blocks"))
+    facing_blocks = active_blocks + F.when(active, F.col("passive_blocks")).otherwise(0)
     return (
-        lookup(spokes, open_hubs, "hub", "inner")
+        with_homes(lookup(spokes, open_hubs, "hub", "inner"), spokes)
         .join(profiles.drop("shingles"), "doc_id")
-        .join(homes, "doc_id", "left")
-        .withColumn("home", F.coalesce("home", "doc_id"))
-        .withColumn("block", block.otherwise(F.pmod(draw, stray_blocks)))
+        .withColumn("block", block.otherwise(F.pmod(draw, active_blocks)))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), facing_blocks - 1)))
         .withColumn("first_block", F.least("block", "facing"))
         .withColumn("second_block", F.greatest("block", "facing"))
@@ -239,6 +247,9 @@ def _candidate_pairs(
     wanted = (collide.sum(axis=2) >= min_collisions) & (home[left, None] != home[right])
     # Jaccard distance is a metric, so two linked documents are about equally far from their hub.
     wanted &= abs(similarity[left, None] - similarity[right]) <= float(1 - least) + 1e-9
+    size, shared = tile["size"].to_numpy(), tile["shared"].to_numpy()
+    most_common = np.minimum(shared[left, None], shared[right])
+    wanted &= _similar(most_common, size[left, None] + size[right], least)
     rows, columns = np.nonzero(np.triu(wanted) if first == second else wanted)
     left, right = left[rows], right[columns]
 
@@ -255,17 +266,17 @@ def _candidate_pairs(
 def _spanning_forest(
     tile: pa.Table, left: np.ndarray, right: np.ndarray, least: Fraction
 ) -> pa.Table:
-    """Confirm pairs of rows on their full sets, skipping those that are connected by then."""
+    """Confirm pairs of rows on their full sets, and keep the links that connect something new."""
     sets = [row.values.to_numpy().view(np.uint64) for row in tile["shingles"]]
-    ids, trees = tile["doc_id"].to_numpy(), tile["home"].to_numpy().copy()
-    linked = np.zeros(len(left), bool)
+    ids, size, trees = (tile[name].to_numpy().copy() for name in ("doc_id", "size", "home"))
+    linked = _similar(overlaps(sets, left, right), size[left] + size[right], least)
+    left, right = left[linked], right[linked]
+    is_new = np.zeros(len(left), bool)
     for pair, (a, b) in enumerate(zip(left.tolist(), right.tolist())):
         if trees[a] != trees[b]:
-            _, common = find(sets[a], sets[b])
-            if _similar(len(common), len(sets[a]) + len(sets[b]), least):
-                linked[pair] = True
-                trees[trees == trees[b]] = trees[a]
-    return pa.table({"a": ids[left[linked]], "b": ids[right[linked]]})
+            is_new[pair] = True
+            trees[trees == trees[b]] = trees[a]
+    return pa.table({"a": ids[left[is_new]], "b": ids[right[is_new]]})
 
 
 def _label_last_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -291,9 +302,9 @@ def _classes(sketches: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFra
 
     labels = store(connected_components(links, finish, _LAST_LINKS))
     names = store(labels.groupBy("component").agg(F.min("node").alias("least")))
-    named = lookup(labels, names, "component").select(F.col("node").alias("doc_id"), "least")
+    led = lookup(labels, names, "component").select(F.col("node").alias("doc_id"), "least")
     set_classes = store(
-        nodes.join(named, "doc_id", "left").select(
+        nodes.join(led, "doc_id", "left").select(
             "low", "high", F.coalesce("least", "doc_id").alias("least")
         )
     )

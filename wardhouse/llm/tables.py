@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse.operators.joins import lookup
 from wardhouse.session import settings
 from wardhouse.sources.scratch import scratch_folder, scratch_scope
 
@@ -34,6 +35,13 @@ def attach(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> D
     return rows.join(F.broadcast(facts) if facts.count() <= _BROADCAST_ROWS else facts, key, how)
 
 
+def attach_hot(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """`attach` for rows in which a key may be hot. Beyond the fixed size, such keys are salted."""
+    if facts.count() <= _BROADCAST_ROWS:
+        return rows.join(F.broadcast(facts), key, how)
+    return lookup(rows, facts, key, how)
+
+
 def with_fields(rows: DataFrame, struct: Column, keep: str = "*") -> DataFrame:
     """Add the fields of `struct` to the columns `keep`, in place of any with the same names."""
     spare = f"_{uuid4().hex}"
