@@ -5,9 +5,11 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse import crosscheck
@@ -57,6 +59,32 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that holds, once the block has ended, the metrics of the stages that it ran."""
+    group, stages = uuid4().hex, []
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages += stages_of(spark, group)
+
+
+def stages_of(spark: SparkSession, job_group: str) -> list:
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty(60_000)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return list(map(context.statusStore().lastStageAttempt, stages))
+
+
+def codecs_under(folder: Path) -> set[str]:
+    """The codecs of the Parquet files anywhere under a folder."""
+    footers = [pq.read_metadata(file) for file in folder.rglob("part-*.parquet")]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
 def rows(result: Result) -> list[tuple]:
     """A result's rows in a fixed order, with timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
