@@ -186,3 +186,11 @@ def test_contained_pieces_equal_all_pairs(spark):
         "piece",
     )
     assert_same(result, [(t, p) for t in texts[:-1] for p in pieces[:-1] if p in t])
+
+
+def test_numbering_takes_more_tasks_rather_than_larger_sorts(spark):
+    values, period = spark.range(6000), F.col("id") % 100
+    with settings(spark, UNCOALESCED):
+        bounded = number_rows(values, "n", period, ["id"], task_rows=300)
+        assert largest_task_share(bounded) < 1 / 15
+        assert_same(bounded, number_rows(values, "n", period, ["id"]))
