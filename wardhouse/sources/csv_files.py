@@ -84,11 +84,20 @@ def read_csv_feed(
     )
 
 
-def write_csv_feed(rows: DataFrame, folder: str, feed: Feed, rows_per_file: int = 500_000) -> None:
-    """Write raw rows in the source system's layout, for instance to hand rejected rows back."""
+def write_csv_feed(
+    rows: DataFrame,
+    folder: str,
+    feed: Feed,
+    rows_per_file: int = 500_000,
+    compression: str | None = None,
+) -> None:
+    """Write raw rows in the source system's layout, for instance to hand rejected rows back.
+
+    `compression` names a codec such as gzip. `read_csv_feed` reads such files as they are.
+    """
     cells = rows.select(*feed.columns).toDF(*feed.headers.values())
     writer = cells.write.options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file)
-    writer.csv(f"{folder}/{feed.file_name}")
+    writer.csv(f"{folder}/{feed.file_name}", compression=compression)
 
 
 def feed_path(spark: SparkSession, folder: str, feed: Feed) -> str:
