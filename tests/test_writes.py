@@ -1,9 +1,12 @@
 """Whole feeds and tables are written compactly, and without a task sorting all its rows."""
 
-from tests.support import assert_same, codecs_under
-from wardhouse.schema import FEEDS
+from tests.support import assert_same, codecs_under, raw, recorded_stages
+from wardhouse.schema import ENCOUNTERS, FACT_ENCOUNTERS, FEEDS
 from wardhouse.session import settings
 from wardhouse.sources.extract import Landing, csv_extract
+from wardhouse.sources.staging import Staging
+from wardhouse.sources.warehouse import Warehouse
+from wardhouse.star.rows import convert
 
 
 def test_a_setting_lasts_until_the_last_overlapping_block_ends(spark):
@@ -22,3 +25,16 @@ def test_a_delivery_lands_compactly_and_unchanged(spark, odd_csv_dir, tmp_path):
     assert codecs_under(tmp_path) == {"ZSTD"}
     for feed in FEEDS:
         assert_same(landing.read()[feed], delivered[feed])
+
+
+def test_a_fact_is_staged_and_stored_compactly_without_a_sort(spark, tmp_path, database):
+    records = ({"id": f"e{n}", "start_time": f"{2000 + n % 3}-01-01"} for n in range(90))
+    visits = convert(raw(spark, ENCOUNTERS, *records), ENCOUNTERS)
+    staging = Staging(spark, str(tmp_path / "staging"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), database)
+    with recorded_stages(spark) as stages:
+        staging.write({FACT_ENCOUNTERS: visits})
+        folder = warehouse.write(FACT_ENCOUNTERS, staging.read(FACT_ENCOUNTERS))
+    assert max(stage.peakExecutionMemory() for stage in stages) == 0
+    assert codecs_under(tmp_path) == {"ZSTD"}
+    assert_same(warehouse.read(FACT_ENCOUNTERS, draft={FACT_ENCOUNTERS.name: folder}), visits)
