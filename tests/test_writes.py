@@ -1,7 +1,9 @@
 """Whole feeds and tables are written compactly, and without a task sorting all its rows."""
 
-from tests.support import assert_same, codecs_under, raw, recorded_stages
-from wardhouse.schema import ENCOUNTERS, FACT_ENCOUNTERS, FEEDS
+from tests.support import assert_same, codecs_under, extract_of, raw, recorded_stages
+from wardhouse.defaults import AS_OF
+from wardhouse.quality.quarantine import Quarantine
+from wardhouse.schema import ENCOUNTERS, FACT_ENCOUNTERS, FEEDS, PATIENTS
 from wardhouse.session import settings
 from wardhouse.sources.extract import Landing, csv_extract
 from wardhouse.sources.staging import Staging
@@ -38,3 +40,11 @@ def test_a_fact_is_staged_and_stored_compactly_without_a_sort(spark, tmp_path, d
     assert max(stage.peakExecutionMemory() for stage in stages) == 0
     assert codecs_under(tmp_path) == {"ZSTD"}
     assert_same(warehouse.read(FACT_ENCOUNTERS, draft={FACT_ENCOUNTERS.name: folder}), visits)
+
+
+def test_screened_rows_are_stored_compactly(spark, tmp_path):
+    quarantine = Quarantine(spark, str(tmp_path))
+    quarantine.screen(extract_of(spark, {PATIENTS: [{"id": "p"}, {"id": "p"}, {}]}), AS_OF)
+    assert codecs_under(tmp_path) == {"ZSTD"}
+    outcomes = [(PATIENTS.name, outcome, 1) for outcome in ("accepted", "repeat", "null_key")]
+    assert_same(quarantine.outcome_counts(), outcomes)
