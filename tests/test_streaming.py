@@ -8,13 +8,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, raw, rows
+from tests.support import assert_same, raw, rows, stages_of
 from wardhouse.crosscheck import statement
 from wardhouse.defaults import AS_OF, LABEL_SEED
 from wardhouse.registry.members import diabetes_codes
 from wardhouse.risk.features import extract_features
 from wardhouse.risk.model import train_on_mock_label
-from wardhouse.schema import ENCOUNTERS, PATIENTS
+from wardhouse.schema import ENCOUNTERS, OBSERVATIONS, PATIENTS
 from wardhouse.sources.extract import open_extract, read_updates
 from wardhouse.streaming.alerts import ReadmissionAlerts
 from wardhouse.streaming.batches import arrivals
@@ -68,6 +68,16 @@ def test_observations_are_appended_exactly_once(spark, extract, odd_sql, folder,
     assert_same(job.read(), odd_sql.result("unnumbered_observations"))
 
 
+def test_no_task_holds_its_observations_in_a_sort(spark, folder, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), ObservationLoad(spark, folder)
+    records = ({"obs_time": f"{2000 + n % 5}-01-01"} for n in range(100))
+    raw(spark, OBSERVATIONS, *records).repartition(3).write.parquet(inbox)
+    query = job.start(arrivals(spark, inbox, OBSERVATIONS.schema, files_per_batch=1))
+    query.awaitTermination()
+    assert max(stage.peakExecutionMemory() for stage in stages_of(spark, str(query.runId))) == 0
+    assert job.read().count() == 100
+
+
 def test_patient_updates(spark, extract, odd_dir, odd_sql, folder, run_with_a_crash):
     job = PatientUpdates(spark, folder)
     job.store.load(extract.patients)

@@ -1,7 +1,11 @@
 """What the streaming jobs share: reading arrivals, running micro-batches and counting once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack, suppress
+from threading import Thread
 
+from py4j.protocol import Py4JError
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -40,6 +44,26 @@ def resumable(stream: DataFrame, folder: str, interval: str | None) -> DataStrea
     return stream.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
 
 
+def start_with_settings(
+    spark: SparkSession, writer: DataStreamWriter, defaults: Mapping[str, str]
+) -> StreamingQuery:
+    """Start a stream, and use these values for the session's open settings until it ends.
+
+    A file sink looks them up anew for every batch, in the session that started it.
+    """
+
+    def hold(query: StreamingQuery, held: ExitStack) -> None:
+        # A failure reaches the caller through the query itself.
+        with suppress(StreamingQueryException, Py4JError), held:
+            query.awaitTermination()
+
+    with ExitStack() as stack:
+        stack.enter_context(settings(spark, defaults))
+        query = writer.start()
+        Thread(target=hold, args=(query, stack.pop_all()), daemon=True).start()
+    return query
+
+
 def for_each_batch(
     stream: DataFrame, folder: str, interval: str | None, apply: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:

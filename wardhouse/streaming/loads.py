@@ -7,9 +7,10 @@ from wardhouse.functions.times import key_year
 from wardhouse.plans.merges import PatientStore
 from wardhouse.schema import FACT_OBSERVATIONS, OBSERVATIONS
 from wardhouse.sources import files
+from wardhouse.sources.parquet import UNSORTED_WRITES, codec
 from wardhouse.sources.tables import YEAR_COLUMN, read_folders
 from wardhouse.star.rows import convert
-from wardhouse.streaming.batches import for_each_batch, resumable
+from wardhouse.streaming.batches import for_each_batch, resumable, start_with_settings
 
 
 class ObservationLoad:
@@ -27,7 +28,8 @@ class ObservationLoad:
     def start(self, observations: DataFrame, interval: str | None = None) -> StreamingQuery:
         facts = convert(observations, OBSERVATIONS).withColumn(YEAR_COLUMN, key_year("date_id"))
         writer = resumable(facts, self._folder, interval).partitionBy(YEAR_COLUMN)
-        return writer.format("parquet").start(self._table)
+        writer = writer.format("parquet").options(path=self._table, compression=codec(self._spark))
+        return start_with_settings(facts.sparkSession, writer, UNSORTED_WRITES)
 
     def read(self) -> DataFrame:
         paths = [self._table] if files.exists(self._spark, self._table) else []
