@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from pathlib import Path
 from uuid import uuid4
@@ -10,6 +10,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse import crosscheck
@@ -72,11 +73,19 @@ def recorded_stages(spark: SparkSession) -> Iterator[list]:
 
 
 def stages_of(spark: SparkSession, job_group: str) -> list:
+    """Every stage that a job group ran. A long session soon forgets those that were skipped."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty(60_000)
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return list(map(context.statusStore().lastStageAttempt, stages))
+    store, stages = context.statusStore(), {}
+    for job in tracker.getJobIdsForGroup(job_group):
+        completed, known = store.job(job).numCompletedStages(), {}
+        for stage in tracker.getJobInfo(job).stageIds:
+            with suppress(Py4JJavaError):
+                known[stage] = store.lastStageAttempt(stage)
+        states = [stage.status().name() for stage in known.values()]
+        assert states.count("COMPLETE") >= completed, "The metrics of a stage that ran are gone"
+        stages |= known
+    return list(stages.values())
 
 
 def codecs_under(folder: Path) -> set[str]:

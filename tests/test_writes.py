@@ -1,12 +1,17 @@
 """Whole feeds and tables are written compactly, and without a task sorting all its rows."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 from tests.support import assert_same, codecs_under, extract_of, raw, recorded_stages
 from wardhouse.defaults import AS_OF
 from wardhouse.quality.quarantine import Quarantine
 from wardhouse.schema import ENCOUNTERS, FACT_ENCOUNTERS, FEEDS, PATIENTS
 from wardhouse.session import settings
 from wardhouse.sources.extract import Landing, csv_extract
+from wardhouse.sources.parquet import UNSORTED_WRITES
 from wardhouse.sources.staging import Staging
+from wardhouse.sources.tables import KeyedTable
 from wardhouse.sources.warehouse import Warehouse
 from wardhouse.star.rows import convert
 
@@ -21,6 +26,32 @@ def test_a_setting_lasts_until_the_last_overlapping_block_ends(spark):
     assert spark.conf.get(key, None) is None
 
 
+def test_a_merge_survives_another_write_ending_in_its_midst(spark, tmp_path):
+    begun, other_ended = tmp_path / "begun", tmp_path / "other_ended"
+
+    def wait_for(signal):
+        deadline = time.monotonic() + 60
+        while not signal.exists():
+            if time.monotonic() > deadline:
+                raise TimeoutError(signal)
+            time.sleep(0.05)
+
+    def held_up(batches):
+        begun.touch()
+        wait_for(other_ended)
+        yield from batches
+
+    table = KeyedTable(spark, str(tmp_path / "table"), "id bigint", ["id"])
+    ids = spark.range(0, 200, numPartitions=2)
+    with ThreadPoolExecutor() as pool:
+        with settings(spark, UNSORTED_WRITES):
+            merge = pool.submit(table.merge, ids.mapInArrow(held_up, ids.schema))
+            wait_for(begun)
+        other_ended.touch()
+        merge.result()
+    assert_same(table.read(), ids)
+
+
 def test_a_delivery_lands_compactly_and_unchanged(spark, odd_csv_dir, tmp_path):
     landing, delivered = Landing(spark, odd_csv_dir, str(tmp_path)), csv_extract(spark, odd_csv_dir)
     landing.write()

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 from wardhouse.functions.times import key_year
 from wardhouse.operators.frames import small_frame, union_all
 from wardhouse.operators.joins import estimated_bytes, lookup, materialize_unless_small
-from wardhouse.session import shuffle_partitions
+from wardhouse.session import settings, shuffle_partitions
 from wardhouse.sources import files
+from wardhouse.sources.parquet import UNSORTED_WRITES
 from wardhouse.sources.versions import Version, Versions
 
 YEAR_COLUMN = "stored_year"
@@ -52,7 +53,11 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = self.versions.new_folder("rows")
-        rows.write.mode("append").partitionBy(*partition_by).parquet(self.versions.path(folder))
+        writer = rows.write.mode("append").partitionBy(*partition_by)
+        # Spark reads this setting when it plans a write and again when it runs it. Holding it keeps
+        # another thread's write from taking it away in between.
+        with settings(rows.sparkSession, UNSORTED_WRITES if partition_by else {}):
+            writer.parquet(self.versions.path(folder))
         return folder
 
 
